@@ -4,16 +4,40 @@ Spark's parsers stop at the end of the first value, so they accept ``{"a": 1} ju
 parsed as the array ``[text, null]``, which has two entries only if the text was one whole document.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NUMBER_TYPES = ("BIGINT", "DOUBLE", "DECIMAL")
+
+
+@dataclass(frozen=True)
+class JsonType:
+    """A type of JSON value: the variant types that it parses to, and the Spark type to read it as."""
+
+    variant_types: tuple[str, ...]
+    spark_type: str
+
+    def matches(self, value: Column) -> Column:
+        return F.substring_index(F.schema_of_variant(value), "(", 1).isin(*self.variant_types)
+
+    def read(self, value: Column) -> Column:
+        """The variant's value if it is of this type, else null. A plain cast would also convert other types."""
+        return F.when(self.matches(value), value.try_cast(self.spark_type))
+
+
+STRING = JsonType(("STRING",), "string")
+NUMBER = JsonType(("BIGINT", "DOUBLE", "DECIMAL"), "double")
+STRING_ARRAY = JsonType(("ARRAY<STRING>", "ARRAY<VOID>"), "array<string>")
 
 
 def evaluated_once(costly: Column) -> Column:
-    """``costly`` as a one-row generator, so that Catalyst cannot copy it into every later filter."""
+    """``costly`` as a one-row generator, so that Catalyst cannot copy it into every later filter.
+
+    A generator also starts a new method in generated code, which keeps methods small enough to be compiled.
+    """
     return F.explode(F.array(costly))
 
 
@@ -32,23 +56,6 @@ def with_variant(frame: DataFrame, name: str, text: Column) -> DataFrame:
     return _with_document(frame, name, F.try_parse_json(_framed(text)).try_cast("array<variant>"))
 
 
-def as_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def as_number(value: Column) -> Column:
-    """A variant as a double if it is an unquoted number, else null."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin(*_NUMBER_TYPES), value.try_cast("double"))
-
-
-def as_strings(value: Column) -> Column:
-    """A variant as an array if it holds nothing but strings and nulls, else null."""
-    fits = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(fits, value.try_cast("array<string>"))
-
-
 def to_json(*fields: Column | str) -> Column:
     """A JSON object of the fields, with times in UTC and nulls left out."""
     return F.to_json(F.struct(*fields), {"timeZone": "UTC", "ignoreNullFields": "true"})

@@ -38,7 +38,8 @@ def backfill(
 
 def archive_trades(records: DataFrame, store: AnyStore) -> None:
     """Upsert each usable trade into the raw trade table."""
-    store.upsert(tables.TRADES_RAW, archive_rows(distinct_trades(records)))
+    with cached(distinct_trades(records)) as trades:
+        store.upsert(tables.TRADES_RAW, archive_rows(trades))
 
 
 def merge_changelog(updates: DataFrame, store: Store) -> None:

@@ -17,6 +17,8 @@ from tapemill.operators.signals import SIGNAL_TYPE, signal_type
 
 OK = "ok"
 
+ARGUMENTS = ("symbol", "date_text", "row_limit", "field_name", "signal_type", "min_abs", "range_start", "range_end")
+
 
 @dataclass(frozen=True)
 class Endpoint:

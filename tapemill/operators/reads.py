@@ -7,15 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapemill import schemas
-from tapemill.operators.endpoints import OK, Endpoint, TimeRange, check_requests
+from tapemill.operators.endpoints import ARGUMENTS, OK, Endpoint, TimeRange, check_requests
 
 SYMBOL_DAY = ["symbol", "bucket_date"]
 
 # How many answer rows the requests for one symbol-day may ask of a single task.
 ROWS_PER_LANE = 1_000_000
 
-_ARGUMENTS = [name for name in schemas.READ_REQUEST.names if name not in ("request_id", "endpoint")]
-
 
 def newest_per_day(rows: DataFrame, limit: int | Column, time_column: str = "window_start") -> DataFrame:
     """The newest ``limit`` rows of every symbol and day, numbered from 1 in ``row_no``.
@@ -39,7 +37,7 @@ def answer_request(
     ``rows_of`` gives the table's rows for a date. ``arguments`` are named like the columns of
     :data:`tapemill.schemas.READ_REQUEST` and pass the same check as requests in bulk.
     """
-    if unknown := sorted(set(arguments) - set(_ARGUMENTS)):
+    if unknown := sorted(set(arguments) - set(ARGUMENTS)):
         raise ValueError(f"unknown arguments: {', '.join(unknown)}")
     given = {"endpoint": endpoint.path, "requested_at": datetime.now(UTC), **arguments}
     literals = {f.name: F.lit(given.get(f.name)).cast(f.dataType) for f in schemas.READ_REQUEST}

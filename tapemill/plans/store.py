@@ -11,7 +11,7 @@ from tapemill.jobs import maintenance
 from tapemill.operators import reconcile, validation
 from tapemill.operators.returns import INDEX_SYMBOL
 from tapemill.plans.sandbox import Sandbox, stored_rows
-from tapemill.sources.datasets import read_dataset
+from tapemill.sources.datasets import read_dataset, read_for_parsing
 from tapemill.sources.store import Store
 from tapemill.sources.tables import BARS_1M, BARS_1S, SIGNALS, TRADES_RAW, TableSpec
 
@@ -61,7 +61,8 @@ def trades_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_changelog_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the change feed compacted to the latest message per bar, and read it back."""
-    return maintenance.compact_changelog(_updates(spark, data_dir), Sandbox(spark, "compact").path("feed"))
+    updates = read_dataset(spark, data_dir, "bar_updates")
+    return maintenance.compact_changelog(updates, Sandbox(spark, "compact").path("feed"))
 
 
 def bar_changelog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +101,4 @@ def _minute_outcomes(store: Store, data_dir: str) -> DataFrame:
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "bar_updates")
+    return read_for_parsing(spark, data_dir, "bar_updates")

@@ -10,7 +10,7 @@ from tapemill.operators import sketches, topic_audits, trade_audits, trades, val
 from tapemill.operators.ingest import SENT
 from tapemill.operators.messages import decode, decode_trades
 from tapemill.plans.sandbox import Sandbox
-from tapemill.sources.datasets import read_dataset
+from tapemill.sources.datasets import read_dataset, read_for_parsing
 
 ALLOWANCES = (5, 10, 30, 60, 300, 3_600)
 
@@ -30,7 +30,7 @@ def trade_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost offsets and key skew per topic partition, which the streams pass over in silence."""
-    return topic_audits.offset_audit(_messages(spark, data_dir))
+    return topic_audits.offset_audit(read_dataset(spark, data_dir, "trade_messages"))
 
 
 def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,4 +92,4 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "trade_messages")
+    return read_for_parsing(spark, data_dir, "trade_messages")

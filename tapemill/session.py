@@ -11,6 +11,14 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # One trigger of the market job generates more classes than Spark's default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job has the cluster session to itself, so its streams can share generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _DEFAULTS = {
     # A repeated key in one element must not cost the whole envelope; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -19,9 +27,9 @@ _DEFAULTS = {
 }
 
 
-def build_session(app_name: str) -> SparkSession:
+def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for a job. Master, memory and the checkpoint folder come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(app_name).config(map={**_JOB_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())
 
 

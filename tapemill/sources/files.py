@@ -1,5 +1,8 @@
 """The few folder operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +25,25 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         if not self.exists():
             self._system.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """Create the folder, which must be new, and remove it again when the block ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._path)
+        try:
+            yield self
+        finally:
+            self._system.delete(self._path, True)
+
     def names(self) -> list[str]:
         """The folder's entries in sorted order, without those that Spark treats as hidden."""
         if not self.exists():

@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.session import is_local
+from tapemill.sources.files import Location
+
+_BYTES_PER_TASK = 512 * 1024
 
 
 def workspace(spark: SparkSession, purpose: str) -> str:
@@ -25,6 +30,15 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def staged(frame: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for work that repeats endlessly: the table lasts only as long as the block."""
+    with Location(reader, workspace(reader, "batch")).temporary_folder() as folder:
+        frame.write.parquet(folder.path, mode="append")
+        tasks = max(1, folder.size() // _BYTES_PER_TASK)
+        yield reader.read.schema(frame.schema).parquet(folder.path).coalesce(tasks)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -40,18 +40,13 @@ class Table:
         """Insert ``rows``, which hold each key once, replacing stored rows with the same key entirely.
 
         Rows are stamped with the time of this write unless they bring their own ``written_at``. The
-        first write creates the table.
+        first write creates the table. Later ones read ``rows`` several times, so cache them if costly.
         """
-        if not self.folder.names():
-            self._overwrite(stamped(rows, self.spec))
-            return
-        with cached(rows):
-            fresh = stamped(rows, self.spec)
-            occupied = self._existing(self._slices_of(rows))
-            if occupied:
-                kept = self._read_folders(occupied).join(fresh, list(self.spec.key), "left_anti")
-                fresh = kept.unionByName(fresh)
-            self._overwrite(fresh)
+        fresh = stamped(rows, self.spec)
+        if self.folder.names() and (occupied := self._existing(self._slices_of(rows))):
+            kept = self._read_folders(occupied).join(fresh, list(self.spec.key), "left_anti")
+            fresh = kept.unionByName(fresh)
+        self._overwrite(fresh)
 
     def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the slices that the rows of ``touching`` fall in by ``change`` of their stored rows.

@@ -53,13 +53,15 @@ class FileFeed:
     """Parquet files that appear under a path.
 
     A micro-batch takes whole files, at least one. A rate cap is strict if no file is longer than
-    ``rows_per_file``; without that bound it is estimated from the sizes of the files.
+    ``rows_per_file``; without that bound it is estimated from the sizes of the files. With ``tasks``,
+    each micro-batch is spread that many ways by its first column.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     rows_per_file: int | None = None
+    tasks: int | None = None
     can_start_at_latest: ClassVar[bool] = False
 
     def read_stream(self, start: str, max_rows: int | None) -> DataFrame:
@@ -68,7 +70,8 @@ class FileFeed:
             reader = reader.option("maxFilesPerTrigger", max(1, max_rows // self.rows_per_file))
         elif max_rows:
             reader = reader.option("maxBytesPerTrigger", max_rows * BYTES_PER_MESSAGE)
-        return reader.parquet(self.path)
+        rows = reader.parquet(self.path)
+        return rows.repartition(self.tasks, rows.columns[0]) if self.tasks else rows
 
 
 class FolderTopic:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.jobs.publish import publish
 from tapemill.operators.ingest import IngestCounts, dispatch_payloads
+from tapemill.operators.watchlists import DEFAULT_WATCHLIST
 from tapemill.sources.topics import Feed, Topic
 from tapemill.streaming.runtime import Batch, StreamSettings, start_query
 
@@ -18,6 +19,7 @@ def start_live_ingest(
     trades: Topic,
     errors: Topic,
     settings: StreamSettings,
+    default_watchlist: str = DEFAULT_WATCHLIST,
     keep_conditions: bool = False,
     report: Callable[[IngestCounts], object] | None = None,
 ) -> StreamingQuery:
@@ -29,7 +31,7 @@ def start_live_ingest(
 
     def ingest(batch: Batch) -> None:
         payloads = batch.rows.select(F.col("frame_id").alias("record_id"), "run_id", "payload")
-        dispatches = dispatch_payloads(payloads, "live", read_runs(), keep_conditions)
+        dispatches = dispatch_payloads(payloads, "live", read_runs(), default_watchlist, keep_conditions)
         counts = publish(dispatches, trades, errors, batch.segment)
         if report is not None:
             report(counts)

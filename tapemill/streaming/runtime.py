@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapemill.session import cached, is_local, no_rows, overridden
+from tapemill.session import is_local, overridden
 from tapemill.sources.files import Location
+from tapemill.sources.scratch import staged
 from tapemill.sources.topics import Feed
 
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -133,18 +134,16 @@ def _batch_handler(
     spark: SparkSession, sink: Callable[[Batch], object], has_state: bool
 ) -> Callable[[DataFrame, int], None]:
     def handle(rows: DataFrame, batch_id: int) -> None:
-        # The stream's own session has adaptive execution off. The union moves the batch to the job's
-        # session, where the sink's joins and writes can adapt to size and skew.
-        rows = no_rows(spark, rows.schema).union(rows)
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = Batch(rows, batch_id, f"{stream_id}-{batch_id:012d}")
+        segment = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:012d}"
         if not has_state:
-            sink(batch)
+            sink(Batch(rows, batch_id, segment))
             return
-        # State must be updated exactly once and in full, however often the sink reads the batch.
-        with cached(rows):
-            if rows.count():
-                sink(batch)
+        # Every read of the batch would update the state again, and a cached batch is not recognised
+        # on both sides of a join. A table is written once, and the job's own session reads it with
+        # the adaptive execution that stateful streams lack.
+        with staged(rows, spark) as table:
+            if not table.isEmpty():
+                sink(Batch(table, batch_id, segment))
 
     return handle
 
