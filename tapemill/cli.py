@@ -117,7 +117,8 @@ def view(run: Invocation) -> None:
 def backfill(run: Invocation) -> None:
     """Recompute bars, indicators and signals from archived trade records."""
     args = run.args
-    maintenance.backfill(run.parquet(args.archive, schemas.TRADE), run.store(args.store), args.threshold, args.precision)
+    records = run.parquet(args.archive, schemas.TRADE)
+    maintenance.backfill(records, run.store(args.store), args.threshold, args.precision)
 
 
 def archive(run: Invocation) -> None:
@@ -130,6 +131,11 @@ def merge(run: Invocation) -> None:
     maintenance.merge_changelog(decode_revisions(run.topic(run.args.changes).read()), Store(run.spark, run.args.folder))
 
 
+def repair(run: Invocation) -> None:
+    """Rebuild lost and partial minute bars from the one-second bars."""
+    maintenance.repair_minutes(run.store(run.args.store), run.args.threshold)
+
+
 def expire(run: Invocation) -> None:
     """Drop the rows of a Parquet store whose time to live has passed."""
     specs = dict(TABLES)
@@ -202,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("backfill", backfill, _archive, _store, _bar_rules)
     command("archive", archive, _archive, _store)
+    command("repair", repair, _store, _threshold)
 
     options = command("merge", merge, _parquet_store, _kafka)
     options.add_argument("--changes", required=True, metavar="TOPIC")
@@ -274,8 +281,12 @@ def _parquet_store(options: argparse.ArgumentParser) -> None:
     options.add_argument("--store", dest="folder", required=True)
 
 
-def _bar_rules(options: argparse.ArgumentParser) -> None:
+def _threshold(options: argparse.ArgumentParser) -> None:
     options.add_argument("--threshold", type=float, default=market.MarketRules.threshold, help="as a fraction")
+
+
+def _bar_rules(options: argparse.ArgumentParser) -> None:
+    _threshold(options)
     options.add_argument("--precision", choices=PRECISIONS, default=market.MarketRules.precision)
 
 

@@ -30,8 +30,9 @@ def cut_millis(millis: Column, precision: str) -> Column:
     return millis - F.pmod(millis, F.lit(PRECISIONS[precision]))
 
 
-def event_time(millis: Column, precision: str = "second") -> Column:
+def event_time(millis: Column | str, precision: str = "second") -> Column:
     """Epoch milliseconds as a timestamp cut to ``precision``; null outside the years 1970 to 9999."""
+    millis = F.col(millis) if isinstance(millis, str) else millis
     return F.when(is_epoch_ms(millis), F.timestamp_millis(cut_millis(millis, precision)))
 
 

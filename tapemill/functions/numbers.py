@@ -1,4 +1,4 @@
-"""Doubles to and from text."""
+"""Numbers: checks, conversions to and from text, and bit masks."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def is_finite(number: Column) -> Column:
     return (number > float("-inf")) & (number < float("inf"))
 
 
+def bit(place: Column) -> Column:
+    """A 64-bit mask with only the bit at ``place`` set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
 def parse_number(text: Column) -> Column:
     """A decimal numeral as a double, else null."""
     return F.when(text.rlike(_DECIMAL_PATTERN), text.try_cast("double"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tapemill.functions.clock import MINUTE
 from tapemill.operators import bars, changelog
 from tapemill.operators.indicators import minute_indicators
+from tapemill.operators.reconcile import repairable_minutes
 from tapemill.operators.signals import DEFAULT_THRESHOLD, raise_signals
 from tapemill.operators.trades import archive_rows, distinct_trades
 from tapemill.session import cached, run_together
@@ -27,13 +28,14 @@ def backfill(
     """
     seconds = materialize(bars.summarise(distinct_trades(records), [1], precision), "second-summaries")
     with cached(bars.finish(bars.coarsen(seconds, [MINUTE]))) as minutes:
-        upsert_together(
-            store,
-            (tables.BARS_1S, bars.finish(seconds)),
-            (tables.BARS_1M, minutes),
-            (tables.INDICATORS_1M, minute_indicators(minutes)),
-            (tables.SIGNALS, raise_signals(minutes, threshold)),
-        )
+        upsert_together(store, (tables.BARS_1S, bars.finish(seconds)), *_minute_changes(minutes, threshold))
+
+
+def repair_minutes(store: AnyStore, threshold: float = DEFAULT_THRESHOLD) -> None:
+    """Rebuild lost and partial minute bars from the one-second bars, with their indicators and signals."""
+    repairs = repairable_minutes(store.read(tables.BARS_1S), store.read(tables.BARS_1M))
+    # The repairs are fixed first, because writing them changes a table that they are derived from.
+    upsert_together(store, *_minute_changes(materialize(repairs, "repairs"), threshold))
 
 
 def archive_trades(records: DataFrame, store: AnyStore) -> None:
@@ -61,3 +63,11 @@ def expire(store: Store, as_of: datetime, specs: Iterable[TableSpec] = tuple(tab
         raise ValueError("as_of needs a time zone")
     expiring = [spec for spec in specs if spec.time_to_live is not None]
     run_together(store.spark, *[partial(store.table(spec).expire, as_of - spec.time_to_live) for spec in expiring])
+
+
+def _minute_changes(minutes: DataFrame, threshold: float) -> list[tuple[TableSpec, DataFrame]]:
+    return [
+        (tables.BARS_1M, minutes),
+        (tables.INDICATORS_1M, minute_indicators(minutes)),
+        (tables.SIGNALS, raise_signals(minutes, threshold)),
+    ]

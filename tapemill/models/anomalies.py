@@ -7,7 +7,8 @@ drag along as they would a mean. All of them come from mergeable sketches.
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import MINUTE, period_start
+from tapemill.functions.clock import MINUTE, event_time, period_start
+from tapemill.operators.skew import Salt
 from tapemill.operators.timeline import with_neighbours
 from tapemill.operators.trades import IDENTITY
 from tapemill.sources.scratch import materialize
@@ -34,16 +35,17 @@ def score_trades(trades: DataFrame, threshold: float = 8.0) -> DataFrame:
     silence before a minute's first trade. ``score`` is the largest in size, ``cause`` names its trait,
     and ``unusual`` says whether it reaches ``threshold``.
     """
-    traits = materialize(_traits(materialize(trades, "trades")), "trade-traits")
+    traits = materialize(_traits(trades), "trade-traits")
     deciles = [
         F.percentile_approx(f"{name}_trait", [0.1, 0.5, 0.9], _SKETCH_ACCURACY).alias(f"{name}_normal")
         for name in MIN_SPREADS
     ]
-    profiles = materialize(traits.groupBy("symbol").agg(*deciles), "symbol-profiles")
+    profiles = materialize(traits.groupBy("symbol").agg(F.count("*").alias("trades"), *deciles), "symbol-profiles")
+    profiled = Salt.of_loads(profiles, ["symbol"], "trades").join(traits, profiles, by=IDENTITY)
     scores = {name: _z_score(name) for name in MIN_SPREADS}
     scores["price"] = F.when(F.col("price") <= 0, -IMPOSSIBLE).otherwise(scores["price"])
     scores["size"] = F.when(F.col("volume") < 0, -IMPOSSIBLE).otherwise(scores["size"])
-    scored = traits.join(profiles, "symbol").select(*IDENTITY, *[z.alias(f"{name}_z") for name, z in scores.items()])
+    scored = profiled.select(*IDENTITY, *[z.alias(f"{name}_z") for name, z in scores.items()])
     scored = scored.withColumn("score", F.greatest(*[F.abs(f"{name}_z") for name in scores]))
     cause = F.coalesce(*[F.when(F.abs(f"{name}_z") == F.col("score"), name) for name in scores])
     return scored.withColumns({"cause": cause, "unusual": F.col("score") >= threshold})
@@ -51,7 +53,7 @@ def score_trades(trades: DataFrame, threshold: float = 8.0) -> DataFrame:
 
 def _traits(trades: DataFrame) -> DataFrame:
     """Each trade with its four traits; a trait that cannot be measured is null."""
-    timed = trades.withColumn("window_start", period_start(F.timestamp_millis("event_ts"), MINUTE))
+    timed = trades.withColumn("window_start", period_start(event_time("event_ts"), MINUTE))
     minutes = timed.groupBy("symbol", "window_start").agg(
         F.percentile_approx(F.ln("price"), 0.5, _SKETCH_ACCURACY).alias("log_price"),
         F.count("*").alias("trades"),
@@ -59,7 +61,9 @@ def _traits(trades: DataFrame) -> DataFrame:
         F.max("event_ts").alias("last_ts"),
     )
     context = with_neighbours(minutes, _surroundings, before=_SESSION_BREAK_MINUTES, after=_NEARBY_MINUTES)
-    return timed.join(context, ["symbol", "window_start"]).select(
+    context = materialize(context, "minute-context")
+    salt = Salt.of_loads(context, ["symbol", "window_start"], "trades")
+    return salt.join(timed, context, by=IDENTITY).select(
         *IDENTITY,
         (F.ln("price") - F.col("going_price")).alias("price_trait"),
         F.when(F.col("volume") >= 0, F.log1p("volume")).alias("size_trait"),

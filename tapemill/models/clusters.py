@@ -10,7 +10,7 @@ from tapemill.sources.scratch import materialize
 
 TRAITS = ("activity", "trade_size", "volatility")
 
-_SEEDS = range(1, 21)
+_ATTEMPTS = 20
 
 
 def symbol_traits(bars: DataFrame) -> DataFrame:
@@ -35,11 +35,13 @@ def cluster_symbols(bars: DataFrame, clusters: int = 5) -> DataFrame:
     points = traits.withColumn("point", _standardised(traits))
     few = sorted(row.point for row in points.select("point").distinct().take(clusters + 1))
     if len(few) <= clusters:
-        known = F.lit(few).cast("array<array<double>>")
-        return points.select(*traits.columns, (F.array_position(known, F.col("point")) - 1).cast("int").alias("cluster"))
+        place = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("point"))
+        return points.select(*traits.columns, (place - 1).cast("int").alias("cluster"))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(vectors)
+    for attempt in range(_ATTEMPTS):
+        # Among many equal points the start may find too few centres, so each retry looks for longer.
+        learner = KMeans(k=clusters, seed=attempt, initSteps=2 + attempt, maxIter=100, tol=1e-3)
+        model = learner.setPredictionCol("cluster").fit(vectors)
         if all(model.summary.clusterSizes):
             return model.transform(vectors).select(*traits.columns, "cluster")
     raise RuntimeError(f"k-means left one of {clusters} clusters empty from every start")

@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapemill.functions.clock import DAY, period_number
 from tapemill.functions.market import has_positive_range, parkinson_volatility
 from tapemill.operators.signals import DEFAULT_THRESHOLD, fires
 from tapemill.operators.timeline import with_neighbours
@@ -24,8 +25,9 @@ TRAILING_MINUTES = (5, 20, 60)
 
 _FEATURES = ("measure", *[f"mean_{minutes}" for minutes in TRAILING_MINUTES], "level")
 
-# Just enough shrinkage to keep the fit stable, as the features are strongly correlated.
-_RIDGE = 1e-3
+# Just enough shrinkage to keep the fits stable, as the features are strongly correlated.
+_LINEAR_RIDGE = 1e-6
+_LOGISTIC_RIDGE = 1e-3
 
 
 def forecast_volatility(bars: DataFrame, split: datetime) -> DataFrame:
@@ -33,7 +35,7 @@ def forecast_volatility(bars: DataFrame, split: datetime) -> DataFrame:
     past, future = _examples(bars.where(has_positive_range()), parkinson_volatility(), split, lambda value: value)
     with cached(past.select("features", "next_measure")) as training:
         if training.count():
-            learner = LinearRegression(labelCol="next_measure", solver="normal", regParam=0.0)
+            learner = LinearRegression(labelCol="next_measure", solver="normal", regParam=_LINEAR_RIDGE)
             scored = learner.fit(training).transform(future)
         else:
             scored = future.withColumn("prediction", F.col("measure"))
@@ -56,7 +58,7 @@ def forecast_alerts(bars: DataFrame, split: datetime, threshold: float = DEFAULT
     with cached(past.select("features", fires_next.cast("double").alias("label"))) as training:
         share = training.agg(F.avg("label")).first()[0] or 0.0
         if 0 < share < 1:
-            model = LogisticRegression(regParam=_RIDGE * share, maxIter=30, tol=1e-4).fit(training)
+            model = LogisticRegression(regParam=_LOGISTIC_RIDGE * share, maxIter=30, tol=1e-4).fit(training)
             scored = model.transform(future).withColumn("probability", vector_to_array(F.col("probability"))[1])
         else:
             scored = future.withColumn("probability", F.lit(share))
@@ -74,13 +76,13 @@ def _examples(
     start = F.col("window_start")
     earlier = measured.where(start < split)
     later = measured.where(start >= split - timedelta(minutes=max(TRAILING_MINUTES)))
-    levels = materialize(earlier.groupBy("symbol").agg(F.avg("measure").alias("level")), "symbol-levels")
+    levels = materialize(_levels(measured, split), "symbol-levels")
 
     def with_features(rows: DataFrame) -> DataFrame:
         return (
             with_neighbours(rows, _trailing_and_next, before=max(TRAILING_MINUTES) - 1, after=1)
             .where(F.col("next_measure").isNotNull())
-            .join(levels, "symbol", "left")
+            .join(levels, ["symbol", "day"])
             .withColumn("level", F.coalesce("level", f"mean_{max(TRAILING_MINUTES)}"))
             .withColumn("features", array_to_vector(F.array(*[scale(F.col(name)) for name in _FEATURES])))
         )
@@ -88,6 +90,17 @@ def _examples(
     return with_features(earlier), with_features(later).where(start >= split)
 
 
+def _levels(measured: DataFrame, split: datetime) -> DataFrame:
+    """Each symbol's mean before the split, repeated for each of its days so that a busy symbol joins by day."""
+    known = F.when(F.col("window_start") < split, F.col("measure"))
+    days = measured.groupBy("symbol", period_number("window_start", DAY).alias("day")).agg(
+        F.sum(known).alias("total"), F.count(known).alias("bars")
+    )
+    symbol = Window.partitionBy("symbol")
+    level = F.try_divide(F.sum("total").over(symbol), F.sum("bars").over(symbol))
+    return days.select("symbol", "day", level.alias("level"))
+
+
 def _trailing_and_next(timeline: WindowSpec) -> dict[str, Column]:
     means = {
         f"mean_{minutes}": F.avg("measure").over(timeline.rangeBetween(1 - minutes, Window.currentRow))

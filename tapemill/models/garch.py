@@ -27,7 +27,7 @@ _LOSS_SCHEMA = "symbol string, chunk long, alpha long, beta long, loss double, n
 
 
 def fit_garch(bars: DataFrame, min_observations: int = 50, days_per_chunk: int = 128) -> DataFrame:
-    """Per symbol, the ``alpha`` and ``beta`` of highest mean log-likelihood, that ``score``, and the next volatility."""
+    """Per symbol, the ``alpha`` and ``beta`` of highest mean log-likelihood (``score``), and the next volatility."""
     chunks = _chunks(bars, days_per_chunk)
     history = _history(chunks).where((F.col("observations") >= min_observations) & (F.col("mean_square") > 0))
     symbols = history.where(F.size("earlier_lengths") == 0).select("symbol", "observations", "mean_square")

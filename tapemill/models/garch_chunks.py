@@ -8,9 +8,12 @@ to it follows from a short summary of each.
 import numpy as np
 import pandas as pd
 
-# Parameters are whole numbers of thousandths, and together stay below 1.
+# Parameters are whole numbers of thousandths.
 UNIT = 1_000
 
+# The most that alpha and beta may add up to, which keeps the variance returning to its mean.
+MAX_PERSISTENCE = 0.999
+
 _EVERY_BETA = np.arange(UNIT) / UNIT
 _STRIDE = 64
 
@@ -39,7 +42,7 @@ def losses(chunk: tuple, step: int, radius: int) -> pd.DataFrame:
     alphas, betas = (_around(centre, step, radius) for centre in (chunk.alpha, chunk.beta))
     results = []
     for beta, excess in zip(betas, _excess(relative - 1, betas / UNIT, _opening(chunk, betas))):
-        allowed = alphas[alphas + beta < UNIT]
+        allowed = alphas[alphas / UNIT + beta / UNIT <= MAX_PERSISTENCE]
         ratio = 1 + (allowed / UNIT)[:, None] * excess
         loss = (np.log(ratio[:, :-1]) + relative / ratio[:, :-1]).sum(axis=1)
         results.append((allowed, np.full_like(allowed, beta), loss, ratio[:, -1].copy()))

@@ -52,7 +52,7 @@ def summarise(
     trades: DataFrame, durations: Sequence[int], precision: str = "second", extra: Sequence[Column] = ()
 ) -> DataFrame:
     """A summary per symbol, duration in seconds and window, from a single aggregation."""
-    time = F.timestamp_millis("event_ts")
+    time = event_time("event_ts")
     keys = ["symbol", "duration_s", period_start(time, F.col("duration_s")).alias("window_start")]
     spans = _with_durations(trades, durations)
     if trades.isStreaming:
@@ -65,7 +65,7 @@ def summarise(
     return spans.groupBy(*keys).agg(*aggregates).drop("window")
 
 
-def coarsen(summaries: DataFrame, durations: Sequence[int]) -> DataFrame:
+def coarsen(summaries: DataFrame, durations: Sequence[int], extra: Sequence[Column] = ()) -> DataFrame:
     """Merge summaries of one duration into longer ones, which must be multiples of it."""
     spans = _with_durations(summaries.withColumnRenamed("window_start", "part_start"), durations)
     window_start = period_start("part_start", F.col("duration_s")).alias("window_start")
@@ -76,6 +76,7 @@ def coarsen(summaries: DataFrame, durations: Sequence[int]) -> DataFrame:
         F.max_by("close", "part_start").alias("close"),
         *[F.sum(name).alias(name) for name in ("volume", "trade_count", "notional")],
         F.max("last_event_ts").alias("last_event_ts"),
+        *extra,
     )
 
 

@@ -7,6 +7,7 @@ chains, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.operators.skew import splittable
 from tapemill.sources.scratch import materialize
 
 
@@ -42,4 +43,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("smallest"))
+    return splittable(edges.groupBy("node").agg(F.min("parent").alias("smallest")))

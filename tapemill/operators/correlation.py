@@ -20,6 +20,7 @@ from tapemill.operators import correlation_tiles
 from tapemill.operators.components import component_roots
 from tapemill.operators.correlation_tiles import Tile
 from tapemill.operators.returns import MIN_COMMON_MINUTES, minute_returns
+from tapemill.operators.skew import splittable
 from tapemill.sources.scratch import materialize
 
 # The tile code travels with the tasks, so executors need not have this package installed.
@@ -55,7 +56,7 @@ def closest_peers(
 def correlated_groups(
     bars: DataFrame, threshold: float = 0.6, min_minutes: int = MIN_COMMON_MINUTES, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """Each symbol's group, all that chains of correlations of ``threshold`` or more reach, named by its least symbol."""
+    """Groups of symbols that chains of correlations from ``threshold`` up connect, named by their least symbol."""
     forests = _map_tiles(
         bars, tiling, lambda tile: tile.linked_symbols(threshold, min_minutes), "symbol string, root string, links long"
     )
@@ -70,7 +71,7 @@ def correlated_groups(
         F.coalesce(F.min("root"), "symbol").alias("group_symbol"), F.coalesce(F.sum("links"), F.lit(0)).alias("links")
     )
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size", "links")
+    return members.join(splittable(sizes), "group_symbol").select("symbol", "group_symbol", "group_size", "links")
 
 
 def _map_tiles(bars: DataFrame, tiling: Tiling, extract: Callable[[Tile], pd.DataFrame], schema: str) -> DataFrame:

@@ -112,7 +112,9 @@ def _dense(rows: pd.DataFrame, symbols: pd.Index) -> tuple[np.ndarray, np.ndarra
     return values, present
 
 
-def _best_of_rows(symbols: pd.Index, peers: pd.Index, matrix: np.ndarray, minutes: np.ndarray, count: int) -> pd.DataFrame:
+def _best_of_rows(
+    symbols: pd.Index, peers: pd.Index, matrix: np.ndarray, minutes: np.ndarray, count: int
+) -> pd.DataFrame:
     merit = np.round(matrix, RANK_DECIMALS)
     # Peers are in sorted order and NaN sorts last, so a stable sort gives ties to the smaller peer.
     best = np.argsort(-merit, axis=1, kind="stable")[:, :count]

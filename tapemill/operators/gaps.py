@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MINUTE, minute_start, period_number
+from tapemill.functions.numbers import bit
+from tapemill.operators.skew import splittable
 from tapemill.operators.timeline import with_carried, with_neighbours
 
 # A longer silence is taken for closed hours rather than a gap.
@@ -20,18 +22,17 @@ def find_gaps(bars: DataFrame, max_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
     """
     minute = period_number("window_start", MINUTE)
     alive = bars.groupBy(_hour_of(minute).alias("hour")).agg(
-        F.bit_or(_bit(F.pmod(minute, F.lit(_MINUTES_PER_HOUR)))).alias("alive")
+        F.bit_or(bit(F.pmod(minute, F.lit(_MINUTES_PER_HOUR)))).alias("alive")
     )
     gaps = _with_missing_minutes(bars, max_minutes).where(F.col("missing_minutes") > 0)
     first, last = F.col("minute") + 1, F.col("minute") + F.col("missing_minutes")
     pieces = gaps.withColumn("hour", F.explode(F.sequence(_hour_of(first), _hour_of(last))))
     hour_start = F.col("hour") * _MINUTES_PER_HOUR
-    covered = _bit(F.least(last + 1 - hour_start, F.lit(_MINUTES_PER_HOUR))) - _bit(
-        F.greatest(first - hour_start, F.lit(0))
-    )
+    begin, end = F.greatest(first - hour_start, F.lit(0)), F.least(last + 1 - hour_start, F.lit(_MINUTES_PER_HOUR))
+    covered = bit(end) - bit(begin)
     silent = covered.bitwiseAND(F.bitwise_not(F.coalesce("alive", F.lit(0))))
     return (
-        pieces.join(alive, "hour", "left")
+        pieces.join(splittable(alive), "hour", "left")
         .groupBy("symbol", "day", "minute", "missing_minutes")
         .agg(F.sum(F.bit_count(silent)).cast("int").alias("outage_minutes"))
         .select(
@@ -72,7 +73,3 @@ def _with_missing_minutes(bars: DataFrame, max_minutes: int) -> DataFrame:
 
 def _hour_of(minute: Column) -> Column:
     return F.floor(minute / _MINUTES_PER_HOUR)
-
-
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))

@@ -30,11 +30,6 @@ def decode(messages: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select(*carried, F.col("key").cast("string").alias("message_key"), "body.*")
 
 
-def encode_trades(records: DataFrame) -> DataFrame:
-    """Nine-field trade messages keyed by symbol."""
-    return encode(records, "symbol", schemas.TRADE)
-
-
 def decode_trades(messages: DataFrame) -> DataFrame:
     """The trade record of each message. A number too large for a double is unfit."""
     records = decode(messages, schemas.TRADE)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tapemill import schemas
 from tapemill.operators.endpoints import ARGUMENTS, OK, Endpoint, TimeRange, check_requests
+from tapemill.operators.skew import Salt
 
 SYMBOL_DAY = ["symbol", "bucket_date"]
 
 # How many answer rows the requests for one symbol-day may ask of a single task.
-ROWS_PER_LANE = 1_000_000
+ROWS_PER_LANE = 200_000
 
 
 def newest_per_day(rows: DataFrame, limit: int | Column, time_column: str = "window_start") -> DataFrame:
@@ -69,15 +70,11 @@ def answer_requests(
     salted over as many lanes as they need, each with its own copy of the array.
     """
     good = check_requests(requests.where(F.col("endpoint") == endpoint.path), endpoint).where(F.col("status") == OK)
-    demand = good.groupBy(*SYMBOL_DAY).agg(
-        F.max("row_limit").alias("depth"), F.ceil(F.sum("row_limit") / rows_per_lane).alias("lanes")
-    )
-    salted = good.join(demand, SYMBOL_DAY).withColumn("lane", F.pmod(F.xxhash64("request_id"), "lanes"))
-    days = _pack_days(stored.join(demand, SYMBOL_DAY), endpoint).select(
-        *SYMBOL_DAY, "rows", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    )
+    demand = good.groupBy(*SYMBOL_DAY).agg(F.max("row_limit").alias("depth"), F.sum("row_limit").alias("asked"))
+    salt = Salt.of_loads(demand, SYMBOL_DAY, "asked", rows_per_lane)
+    days = _pack_days(stored.join(demand, SYMBOL_DAY), endpoint)
     # A broadcast join would leave all the lanes of a day in the task that packed it.
-    matched = salted.join(days.hint("merge"), [*SYMBOL_DAY, "lane"])
+    matched = salt.join(good, days.hint("merge"), by=["request_id"])
     answers = matched.select("request_id", "field_name", F.posexplode(_requested_rows(endpoint)).alias("place", "row"))
     return answers.select("request_id", (F.col("place") + 1).alias("row_no"), *endpoint.response(F.col("row")))
 
@@ -89,7 +86,7 @@ def _pack_days(wanted: DataFrame, endpoint: Endpoint) -> DataFrame:
         wanted = newest_per_day(wanted, F.col("depth"), endpoint.time_column)
     entry = F.struct(endpoint.time_column, endpoint.pack(wanted).alias("row"))
     ordered = F.sort_array(F.collect_list(entry), asc=oldest_first)
-    return wanted.groupBy(*SYMBOL_DAY, "lanes").agg(ordered["row"].alias("rows"))
+    return wanted.groupBy(*SYMBOL_DAY).agg(ordered["row"].alias("rows"))
 
 
 def _requested_rows(endpoint: Endpoint) -> Column:

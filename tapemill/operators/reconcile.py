@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill import schemas
 from tapemill.functions.clock import MINUTE, period_start
+from tapemill.operators.bars import coarsen, finish
 from tapemill.operators.signals import DEFAULT_THRESHOLD, change_alerts, fires
 
 
@@ -12,11 +14,9 @@ def reconcile_bars(second_bars: DataFrame, minute_bars: DataFrame) -> DataFrame:
 
     One-second bars expire sooner, so minutes before the oldest of them are not compared.
     """
-    seconds = second_bars.groupBy("symbol", period_start("window_start", MINUTE).alias("window_start")).agg(
-        F.struct(F.sum("trade_count").alias("trades"), F.max("high").alias("high"), F.min("low").alias("low")).alias(
-            "seconds"
-        )
-    )
+    totals = F.struct(F.sum("trade_count").alias("trades"), F.max("high").alias("high"), F.min("low").alias("low"))
+    minute = period_start("window_start", MINUTE).alias("window_start")
+    seconds = second_bars.groupBy("symbol", minute).agg(totals.alias("seconds"))
     oldest = second_bars.select(period_start(F.min("window_start"), MINUTE)).scalar()
     minutes = minute_bars.where(F.col("window_start") >= oldest).select(
         "symbol", "window_start", F.struct(F.col("trade_count").alias("trades"), "high", "low").alias("minute")
@@ -27,7 +27,9 @@ def reconcile_bars(second_bars: DataFrame, minute_bars: DataFrame) -> DataFrame:
         .when(F.col("seconds") != F.col("minute"), "differs")
     )
     figures = [
-        F.col(side)[name].alias(f"{side}_{name}") for name in ("trades", "high", "low") for side in ("seconds", "minute")
+        F.col(side)[name].alias(f"{side}_{name}")
+        for name in ("trades", "high", "low")
+        for side in ("seconds", "minute")
     ]
     return (
         seconds.join(minutes, ["symbol", "window_start"], "full")
@@ -36,6 +38,26 @@ def reconcile_bars(second_bars: DataFrame, minute_bars: DataFrame) -> DataFrame:
     )
 
 
+def repairable_minutes(second_bars: DataFrame, minute_bars: DataFrame) -> DataFrame:
+    """Minute bars rebuilt from their seconds, wherever the stored bar is missing or counts fewer trades.
+
+    A stream that lost its checkpoint overwrites a bar with just the rest of its minute, which leaves
+    exactly this trace. A minute with an incomplete second is not rebuilt.
+    """
+    figures = F.array("open", "high", "low", "close", "volume", "trade_count", "notional")
+    summaries = second_bars.withColumn(
+        "notional", F.when(F.col("volume") == 0, 0.0).otherwise(F.col("vwap") * F.col("volume"))
+    )
+    intact = F.every(F.forall(figures, F.isnotnull)).alias("intact")
+    rebuilt = finish(coarsen(summaries, [MINUTE], extra=[intact]).where("intact"))
+    counted = minute_bars.select("symbol", "window_start", F.col("trade_count").alias("stored_count"))
+    return (
+        rebuilt.join(counted, ["symbol", "window_start"], "left")
+        .where(F.col("trade_count") > F.coalesce("stored_count", F.lit(0)))
+        .select(*schemas.MINUTE_BAR.names)
+    )
+
+
 def reconcile_signals(signals: DataFrame, minute_bars: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Change alerts that are missing, unfounded or out of step with the stored bars."""
     alerts = change_alerts(signals).select(

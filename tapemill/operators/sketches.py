@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import DAY, HOUR, parse_instant, period_start, utc_date
+from tapemill.functions.clock import DAY, HOUR, event_time, parse_instant, period_start, utc_date
 from tapemill.operators.trades import is_timed_trade
 
 # A percentile's rank is off by about one part in this many.
@@ -17,7 +17,7 @@ def ingest_lag(records: DataFrame) -> DataFrame:
     """Percentiles of the milliseconds between a trade and its receipt, per source and hour."""
     lags = records.where(is_timed_trade()).select(
         F.coalesce("source", F.lit("unknown")).alias("source"),
-        period_start(F.timestamp_millis("event_ts"), HOUR).alias("event_hour"),
+        period_start(event_time("event_ts"), HOUR).alias("event_hour"),
         (F.unix_millis(parse_instant(F.col("ingest_ts"))) - F.col("event_ts")).alias("lag"),
     )
     return (
@@ -35,7 +35,7 @@ def trade_sizes(trades: DataFrame) -> DataFrame:
     """Typical and block sizes and the median price per symbol and day, over trades with positive values."""
     return (
         trades.where((F.col("price") > 0) & (F.col("volume") > 0))
-        .groupBy("symbol", utc_date(F.timestamp_millis("event_ts")).alias("bucket_date"))
+        .groupBy("symbol", utc_date(event_time("event_ts")).alias("bucket_date"))
         .agg(
             F.count("*").alias("trade_count"),
             *_percentiles("volume", volume_p50=0.5, volume_p90=0.9, volume_p99=0.99),
@@ -52,7 +52,7 @@ def distinct_counts(records: DataFrame) -> DataFrame:
     """
     hours = (
         records.where(is_timed_trade())
-        .groupBy(period_start(F.timestamp_millis("event_ts"), HOUR).alias("hour"))
+        .groupBy(period_start(event_time("event_ts"), HOUR).alias("hour"))
         .agg(F.count("*").alias("records"), _sketch("key").alias("keys"), _sketch("symbol").alias("symbols"))
     )
     starts = {"hour": F.col("hour"), "day": period_start("hour", DAY), "all": F.timestamp_seconds(F.lit(0))}

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import DAY, MINUTE
+from tapemill.functions.numbers import bit
 from tapemill.operators.messages import decode_trades
+from tapemill.operators.skew import Salt
 from tapemill.operators.timeline import peaks_before
 from tapemill.operators.trades import IDENTITY, is_usable
 from tapemill.sources.scratch import materialize
 
-OFFSETS_PER_BLOCK = 65_536
+OFFSETS_PER_BLOCK = 2**20
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -19,19 +21,11 @@ _MICROS_PER_SECOND = 1_000_000
 def offset_audit(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """Lost offsets and key skew per topic partition.
 
-    Gaps are found within blocks of offsets and then between the blocks, so that no task has to order
-    a whole partition.
+    Tasks first pack their offsets into 64-bit masks. Gaps are found within a mask, then between the
+    masks of a block, then between blocks, so that no task has to order a whole partition.
     """
-    offsets = messages.select("topic_partition", "topic_offset").distinct()
-    singles = offsets.select(
-        "topic_partition",
-        F.floor(F.col("topic_offset") / offsets_per_block).alias("block"),
-        F.col("topic_offset").alias("first_offset"),
-        F.col("topic_offset").alias("last_offset"),
-        F.lit(0).alias("gaps"),
-        F.lit(0).alias("longest_gap"),
-    )
-    ranges = _join_ranges(_join_ranges(singles, "topic_partition", "block"), "topic_partition")
+    words = _offset_words(messages).withColumn("block", F.floor(F.col("first_offset") / offsets_per_block))
+    ranges = _join_ranges(_join_ranges(words, "topic_partition", "block"), "topic_partition")
     keyless = F.col("key").isNull()
     keys = (
         messages.groupBy("topic_partition", "key")
@@ -71,7 +65,8 @@ def lateness_sweep(messages: DataFrame, allowances: Sequence[int]) -> DataFrame:
     newest_before = peaks_before(trades.withColumnRenamed("second", "value"), (_MICROS_PER_SECOND, DAY))
     behind = F.col("peak") - F.col("second")
     bars = (
-        trades.join(newest_before, "position")
+        Salt.of_rows(trades, ["position"])
+        .join(trades, newest_before, by=["symbol", "second"])
         .groupBy("symbol", F.floor(F.col("second") / MINUTE))
         .agg(
             F.count("*").alias("trades"),
@@ -90,6 +85,24 @@ def lateness_sweep(messages: DataFrame, allowances: Sequence[int]) -> DataFrame:
     return bars.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
+def _offset_words(messages: DataFrame) -> DataFrame:
+    """A range with its inner gaps for each run of 64 offsets, read off the binary digits of its mask."""
+    offset = F.col("topic_offset")
+    words = messages.groupBy("topic_partition", offset.bitwiseAND(~63).alias("base")).agg(
+        F.bin(F.bit_or(bit(offset.bitwiseAND(63)))).alias("digits")
+    )
+    held = F.btrim("digits", F.lit("0"))
+    last_offset = F.col("base") + (F.length("digits") - 1)
+    holes = F.array_remove(F.split(held, "1"), "")
+    return words.select(
+        "topic_partition",
+        (last_offset - (F.length(held) - 1)).alias("first_offset"),
+        last_offset.alias("last_offset"),
+        F.size(holes).alias("gaps"),
+        F.coalesce(F.length(F.array_max(holes)), F.lit(0)).alias("longest_gap"),
+    )
+
+
 def _join_ranges(ranges: DataFrame, *keys: str) -> DataFrame:
     """Merge the disjoint offset ranges of each group into one, adding the gaps between them to their own."""
     in_order = Window.partitionBy(*keys).orderBy("first_offset")

@@ -1,12 +1,13 @@
-"""Audits of trades: unreliable keys, bad prints, and what cutting times to seconds changes."""
+"""Audits of trades: unreliable keys, bad prints, condition codes, and what cutting times to seconds changes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import MINUTE, period_start, utc_date
+from tapemill.functions.clock import MINUTE, event_time, period_start, utc_date
 from tapemill.functions.market import relative_change
 from tapemill.operators.bars import activity, end_prices, price_range, with_vwap
 from tapemill.operators.signals import DEFAULT_THRESHOLD, fires
+from tapemill.operators.skew import Salt
 from tapemill.operators.timeline import with_carried
 from tapemill.operators.trades import IDENTITY, distinct_trades, is_usable
 from tapemill.sources.scratch import materialize
@@ -15,19 +16,19 @@ from tapemill.sources.scratch import materialize
 def key_audit(records: DataFrame) -> DataFrame:
     """Per symbol, where de-duplication by incoming key would merge different trades or miss copies.
 
-    A group holds two different values exactly if its least and greatest differ, which tasks can
-    work out on their own rows however many records share a key.
+    A key is shared exactly if the least and the greatest of its trades differ, which tasks can work
+    out on their own rows however many records have the key.
     """
-    usable = records.where(is_usable()).select(*IDENTITY, "key")
-    keyed = usable.where(F.col("key").isNotNull())
-    shared_keys = keyed.groupBy("key").agg(_varies(F.struct(*IDENTITY)).alias("shared")).where("shared")
-    marked = keyed.join(shared_keys, "key", "left").unionByName(
-        usable.where(F.col("key").isNull()), allowMissingColumns=True
-    )
+    usable, trade = records.where(is_usable()), F.struct(*IDENTITY)
+    keys = usable.groupBy("key").agg((F.min(trade) != F.max(trade)).alias("shared"), F.count("*").alias("uses"))
+    # Null stays among the shared keys so that it is salted too; it matches nothing in the join.
+    shared_keys = materialize(keys.where("shared"), "shared-keys")
+    sightings = usable.groupBy(*IDENTITY, "key").count()
+    marked = Salt.of_loads(shared_keys, ["key"], "uses").join(sightings, shared_keys, by=IDENTITY, how="left")
     trades = marked.groupBy(*IDENTITY).agg(
-        F.count("*").alias("records"),
-        F.count_if(F.col("key").isNull()).alias("null_key_records"),
-        _varies(F.col("key")).alias("is_split"),
+        F.sum("count").alias("records"),
+        F.sum(F.when(F.col("key").isNull(), F.col("count")).otherwise(0)).alias("null_key_records"),
+        (F.count("key") > 1).alias("is_split"),
         F.bool_or("shared").alias("collides"),
     )
     return trades.groupBy("symbol").agg(
@@ -45,9 +46,9 @@ def off_market(records: DataFrame, tolerance: float = 0.05) -> DataFrame:
     A minute's high and low tell whether it holds such a trade, so trades are joined only to those
     few minutes.
     """
-    minute = _trade_minute()
-    totals = distinct_trades(records).groupBy("symbol", minute).agg(*price_range(), *activity())
-    minutes = materialize(with_vwap(totals).drop("volume", "trade_count"), "minute-prices")
+    trades = distinct_trades(records).select("*", _trade_minute())
+    totals = trades.groupBy("symbol", "window_start").agg(*price_range(), *activity())
+    minutes = materialize(with_vwap(totals).drop("volume"), "minute-prices")
     yardstick = F.struct(F.col("window_start").alias("reference_start"), F.col("vwap").alias("reference_vwap"))
 
     def deviation(name: str) -> Column:
@@ -57,17 +58,10 @@ def off_market(records: DataFrame, tolerance: float = 0.05) -> DataFrame:
         return F.abs(deviation(name)) > tolerance
 
     measured = with_carried(minutes, "yardstick", F.when(F.col("vwap") > 0, yardstick), include_own=False)
-    suspects = materialize(
-        measured.where(is_off("high") | is_off("low")).select("symbol", "window_start", "yardstick"), "suspect-minutes"
-    )
-    return (
-        records.where(is_usable())
-        .select(*IDENTITY, minute)
-        .join(suspects, ["symbol", "window_start"])
-        .where(is_off("price"))
-        .select(*IDENTITY, "yardstick.*", deviation("price").alias("deviation"))
-        .distinct()
-    )
+    suspects = materialize(measured.where(is_off("high") | is_off("low")), "suspect-minutes")
+    salt = Salt.of_loads(suspects, ["symbol", "window_start"], "trade_count")
+    flagged = salt.join(trades, suspects, by=IDENTITY).where(is_off("price"))
+    return flagged.select(*IDENTITY, "yardstick.*", deviation("price").alias("deviation"))
 
 
 def precision_bias(trades: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -92,9 +86,22 @@ def precision_bias(trades: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
     )
 
 
-def _trade_minute() -> Column:
-    return period_start(F.timestamp_millis("event_ts"), MINUTE).alias("window_start")
+def condition_mix(records: DataFrame) -> DataFrame:
+    """Per day and condition code, the trades that carry the code in any copy, and their share of the volume.
 
+    Bars count all trades alike and ingest drops the codes by default; this shows how much that matters.
+    """
+    every_trade = F.array(F.lit(None).cast("string"))
+    codes = F.concat(every_trade, F.coalesce("conditions", F.array()))
+    coded = records.where(is_usable()).select(*IDENTITY, F.explode(codes).alias("condition")).distinct()
+    days = coded.groupBy(utc_date(event_time("event_ts")).alias("bucket_date"), "condition").agg(
+        F.count("*").alias("trade_count"), F.sum("volume").alias("volume")
+    )
+    days = materialize(days, "condition-days")
+    totals = days.where(F.col("condition").isNull()).select("bucket_date", F.col("volume").alias("day_volume"))
+    share = F.when(F.col("day_volume") > 0, F.col("volume") / F.col("day_volume")).alias("volume_share")
+    return days.dropna(subset="condition").join(totals, "bucket_date").select(*days.columns, share)
 
-def _varies(value: Column) -> Column:
-    return F.min(value) != F.max(value)
+
+def _trade_minute() -> Column:
+    return period_start(event_time("event_ts"), MINUTE).alias("window_start")

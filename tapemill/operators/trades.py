@@ -27,7 +27,7 @@ def is_usable() -> Column:
 def mark_usable(records: DataFrame) -> DataFrame:
     """Add ``event_time`` and ``usable`` to every record."""
     return records.withColumns(
-        {"event_time": event_time(F.col("event_ts")), "usable": F.coalesce(is_usable(), F.lit(False))}
+        {"event_time": event_time("event_ts"), "usable": F.coalesce(is_usable(), F.lit(False))}
     )
 
 
@@ -53,7 +53,7 @@ def first_per_key(records: DataFrame) -> DataFrame:
     )
     return (
         records.where(is_usable())
-        .groupBy(F.coalesce("key", trade_key()).alias("key"), event_time(F.col("event_ts")).alias("event_time"))
+        .groupBy(F.coalesce("key", trade_key()).alias("key"), event_time("event_ts").alias("event_time"))
         .agg(F.min(ranking).alias("first"), F.count("*").alias("copies"))
         .select("key", "event_time", *[f"first.{name}" for name in (*IDENTITY, "source", "ingest_ts")], "copies")
     )
@@ -61,7 +61,7 @@ def first_per_key(records: DataFrame) -> DataFrame:
 
 def archive_rows(trades: DataFrame) -> DataFrame:
     """Distinct trades as rows of the raw trade table, under a key rebuilt from their values."""
-    time = event_time(F.col("event_ts"))
+    time = event_time("event_ts")
     return trades.select(
         "symbol",
         utc_date(time).alias("bucket_date"),

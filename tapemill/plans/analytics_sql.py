@@ -43,7 +43,8 @@ WITH days AS (
   SELECT symbol, bucket_date, coalesce(sum(trade_count), 0)::BIGINT AS trade_count,
          (arg_max(close, window_start) - arg_min(open, window_start)) / arg_min(open, window_start) AS pct_change
   FROM {MINUTE_BARS} WHERE open > 0 AND close > 0 GROUP BY 1, 2)
-SELECT bucket_date, board, (row_number() OVER (PARTITION BY bucket_date, board ORDER BY merit DESC, symbol))::INTEGER AS place,
+SELECT bucket_date, board,
+       (row_number() OVER (PARTITION BY bucket_date, board ORDER BY merit DESC, symbol))::INTEGER AS place,
        symbol, pct_change, trade_count
 FROM (SELECT *, 'gainers' AS board, pct_change AS merit FROM days WHERE pct_change > 0
       UNION ALL SELECT *, 'losers', -pct_change FROM days WHERE pct_change < 0

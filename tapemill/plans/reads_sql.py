@@ -7,7 +7,7 @@ SELECT * REPLACE (upper(symbol) AS symbol,
                   coalesce(row_limit, CASE WHEN endpoint LIKE '/range/%' THEN 10
                                            WHEN endpoint LIKE '/ts/%' AND endpoint NOT LIKE '%/signals/%' THEN 1000
                                            ELSE 100 END) AS row_limit),
-       CASE WHEN coalesce(date_text, '') = '' THEN requested_at::DATE ELSE try_cast(date_text AS DATE) END AS bucket_date,
+       if(coalesce(date_text, '') = '', requested_at::DATE, try_cast(date_text AS DATE)) AS bucket_date,
        CASE WHEN NOT regexp_full_match(endpoint, '(/ts)?/(ohlcv/1[sm]|indicators/1m|signals/recent)|/range/ohlcv/1m')
               THEN 'unknown_endpoint'
             WHEN coalesce(symbol, '') = '' THEN 'bad_symbol'

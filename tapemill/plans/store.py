@@ -85,6 +85,14 @@ def bars_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_bars(stored_rows(spark, data_dir, BARS_1S), stored_rows(spark, data_dir, BARS_1M))
 
 
+def minute_bars_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild lost and partial minute bars from the one-second bars, and show the bars that this wrote."""
+    store = Sandbox(spark, "repair").load_store(data_dir, BARS_1S, BARS_1M)
+    maintenance.repair_minutes(store)
+    written = _minute_outcomes(store, data_dir).where(F.col("outcome") != "kept")
+    return written.select(*_BAR_COLUMNS, "trade_count", "vwap", "outcome")
+
+
 def signals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored alerts that are missing, unfounded or out of step with the stored bars."""
     return reconcile.reconcile_signals(stored_rows(spark, data_dir, SIGNALS), stored_rows(spark, data_dir, BARS_1M))

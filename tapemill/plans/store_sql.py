@@ -93,6 +93,19 @@ SELECT symbol, window_start,
 FROM seconds s FULL JOIN {MINUTE_BARS} m USING (symbol, window_start)
 WHERE problem IS NOT NULL AND window_start >= (SELECT min(window_start) FROM seconds)"""
 
+MINUTE_BARS_REPAIR = f"""
+WITH rebuilt AS (
+  SELECT symbol, bucket_date, minute AS window_start, arg_min(open, second) AS open, max(high) AS high,
+         min(low) AS low, arg_max(close, second) AS close, sum(volume) AS volume,
+         sum(trade_count)::BIGINT AS trade_count, if(sum(volume) > 0, sum(notional) / sum(volume), NULL) AS vwap
+  FROM (SELECT *, window_start AS second, date_trunc('minute', window_start) AS minute,
+               if(volume = 0, 0, vwap * volume) AS notional
+        FROM {SECOND_BARS})
+  GROUP BY 1, 2, 3 HAVING count(open + high + low + close + trade_count + notional) = count(*))
+SELECT rebuilt.*, if(stored.symbol IS NULL, 'inserted', 'replaced') AS outcome
+FROM rebuilt LEFT JOIN {MINUTE_BARS} stored USING (symbol, window_start)
+WHERE rebuilt.trade_count > coalesce(stored.trade_count, 0)"""
+
 SIGNALS_RECONCILE = f"""
 SELECT symbol, ts,
        CASE WHEN s.symbol IS NULL THEN if(fires, 'missing_signal', NULL) WHEN b.symbol IS NULL THEN 'no_bar'

@@ -19,7 +19,8 @@ cutoffs AS (
   SELECT delivery, max(max(event_time) FILTER (usable))
            OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 30 SECOND AS cutoff
   FROM messages GROUP BY delivery),
-judged AS (SELECT *, usable AND coalesce(event_time <= cutoff, false) AS late FROM messages JOIN cutoffs USING (delivery)),
+judged AS (
+  SELECT *, usable AND coalesce(event_time <= cutoff, false) AS late FROM messages JOIN cutoffs USING (delivery)),
 accepted AS (
   SELECT symbol, event_ts, price, volume, event_time, min(delivery) AS delivery
   FROM judged WHERE usable AND NOT late GROUP BY ALL)"""
@@ -48,7 +49,8 @@ STREAM_INDICATORS_1M = f"{_BACKLOG} {indicators_of(_MINUTES)}"
 STREAM_SIGNALS_TABLE = f"{_BACKLOG} {_FINAL_SIGNALS}"
 
 STREAM_SIGNALS_TOPIC = f"""{_BACKLOG}
-SELECT symbol AS message_key, type, symbol, ts, round(pct_change::VARCHAR::DECIMAL(38, 20), 6)::DOUBLE AS pct_change,
+SELECT symbol AS message_key, type, symbol, ts,
+       coalesce(round(try_cast(pct_change::VARCHAR AS DECIMAL(38, 20)), 6)::DOUBLE, pct_change) AS pct_change,
        close, vwap, volume, src
 FROM ({_FINAL_SIGNALS})"""
 
@@ -65,7 +67,7 @@ FROM accepted QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY event_ts D
 
 STREAM_ACTIVITY_SESSIONS = f"""{_BACKLOG},
 starts AS (
-  SELECT *, (event_time > lag(event_time) OVER (PARTITION BY symbol ORDER BY event_time) + INTERVAL 30 SECOND) AS is_start
+  SELECT *, event_time > lag(event_time) OVER (PARTITION BY symbol ORDER BY event_time) + INTERVAL 30 SECOND AS is_start
   FROM accepted),
 spells AS (SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY symbol ORDER BY event_time) AS spell FROM starts)
 SELECT symbol, min(event_time) AS first_time, max(event_time) AS last_time, sum(volume) AS volume,

@@ -53,6 +53,11 @@ def off_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_audits.off_market(_records(spark, data_dir))
 
 
+def trade_condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trades and how much volume carry each condition code, per day."""
+    return trade_audits.condition_mix(_records(spark, data_dir))
+
+
 def trades_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the archive back to a trade topic, then count what reached it and what was held back, and why."""
     sandbox = Sandbox(spark, "republish")

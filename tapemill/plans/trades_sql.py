@@ -52,7 +52,8 @@ WITH arrivals AS (
   FROM {DECODED_MESSAGES} WHERE usable GROUP BY symbol, event_ts, price, volume),
 delays AS (
   SELECT symbol, second // 60 AS minute,
-         max(second) OVER (ORDER BY epoch_us(arrival) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - second AS behind
+         max(second) OVER (ORDER BY epoch_us(arrival) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - second AS behind
   FROM arrivals)
 SELECT allowance_s, (SELECT count(*) FROM delays) AS total_trades,
        (SELECT count(*) FROM delays WHERE behind >= allowance_s) AS at_risk_trades,
@@ -86,6 +87,14 @@ ASOF JOIN (SELECT * FROM {bars_of(ARCHIVED_TRADES, 60)} WHERE vwap > 0) m
   ON t.symbol = m.symbol AND t.event_ts >= epoch_ms(m.window_end)
 WHERE abs((t.price - m.vwap) / m.vwap) > 0.05"""
 
+TRADE_CONDITION_MIX = f"""
+WITH days AS (SELECT epoch_ms(event_ts)::DATE AS bucket_date, sum(volume) AS total FROM {ARCHIVED_TRADES} GROUP BY 1)
+SELECT bucket_date, condition, count(*) AS trade_count, sum(volume) AS volume,
+       if(total > 0, sum(volume) / total, NULL) AS volume_share
+FROM (SELECT DISTINCT symbol, event_ts, price, volume, unnest(conditions) AS condition FROM {USABLE_RECORDS})
+JOIN days ON bucket_date = epoch_ms(event_ts)::DATE
+WHERE condition IS NOT NULL GROUP BY bucket_date, condition, total"""
+
 TRADES_REPUBLISH = f"""
 SELECT CASE WHEN (type = 'trade') IS NOT TRUE THEN 'bad_type'
             WHEN (source IN ('live', 'replay')) IS NOT TRUE THEN 'bad_source'

@@ -17,9 +17,13 @@ _JOB_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A job has the cluster session to itself, so its streams can share generated classes.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every column expression doubles the cost of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _DEFAULTS = {
+    # Split a hot join key even if the next step then needs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A repeated key in one element must not cost the whole envelope; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Spark's default, INT96, has no min/max statistics, so time ranges could not skip row groups.

@@ -62,7 +62,7 @@ def start_last_trades(topic: Feed, store: AnyStore, settings: StreamSettings) ->
 
 
 def last_trade_board(store: AnyStore) -> DataFrame:
-    """The last trades with ``idle_ms``, their age against the newest. It is derived on reading, as every trade moves it."""
+    """The last trades with ``idle_ms``, their age against the newest, which any trade changes and so is not stored."""
     board = store.read(LAST_TRADES).select(*LAST_TRADES.schema.names)
     newest = board.select(F.max("last_time")).scalar()
     return board.withColumn("idle_ms", F.unix_millis(newest) - F.unix_millis("last_time"))

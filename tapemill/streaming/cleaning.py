@@ -40,6 +40,6 @@ def start_clean_trades(topic: Feed, folder: str, settings: StreamSettings) -> St
 
     def transform(messages: DataFrame) -> DataFrame:
         trades = clean_trades(messages, settings.lateness_seconds)
-        return trades.select(*IDENTITY, event_time(F.col("event_ts")).alias("event_time"))
+        return trades.select(*IDENTITY, event_time("event_ts").alias("event_time"))
 
     return start_query("clean_trades", topic, settings, folder, transform)

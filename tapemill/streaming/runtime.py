@@ -167,7 +167,7 @@ def _query_conf(spark: SparkSession, settings: StreamSettings, checkpoint: Locat
     return {
         **{name: value for name, value in preferred.items() if spark.conf.get(name, None) is None},
         "spark.sql.shuffle.partitions": str(settings.state_partitions or partitions),
-        # Judge lateness by all earlier batches. By default Spark leaves out the one just before,
+        # Measure lateness against all earlier batches. By default Spark leaves out the one just before,
         # so what counts as late would depend on whether the stream had idled in between.
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
         # Only final windows can appear without new input.

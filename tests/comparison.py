@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tapemill.sources.datasets import DATASETS
 
@@ -28,16 +29,20 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for field, got, wanted in zip(actual.schema, actual.columns, expected.columns):
         if pa.types.is_floating(field.type):
-            same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12, equal_nan=True)
-            same &= got.is_null().to_numpy() == wanted.is_null().to_numpy()
+            same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12)
         else:
-            same = np.array([got.equals(wanted)]) if got.equals(wanted) else np.array([a == b for a, b in zip(got, wanted)])
+            same = pc.equal(got, wanted).fill_null(False).to_numpy()
+        same = same | (got.is_null().to_numpy() & wanted.is_null().to_numpy())
         if not same.all():
             row = int(np.argmin(same))
-            raise AssertionError(f"{field.name} differs:\n{actual.slice(row, 1)}\n{expected.slice(row, 1)}")
+            raise AssertionError(f"{field.name} differs:\n{_row(actual, row)}\n{_row(expected, row)}")
+
+
+def _row(table: pa.Table, place: int) -> dict:
+    return table.slice(place, 1).to_pylist()[0]
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    plain = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    zoneless = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return table.cast(pa.schema(plain)).sort_by([(field.name, "ascending") for field in exact_first])
+    return table.cast(pa.schema(zoneless)).sort_by([(field.name, "ascending") for field in exact_first])

@@ -66,7 +66,8 @@ def test_bars_of_any_length_match_a_plain_computation(spark, ticks):
     groups = defaultdict(list)
     for millis, price, volume, symbol in set(ticks):
         for seconds in durations:
-            groups[seconds, symbol, at(seconds=millis // 1_000 // seconds * seconds)].append((millis // 1_000, price, volume))
+            start = at(seconds=millis // 1_000 // seconds * seconds)
+            groups[seconds, symbol, start].append((millis // 1_000, price, volume))
     expected = []
     for key, group in groups.items():
         _, prices, volumes = zip(*sorted(group))

@@ -57,7 +57,8 @@ def test_dates_and_text_are_utc_through_a_daylight_saving_change(spark):
 
 def test_parse_date_wants_a_real_date_in_one_form(spark):
     bad = ["2025-02-29", "2025-3-6", "06/03/2025", "2025-03-06T00:00:00", " 2025-03-06", "2025-03-06\n", "0000-01-01"]
-    assert applied(spark, clock.parse_date, schemas.TEXT, ["2024-02-29", *bad]) == [date(2024, 2, 29), *[None] * len(bad)]
+    parsed = applied(spark, clock.parse_date, schemas.TEXT, ["2024-02-29", *bad])
+    assert parsed == [date(2024, 2, 29), *[None] * len(bad)]
 
 
 def test_parse_instant_wants_an_offset(spark):
@@ -80,7 +81,8 @@ def test_strip_takes_any_white_space(spark):
 
 
 # Deliberately broken JSON, made up for the test.
-NOT_JSON = ['{"a":1', '{"a":1}x', '{"a":1}}', '{"a":1}]', '{"a":1},{"a":2}', "{'a':1}", '{"a":NaN}', '{"a":1,}', "", None]
+NOT_JSON = ['{"a":1', '{"a":1}x', '{"a":1}}', '{"a":1}]', '{"a":1},{"a":2}']
+NOT_JSON += ["{'a':1}", '{"a":NaN}', '{"a":1,}', "", None]
 
 
 def test_only_one_whole_document_is_json(spark):

@@ -16,7 +16,8 @@ DAY = {"symbol": "aaa", "date_text": "2025-03-06"}
 @pytest.fixture(scope="module")
 def service(spark, tmp_path_factory):
     store = Store(spark, str(tmp_path_factory.mktemp("store")))
-    bars = stored_bars(spark, [bar(0, 1.0), bar(1, 2.0), bar(2, None), bar(3, 4.0, vwap=4.5), bar(720), bar(4, symbol="B")])
+    day = [bar(0, 1.0), bar(1, 2.0), bar(2, None), bar(3, 4.0, vwap=4.5)]
+    bars = stored_bars(spark, [*day, bar(720), bar(4, symbol="BBB")])
     alerts = [signal(0, 0.09), signal(1, -0.05, type=None), signal(2, 0.01), signal(3, None, type="volume")]
     upsert_together(
         store,

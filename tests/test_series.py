@@ -37,7 +37,7 @@ def awkward_history():
     twins = [record | {"symbol": name} for record in records if record["symbol"] == "A" for name in ("a", "É", "")]
     flat = [bar(minute, 5.0, "FLAT", MIDNIGHT) for minute in minutes]
     doubling = [bar(minute, 2.0**minute, "DOUBLING", MIDNIGHT) for minute in range(-70, 70)]
-    sparse = [bar(minute, close, "SPARSE", MIDNIGHT) for minute, close in ((-1, 3.0), (60, None), (122, None), (9_000, None))]
+    sparse = [bar(minute, 3.0 if minute < 0 else None, "SPARSE", MIDNIGHT) for minute in (-1, 60, 122, 9_000)]
     whole_days = [bar(minute, 50 + generator.random(), "DENSE", MIDNIGHT) for minute in range(14_300, 17_400)]
     return records + twins + flat + doubling + sparse + whole_days
 
@@ -54,7 +54,8 @@ def assert_matches(result, history_dir, statement):
 
 
 @pytest.mark.parametrize(
-    "name", ["bar_gaps", "bars_gap_fill", "running_day_vwap", "rolling_indicators", "exponential_averages", "index_beta"]
+    "name",
+    ["bar_gaps", "bars_gap_fill", "running_day_vwap", "rolling_indicators", "exponential_averages", "index_beta"],
 )
 def test_nothing_is_lost_at_midnight(spark, history_dir, name):
     assert_matches(getattr(analytics, name)(spark, history_dir), history_dir, getattr(analytics_sql, name.upper()))

@@ -23,7 +23,8 @@ def test_lag_percentiles(spark):
     lags = [int(generator.lognormvariate(8, 2)) - 500 for _ in range(30_000)]
     records = [trade(ingest_ts=(NOON + timedelta(milliseconds=lag + 0.9)).isoformat()) for lag in lags]
     ignored = [trade(ingest_ts="unknown", source="x"), trade(ingest_ts="2025-02-30T00:00:00Z"), trade(event_ts=-1), {}]
-    estimates = sketches.ingest_lag(frame(spark, schemas.TRADE, [*records, *ignored, trade(source=None)]).repartition(8))
+    records += [*ignored, trade(source=None)]
+    estimates = sketches.ingest_lag(frame(spark, schemas.TRADE, records).repartition(8))
     live, unknown = dicts(estimates.orderBy("source"))
     assert (live["event_hour"], live["records"], live["max_lag_ms"]) == (NOON, len(lags), max(lags))
     for name, share in (("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99)):
@@ -51,7 +52,8 @@ def test_a_key_seen_in_several_hours_counts_once_per_period(spark):
         start = at(60 * hour)
         for period in (("hour", start), ("day", start.replace(hour=0)), ("all", datetime(1970, 1, 1, tzinfo=UTC))):
             keys[period].append(key)
-    estimates = dicts(sketches.distinct_counts(frame(spark, schemas.TRADE, [trade(3_600 * hour, key=key) for hour, key in seen])))
+    records = [trade(3_600 * hour, key=key) for hour, key in seen]
+    estimates = dicts(sketches.distinct_counts(frame(spark, schemas.TRADE, records)))
     assert len(estimates) == len(keys)
     for row in estimates:
         exact = keys[row["grain"], row["period_start"]]

@@ -21,7 +21,7 @@ def day_files(store, spec, minute):
 
 def update(update_id, minute, emitted, close):
     payload = json.dumps(dict.fromkeys(("open", "high", "low", "close", "volume"), close)) if close else None
-    return {"update_id": update_id, "symbol": "AAA", "window_start": at(minute), "emitted_at": at(emitted), "payload": payload}
+    return dict(zip(schemas.BAR_UPDATE.names, (update_id, "AAA", at(minute), at(emitted), payload)))
 
 
 def test_a_new_table_is_empty_and_has_its_declared_columns(store):
@@ -130,6 +130,22 @@ def test_backfill_fills_all_four_tables_and_can_be_repeated(spark, store):
     assert day_files(store, BARS_1M, DAY) == other_day
 
 
+def test_repair_restores_partial_and_lost_minutes_only(spark, store):
+    seconds = [bar(minute + part, close) for minute in range(4) for part, close in ((0, 100.0), (0.5, 102.0))]
+    store.upsert(BARS_1S, stored_bars(spark, [*seconds, bar(3.75, None)]))
+    store.upsert(BARS_1M, stored_bars(spark, [bar(0, 102.0), bar(2, 7.0, trade_count=2), bar(3, 8.0)]))
+
+    maintenance.repair_minutes(store)
+
+    assert rows(store.read(BARS_1M), "window_start", "open", "vwap", "trade_count") == [
+        (at(0), 100.0, 101.0, 2),
+        (at(1), 100.0, 101.0, 2),
+        (at(2), 7.0, 7.0, 2),
+        (at(3), 8.0, 8.0, 1),
+    ]
+    assert rows(store.read(SIGNALS), "ts") == [at(0), at(1)]
+
+
 def test_archiving_overlapping_batches_keeps_each_trade_once(spark, store):
     for batch in ([trade(0.1, key="wrong"), trade(0.2)], [trade(0.2), trade(0.3)]):
         maintenance.archive_trades(frame(spark, schemas.TRADE, batch), store)

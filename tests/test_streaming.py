@@ -125,7 +125,7 @@ def test_a_crash_between_publishing_and_commit_repeats_no_revision(spark, topic,
 def test_state_is_updated_once_however_many_tables_read_the_batch(topic, store, on_arrival):
     query = market.start_bar_tables(topic, store, on_arrival)
     play(topic, [[1], [2]], query)
-    second_batch = next(progress for progress in query.recentProgress if progress.batchId == 1 and progress.numInputRows)
+    second_batch = next(batch for batch in query.recentProgress if batch.batchId == 1 and batch.numInputRows)
     assert sorted(operator.numRowsUpdated for operator in second_batch.stateOperators) == [1, 2]
 
 
@@ -152,7 +152,7 @@ def test_a_signal_waits_until_its_minute_is_final(topic, store, new_topic, once)
         assert rows(decode(alerts.read(), schemas.SIGNAL_MESSAGE), "message_key", "pct_change") == stored
         return stored
 
-    moves = [trade(seconds, price, symbol=name) for name in ("UP", "BACK") for seconds, price in ((1, 100.0), (40, 105.0))]
+    moves = [trade(*tick, symbol=name) for name in ("UP", "BACK") for tick in ((1, 100.0), (40, 105.0))]
     assert announced(*moves) == []
     assert announced(trade(50, 100.0, symbol="BACK"), trade(89.9)) == []
     assert announced(trade(90)) == [("UP", 0.05)]
