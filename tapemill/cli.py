@@ -24,7 +24,7 @@ from tapemill.plans.catalog import PLANS
 from tapemill.serving import ReadService
 from tapemill.session import build_session, no_rows
 from tapemill.sources.store import AnyStore, ConnectorStore, Store
-from tapemill.sources.tables import TABLES
+from tapemill.sources.tables import TABLES, ByTime
 from tapemill.sources.topics import FileFeed, FolderTopic, KafkaTopic, Topic
 from tapemill.streaming import accounting, boards, cleaning, market
 from tapemill.streaming.catch_up import catch_up
@@ -52,7 +52,10 @@ class Invocation:
     def store(self, location: str) -> AnyStore:
         if self.args.connector:
             return ConnectorStore(self.spark, location, dict(self.args.connector_option))
-        return Store(self.spark, location)
+        return self.parquet_store(location)
+
+    def parquet_store(self, folder: str) -> Store:
+        return Store(self.spark, folder, {name: int(minutes) for name, minutes in self.args.slice_minutes})
 
     def parquet(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
@@ -128,7 +131,8 @@ def archive(run: Invocation) -> None:
 
 def merge(run: Invocation) -> None:
     """Apply a topic of bar revisions to a Parquet store."""
-    maintenance.merge_changelog(decode_revisions(run.topic(run.args.changes).read()), Store(run.spark, run.args.folder))
+    updates = decode_revisions(run.topic(run.args.changes).read())
+    maintenance.merge_changelog(updates, run.parquet_store(run.args.store))
 
 
 def repair(run: Invocation) -> None:
@@ -140,10 +144,8 @@ def expire(run: Invocation) -> None:
     """Drop the rows of a Parquet store whose time to live has passed."""
     specs = dict(TABLES)
     for name, days in run.args.keep_days:
-        if name not in specs:
-            raise ValueError(f"no table {name}; choose from {', '.join(specs)}")
         specs[name] = replace(specs[name], time_to_live=timedelta(days=float(days)))
-    maintenance.expire(Store(run.spark, run.args.folder), run.args.as_of or datetime.now(UTC), specs.values())
+    maintenance.expire(run.parquet_store(run.args.store), run.args.as_of or datetime.now(UTC), specs.values())
 
 
 def read(run: Invocation) -> None:
@@ -202,7 +204,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--progress", required=True, metavar="TOPIC")
     options.set_defaults(start="earliest")
 
-    options = command("view", view, _trade_topic, _connector, _streaming)
+    options = command("view", view, _trade_topic, _store_kind, _streaming)
     options.add_argument("name", choices=_VIEWS)
     options.add_argument("--output", required=True)
 
@@ -215,7 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("expire", expire, _parquet_store)
     options.add_argument("--as-of", type=_instant, metavar="TIME", help="ISO 8601; now by default")
-    options.add_argument("--keep-days", type=_pair, action="append", default=[], metavar="TABLE=DAYS")
+    options.add_argument("--keep-days", type=_table_pair, action="append", default=[], metavar="TABLE=DAYS")
 
     options = command("read", read, _store)
     options.add_argument("endpoint", choices=ENDPOINTS, metavar="ENDPOINT", help=", ".join(ENDPOINTS))
@@ -267,18 +269,24 @@ def _archive(options: argparse.ArgumentParser) -> None:
     options.add_argument("--archive", required=True, metavar="PATH", help="Parquet table of trade records")
 
 
-def _connector(options: argparse.ArgumentParser) -> None:
+def _slices(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--slice-minutes", type=_table_pair, action="append", default=[], metavar="TABLE=MINUTES")
+
+
+def _store_kind(options: argparse.ArgumentParser) -> None:
+    _slices(options)
     options.add_argument("--connector", action="store_true", help="the store is a Spark format, not a folder")
     options.add_argument("--connector-option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
 
 
 def _store(options: argparse.ArgumentParser) -> None:
     options.add_argument("--store", required=True)
-    _connector(options)
+    _store_kind(options)
 
 
 def _parquet_store(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--store", dest="folder", required=True)
+    options.add_argument("--store", required=True, metavar="FOLDER")
+    _slices(options)
 
 
 def _threshold(options: argparse.ArgumentParser) -> None:
@@ -307,6 +315,14 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _table_pair(text: str) -> tuple[str, str]:
+    name, value = _pair(text)
+    dated = [spec.name for spec in TABLES.values() if isinstance(spec.layout, ByTime)]
+    if name not in dated:
+        raise argparse.ArgumentTypeError(f"choose a table from {', '.join(dated)}")
+    return name, value
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

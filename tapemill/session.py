@@ -24,6 +24,8 @@ _JOB_SETTINGS = {
 _DEFAULTS = {
     # Split a hot join key even if the next step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let adaptive execution size the partitions of cached frames too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A repeated key in one element must not cost the whole envelope; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Spark's default, INT96, has no min/max statistics, so time ranges could not skip row groups.

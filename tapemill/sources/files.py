@@ -44,12 +44,12 @@ class Location:
         finally:
             self._system.delete(self._path, True)
 
-    def names(self) -> list[str]:
-        """The folder's entries in sorted order, without those that Spark treats as hidden."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The folder's entries in sorted order: those that Spark reads, or else those that it treats as hidden."""
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if name.startswith(("_", ".")) == hidden)
 
     def move_to(self, target: "Location") -> None:
         """Give the file or folder a new name, which must be free."""

@@ -6,7 +6,7 @@ executors do no harm and any write can be repeated. A table allows one writer at
 """
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -18,6 +18,8 @@ from tapemill.session import cached, no_rows, run_together
 from tapemill.sources.files import Location
 from tapemill.sources.tables import TableSpec
 
+_LAYOUT_PREFIX = "_slices-"
+
 
 class Table:
     """One Parquet table. Only names of slices, a few per date, are ever collected from it."""
@@ -28,6 +30,17 @@ class Table:
         self.folder = Location(spark, path)
         self._partitions = spec.layout.partition_columns
 
+    def create(self) -> None:
+        """Create the table if it is missing, and refuse one with other slices, where upserts would miss rows."""
+        marker = self.folder / f"{_LAYOUT_PREFIX}{self.spec.layout}"
+        if marker.exists():
+            return
+        for name in self.folder.names(hidden=True):
+            if name.startswith(_LAYOUT_PREFIX):
+                found = name.removeprefix(_LAYOUT_PREFIX)
+                raise ValueError(f"{self.folder.path} has slices of {found}, not {self.spec.layout}")
+        marker.make_folder()
+
     def read(self) -> DataFrame:
         """All rows, none if the table is still missing. A filter on ``bucket_date`` prunes folders."""
         return self._scan([self.folder.path] if self.folder.exists() else [])
@@ -42,6 +55,7 @@ class Table:
         Rows are stamped with the time of this write unless they bring their own ``written_at``. The
         first write creates the table. Later ones read ``rows`` several times, so cache them if costly.
         """
+        self.create()
         fresh = stamped(rows, self.spec)
         if self.folder.names() and (occupied := self._existing(self._slices_of(rows))):
             kept = self._read_folders(occupied).join(fresh, list(self.spec.key), "left_anti")
@@ -53,6 +67,7 @@ class Table:
 
         ``change`` may drop rows, even all the rows of a slice or date.
         """
+        self.create()
         occupied = self._existing(self._slices_of(touching))
         with cached(stamped(change(self._read_folders(occupied)), self.spec)) as rows:
             filled = self._slices_of(rows)
@@ -63,7 +78,8 @@ class Table:
     def expire(self, written_up_to: datetime) -> None:
         """Drop the rows last written at or before an instant. Slices without such rows stay as they are."""
         expired = F.col("written_at") <= F.lit(written_up_to)
-        self.rewrite(self.read().where(expired), lambda rows: rows.where(~expired))
+        if self.folder.exists():
+            self.rewrite(self.read().where(expired), lambda rows: rows.where(~expired))
 
     def _slices_of(self, rows: DataFrame) -> list[str]:
         """The folders, relative to the table, in which the rows belong."""
@@ -112,18 +128,25 @@ class Table:
 
 @dataclass(frozen=True)
 class Store:
-    """A folder of Parquet tables."""
+    """A folder of Parquet tables.
+
+    ``slice_minutes`` overrides the slice length by table name. Short slices make each trigger's upsert
+    cheap when there are very many symbols; long ones make fewer files.
+    """
 
     spark: SparkSession
     root: str
+    slice_minutes: Mapping[str, int] = field(default_factory=dict)
 
     def table(self, spec: TableSpec) -> Table:
+        if spec.name in self.slice_minutes:
+            spec = replace(spec, layout=replace(spec.layout, minutes=self.slice_minutes[spec.name]))
         return Table(self.spark, f"{self.root}/{spec.name}", spec)
 
     def create(self, *specs: TableSpec) -> None:
         """Create the tables that are missing; existing ones keep their rows."""
         for spec in specs:
-            self.table(spec).folder.make_folder()
+            self.table(spec).create()
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()

@@ -20,6 +20,13 @@ class ByTime:
     minutes: int
     partition_columns: ClassVar[tuple[str, ...]] = ("bucket_date", "slice")
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.minutes <= MINUTES_PER_DAY:
+            raise ValueError(f"a slice lasts from 1 to {MINUTES_PER_DAY} minutes, not {self.minutes}")
+
+    def __str__(self) -> str:
+        return f"{self.minutes}-minutes"
+
     def assign(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("slice", minute_of_day(self.column, self.minutes))
 
@@ -32,13 +39,16 @@ class ByHash:
     slices: int
     partition_columns: ClassVar[tuple[str, ...]] = ("slice",)
 
+    def __str__(self) -> str:
+        return f"{self.slices}-hashed"
+
     def assign(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("slice", F.pmod(F.xxhash64(self.column), F.lit(self.slices)).cast("int"))
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's definition. The layout must not change once the table holds rows."""
+    """A table's definition. Its layout is fixed once the table is created."""
 
     name: str
     schema: StructType

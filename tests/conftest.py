@@ -9,6 +9,8 @@ from tapemill.sources.topics import FolderTopic
 
 @pytest.fixture(scope="session")
 def spark():
+    # On inputs this small, Java's optimising compiler costs more time than it saves.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = build_session(
         "tests",
         {

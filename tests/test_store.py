@@ -51,6 +51,17 @@ def test_upsert_replaces_whole_rows_and_spares_other_slices(spark, store):
     assert len(spared) == 2 and spared <= data_files(store.root)
 
 
+def test_slices_can_be_shortened_but_only_for_a_new_table(spark, store):
+    fine = replace(store, slice_minutes={BARS_1M.name: 1})
+    fine.upsert(BARS_1M, stored_bars(spark, [bar(0), bar(1)]))
+    before = data_files(store.root)
+    fine.upsert(BARS_1M, stored_bars(spark, [bar(1, 11.0)]))
+    with pytest.raises(ValueError, match="slices of 1-minutes"):
+        store.upsert(BARS_1M, stored_bars(spark, [bar(1, 12.0)]))
+    assert len(before & data_files(store.root)) == 1
+    assert rows(store.read(BARS_1M), "close") == [10.0, 11.0]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     store.upsert(BARS_1M, stored_bars(spark, [bar(0), bar(1)]))
     before = data_files(store.root)

@@ -102,6 +102,15 @@ def test_a_bar_spanning_a_stop_holds_both_runs_trades(topic, store, once):
     assert data_files(store.root) == files
 
 
+def test_on_a_cluster_state_is_kept_in_rocksdb(topic, store, once, monkeypatch):
+    monkeypatch.setattr("tapemill.streaming.runtime.is_local", lambda spark: False)
+    for record in (trade(1, 1.0), trade(2, 2.0)):
+        send(topic, trade(1, 1.0), record)
+        minutes = update_minutes(topic, store, once)
+    assert minutes == [(at(0), 1.0, 2.0, 2)]
+    assert any(Path(once.checkpoint_root).rglob("*.changelog"))
+
+
 def test_a_crash_between_upsert_and_commit_counts_nothing_twice(spark, topic, store, once):
     send(topic, trade(1, 1.0))
     with pytest.raises(StreamingQueryException):
