@@ -4,6 +4,7 @@ Spark's parsers stop at the end of the first value, so they accept ``{"a": 1} ju
 parsed as the array ``[text, null]``, which has two entries only if the text was one whole document.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,24 +14,30 @@ from pyspark.sql.types import ArrayType, StructType
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def unquoted_number(value: Column) -> Column:
+    """A variant as a double if it is a JSON number, else null. Going by its text is faster than a cast."""
+    return F.to_json(value).try_cast("double")
+
+
 @dataclass(frozen=True)
 class JsonType:
-    """A type of JSON value: the variant types that it parses to, and the Spark type to read it as."""
+    """A type of JSON value: the variant types that it parses to, and how to make a Spark value of it."""
 
     variant_types: tuple[str, ...]
-    spark_type: str
+    convert: Callable[[Column], Column]
 
     def matches(self, value: Column) -> Column:
+        """Whether a variant is of this type."""
         return F.substring_index(F.schema_of_variant(value), "(", 1).isin(*self.variant_types)
 
     def read(self, value: Column) -> Column:
         """The variant's value if it is of this type, else null. A plain cast would also convert other types."""
-        return F.when(self.matches(value), value.try_cast(self.spark_type))
+        return F.when(self.matches(value), self.convert(value))
 
 
-STRING = JsonType(("STRING",), "string")
-NUMBER = JsonType(("BIGINT", "DOUBLE", "DECIMAL"), "double")
-STRING_ARRAY = JsonType(("ARRAY<STRING>", "ARRAY<VOID>"), "array<string>")
+STRING = JsonType(("STRING",), lambda value: value.try_cast("string"))
+NUMBER = JsonType(("BIGINT", "DOUBLE", "DECIMAL"), unquoted_number)
+STRING_ARRAY = JsonType(("ARRAY<STRING>", "ARRAY<VOID>"), lambda value: value.try_cast("array<string>"))
 
 
 def evaluated_once(costly: Column) -> Column:

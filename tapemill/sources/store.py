@@ -31,7 +31,11 @@ class Table:
         self._partitions = spec.layout.partition_columns
 
     def create(self) -> None:
-        """Create the table if it is missing, and refuse one with other slices, where upserts would miss rows."""
+        """Create the table if it is missing.
+
+        Every write starts here, so none can overwrite a folder that is not such a table, or miss
+        rows because the table is sliced differently.
+        """
         marker = self.folder / f"{_LAYOUT_PREFIX}{self.spec.layout}"
         if marker.exists():
             return
@@ -39,6 +43,8 @@ class Table:
             if name.startswith(_LAYOUT_PREFIX):
                 found = name.removeprefix(_LAYOUT_PREFIX)
                 raise ValueError(f"{self.folder.path} has slices of {found}, not {self.spec.layout}")
+        if self.folder.names():
+            raise ValueError(f"{self.folder.path} holds files but is not a table of this store")
         marker.make_folder()
 
     def read(self) -> DataFrame:

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from tapemill.operators.ingest import dispatch_payloads
 from tapemill.plans.catalog import PLANS
 from tapemill.session import overridden
+from tapemill.sources.datasets import read_dataset
 from tests.builders import plan_text
 
 # How many shuffles each plan may have when no input is small enough to broadcast.
@@ -63,3 +65,10 @@ def test_bars_read_only_what_they_need(explain):
 
 def test_short_top_lists_are_trimmed_before_the_shuffle(explain):
     assert re.search(r"row_number\(\), 10, Partial", explain("top_movers"))
+
+
+def test_generated_ingest_code_is_small_enough_for_the_jit_compiler(spark, data_dir, capsys):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        dispatch_payloads(read_dataset(spark, data_dir, "replay_lines"), "replay").explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000

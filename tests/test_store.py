@@ -62,6 +62,17 @@ def test_slices_can_be_shortened_but_only_for_a_new_table(spark, store):
     assert rows(store.read(BARS_1M), "close") == [10.0, 11.0]
 
 
+def test_a_folder_that_the_store_did_not_create_is_never_overwritten(spark, store):
+    foreign = stored_bars(spark, [bar(0)]).withColumn("slice", F.lit(720))
+    foreign.write.partitionBy("bucket_date", "slice").parquet(f"{store.root}/{BARS_1M.name}")
+    before = data_files(store.root)
+    with pytest.raises(ValueError, match="not a table"):
+        store.upsert(BARS_1M, stored_bars(spark, [bar(0)]))
+    with pytest.raises(ValueError, match="not a table"):
+        maintenance.expire(store, at(99 * DAY))
+    assert data_files(store.root) == before
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     store.upsert(BARS_1M, stored_bars(spark, [bar(0), bar(1)]))
     before = data_files(store.root)
