@@ -47,10 +47,8 @@ def find_gaps(bars: DataFrame, max_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
 
 def fill_gaps(bars: DataFrame, max_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
     """A continuous series for charts: gaps get the last known close and no volume. Nothing looks ahead."""
-    carried = with_carried(bars.select("symbol", "window_start", "close", "volume"), "close", F.col("close"))
-    steps = _with_missing_minutes(carried, max_minutes).withColumn(
-        "step", F.explode(F.sequence(F.lit(0), "missing_minutes"))
-    )
+    carried = with_carried(_with_missing_minutes(bars, max_minutes), "close", F.col("close"))
+    steps = carried.withColumn("step", F.explode(F.sequence(F.lit(0), "missing_minutes")))
     filled = F.col("step") > 0
     return steps.select(
         "symbol",

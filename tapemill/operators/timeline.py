@@ -29,22 +29,26 @@ def with_neighbours(
 
 
 def with_carried(rows: DataFrame, name: str, value: Column, include_own: bool = True) -> DataFrame:
-    """Add ``name``: the symbol's latest non-null ``value`` up to each row, however old it is."""
-    days = rows.withColumns({"carry_day": period_number("window_start", DAY), "carry_value": value})
-    earlier_days = Window.partitionBy("symbol").orderBy("carry_day").rowsBetween(Window.unboundedPreceding, -1)
-    valued_at = F.when(F.col("carry_value").isNotNull(), F.col("window_start"))
+    """Add ``name``: the symbol's latest non-null ``value`` up to each row, however old it is.
+
+    After :func:`with_neighbours` the rows are already grouped by ``day`` and are not shuffled again.
+    """
+    days = rows if "day" in rows.columns else rows.withColumn("day", period_number("window_start", DAY))
+    days = days.withColumn("carried", value)
+    earlier_days = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    valued_at = F.when(F.col("carried").isNotNull(), F.col("window_start"))
     openings = (
-        days.groupBy("symbol", "carry_day")
-        .agg(F.max_by("carry_value", valued_at).alias("closing"))
-        .select("symbol", "carry_day", F.last("closing", ignorenulls=True).over(earlier_days).alias("opening"))
+        days.groupBy("symbol", "day")
+        .agg(F.max_by("carried", valued_at).alias("closing"))
+        .select("symbol", "day", F.last("closing", ignorenulls=True).over(earlier_days).alias("opening"))
     )
-    same_day = Window.partitionBy("symbol", "carry_day").orderBy("window_start")
+    same_day = Window.partitionBy("symbol", "day").orderBy("window_start")
     so_far = same_day.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
     return (
-        days.withColumn(name, F.last("carry_value", ignorenulls=True).over(so_far))
-        .join(openings, ["symbol", "carry_day"])
+        days.withColumn(name, F.last("carried", ignorenulls=True).over(so_far))
+        .join(openings, ["symbol", "day"])
         .withColumn(name, F.coalesce(name, "opening"))
-        .drop("carry_day", "carry_value", "opening")
+        .drop("carried", "opening")
     )
 
 

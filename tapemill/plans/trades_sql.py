@@ -1,4 +1,4 @@
-"""The results of :mod:`tapemill.plans.trades` in DuckDB SQL. Estimates have no exact statement."""
+"""The results of :mod:`tapemill.plans.trades` in DuckDB SQL, and the exact values behind its estimates."""
 
 from tapemill.plans.common_sql import (
     ARCHIVED_TRADES,
@@ -109,3 +109,22 @@ SELECT CASE WHEN (type = 'trade') IS NOT TRUE THEN 'bad_type'
        coalesce(symbol, '') AS message_key, count(*) AS records,
        min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts
 FROM trades GROUP BY 1, 2"""
+
+_TIMED_RECORDS = f"(SELECT *, epoch_ms(event_ts) AS time FROM trades WHERE type = 'trade' AND event_ts {IN_TIME_RANGE})"
+
+EXACT_INGEST_LAGS = f"""
+SELECT coalesce(source, 'unknown') AS source, date_trunc('hour', time) AS event_hour, list(lag) AS lags
+FROM (SELECT *, epoch_us(try_cast(ingest_ts AS TIMESTAMPTZ)) // 1000 - event_ts AS lag FROM {_TIMED_RECORDS})
+WHERE lag IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+
+EXACT_TRADE_SIZES = f"""
+SELECT symbol, epoch_ms(event_ts)::DATE AS bucket_date, list(volume) AS volumes, list(price) AS prices
+FROM {ARCHIVED_TRADES} WHERE price > 0 AND volume > 0 GROUP BY 1, 2 ORDER BY 1, 2"""
+
+EXACT_DISTINCT_COUNTS = f"""
+SELECT grain, period_start, count(*) AS records, count(DISTINCT key) AS distinct_keys,
+       count(DISTINCT symbol) AS distinct_symbols
+FROM (SELECT key, symbol, unnest(['hour', 'day', 'all']) AS grain,
+             unnest([date_trunc('hour', time), date_trunc('day', time), epoch_ms(0)]) AS period_start
+      FROM {_TIMED_RECORDS})
+GROUP BY 1, 2 ORDER BY 1, 2"""

@@ -5,6 +5,7 @@ import pytest
 from tapemill.session import build_session
 from tapemill.sources.store import Store
 from tapemill.sources.topics import FolderTopic
+from tests.comparison import connect
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,13 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sql(data_dir):
+    """The result of a DuckDB statement over ``data_dir``."""
+    connection = connect(data_dir)
+    return lambda statement: connection.sql(statement).to_arrow_table()
+
+
 @pytest.fixture(scope="session")
 def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from tapemill.plans.catalog import PLANS
-from tests.comparison import assert_same_rows, connect
+from tests.comparison import assert_same_rows
 
 
 def statement_of(name):
@@ -14,14 +14,9 @@ def statement_of(name):
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-@pytest.fixture(scope="module")
-def connection(data_dir):
-    return connect(data_dir)
-
-
 @pytest.mark.parametrize("name", [name for name in PLANS if statement_of(name)])
-def test_plan_matches_its_sql(spark, data_dir, connection, name):
+def test_plan_matches_its_sql(spark, data_dir, sql, name):
     result = PLANS[name](spark, data_dir).toArrow()
     assert result.num_rows > 0
-    assert_same_rows(result, connection.sql(statement_of(name)).to_arrow_table())
+    assert_same_rows(result, sql(statement_of(name)))
     assert not spark.streams.active

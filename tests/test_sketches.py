@@ -8,7 +8,9 @@ from datetime import UTC, datetime, timedelta
 from tapemill import schemas
 from tapemill.operators import sketches
 from tapemill.operators.trades import distinct_trades
+from tapemill.plans import trades, trades_sql
 from tests.builders import NOON, at, dicts, frame, rows, trade
+from tests.comparison import assert_same_rows
 
 
 def assert_near_rank(estimate, values, share):
@@ -65,3 +67,31 @@ def test_empty_text_is_a_value_and_null_is_not(spark):
     records = [trade(symbol=symbol, key=None) for symbol in ("", " ", "a", "A", None)]
     counts = sketches.distinct_counts(frame(spark, schemas.TRADE, records))
     assert rows(counts, "distinct_keys", "distinct_symbols") == [(0, 4)] * 3
+
+
+def paired(estimates, exact):
+    """Each estimated row with the exact row for the same two key columns."""
+    keys = estimates.columns[:2]
+    ordered = estimates.toArrow().sort_by([(key, "ascending") for key in keys])
+    assert_same_rows(ordered.select(keys), exact.select(keys))
+    return zip(ordered.to_pylist(), exact.to_pylist())
+
+
+def test_lags_of_the_archive(spark, data_dir, sql):
+    for row, exact in paired(trades.approx_ingest_lag(spark, data_dir), sql(trades_sql.EXACT_INGEST_LAGS)):
+        assert (row["records"], row["max_lag_ms"]) == (len(exact["lags"]), max(exact["lags"]))
+        assert_near_rank(row["p95_ms"], exact["lags"], 0.95)
+
+
+def test_sizes_of_the_archive(spark, data_dir, sql):
+    for row, exact in paired(trades.approx_trade_size(spark, data_dir), sql(trades_sql.EXACT_TRADE_SIZES)):
+        assert (row["trade_count"], row["max_volume"]) == (len(exact["volumes"]), max(exact["volumes"]))
+        assert_near_rank(row["volume_p90"], exact["volumes"], 0.9)
+        assert_near_rank(row["price_p50"], exact["prices"], 0.5)
+
+
+def test_distinct_counts_of_the_archive(spark, data_dir, sql):
+    for row, exact in paired(trades.approx_distinct_trades(spark, data_dir), sql(trades_sql.EXACT_DISTINCT_COUNTS)):
+        assert row["records"] == exact["records"]
+        for name in ("distinct_keys", "distinct_symbols"):
+            assert abs(row[name] - exact[name]) <= max(2, 0.05 * exact[name])

@@ -255,6 +255,13 @@ def test_catching_up_keeps_to_the_cap_the_pace_and_the_arrival_order(spark, new_
     assert not spark.streams.active
 
 
+def test_positions_count_the_messages_that_a_topic_has_expired(spark, new_topic, store, once):
+    topic = new_topic("trades", rows_per_file=2)
+    captures.restore_backlog(messages(spark, map(trade, range(10))).where("topic_offset >= 7"), topic)
+    progress = catch_up(topic, store, new_topic("progress"), replace(once, max_rows=2))
+    assert rows(progress, "position", "backlog") == [(9, 1), (10, 0)]
+
+
 def test_catching_up_from_latest_takes_only_later_messages(topic, new_topic, store, on_arrival):
     progress, settings = new_topic("progress"), replace(on_arrival, start="latest")
     send(topic, trade(1), trade(2))
