@@ -14,7 +14,7 @@ from tapemill.operators.signals import DEFAULT_THRESHOLD, raise_signals
 from tapemill.operators.trades import archive_rows, distinct_trades
 from tapemill.session import cached, run_together
 from tapemill.sources import tables
-from tapemill.sources.scratch import materialize
+from tapemill.sources.scratch import staged
 from tapemill.sources.store import AnyStore, Store, upsert_together
 from tapemill.sources.tables import TableSpec
 
@@ -26,8 +26,10 @@ def backfill(
 
     The archive is read and de-duplicated once; minute bars are merged from the one-second summaries.
     """
-    seconds = materialize(bars.summarise(distinct_trades(records), [1], precision), "second-summaries")
-    with cached(bars.finish(bars.coarsen(seconds, [MINUTE]))) as minutes:
+    with (
+        staged(bars.summarise(distinct_trades(records), [1], precision), "second-summaries") as seconds,
+        cached(bars.finish(bars.coarsen(seconds, [MINUTE]))) as minutes,
+    ):
         upsert_together(store, (tables.BARS_1S, bars.finish(seconds)), *_minute_changes(minutes, threshold))
 
 
@@ -35,7 +37,8 @@ def repair_minutes(store: AnyStore, threshold: float = DEFAULT_THRESHOLD) -> Non
     """Rebuild lost and partial minute bars from the one-second bars, with their indicators and signals."""
     repairs = repairable_minutes(store.read(tables.BARS_1S), store.read(tables.BARS_1M))
     # The repairs are fixed first, because writing them changes a table that they are derived from.
-    upsert_together(store, *_minute_changes(materialize(repairs, "repairs"), threshold))
+    with staged(repairs, "repairs") as minutes:
+        upsert_together(store, *_minute_changes(minutes, threshold))
 
 
 def archive_trades(records: DataFrame, store: AnyStore) -> None:

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames, free of any particular source or sink."""
+"""Transformations from DataFrames to DataFrames, free of any particular source or sink.
+
+Most are lazy. Those that use an intermediate result several times write it to scratch space, and those
+that salt a join first look for its hot keys.
+"""

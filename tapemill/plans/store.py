@@ -11,7 +11,7 @@ from tapemill.jobs import maintenance
 from tapemill.operators import reconcile, validation
 from tapemill.operators.returns import INDEX_SYMBOL
 from tapemill.plans.sandbox import Sandbox, stored_rows
-from tapemill.sources.datasets import read_dataset, read_for_parsing
+from tapemill.sources.datasets import read_dataset, read_spread
 from tapemill.sources.store import Store
 from tapemill.sources.tables import BARS_1M, BARS_1S, SIGNALS, TRADES_RAW, TableSpec
 
@@ -109,4 +109,4 @@ def _minute_outcomes(store: Store, data_dir: str) -> DataFrame:
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "bar_updates")
+    return read_spread(spark, data_dir, "bar_updates")

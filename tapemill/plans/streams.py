@@ -18,7 +18,7 @@ from tapemill.operators.changelog import BAR_KEY
 from tapemill.operators.messages import decode
 from tapemill.plans.sandbox import Sandbox
 from tapemill.sources import tables
-from tapemill.sources.datasets import dataset_feed, read_for_parsing
+from tapemill.sources.datasets import dataset_feed, read_spread
 from tapemill.sources.tables import TableSpec
 from tapemill.sources.topics import Feed, Topic
 from tapemill.streaming import accounting, boards, captures, market
@@ -177,7 +177,7 @@ def _play_hourly(
 
 
 def _capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "trade_messages")
+    return read_spread(spark, data_dir, "trade_messages")
 
 
 def _signal_messages(topic: Topic) -> DataFrame:

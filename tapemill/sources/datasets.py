@@ -32,24 +32,24 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dataset of JSON text, spread by its id over the cores if its own files would leave some idle.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dataset for costly work on each row, spread over the cores if its own files would leave some idle.
 
     JSON compresses so well that one small row group can hold a minute of parsing. Large datasets have
     splits enough and are not shuffled.
     """
-    rows, tasks = read_dataset(spark, data_dir, name), _parsing_tasks(spark, data_dir, name)
-    return rows.repartition(tasks, rows.columns[0]) if tasks else rows
+    rows, tasks = read_dataset(spark, data_dir, name), _spread_over(spark, data_dir, name)
+    return rows.repartition(tasks) if tasks else rows
 
 
 def dataset_feed(spark: SparkSession, data_dir: str, name: str) -> FileFeed:
-    """A dataset of JSON text as a stream source, read where it lies."""
+    """A dataset as a stream source, read where it lies and spread likewise."""
     # A stream refuses the path of a single file but accepts a pattern, which also matches a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return FileFeed(configure(spark), pattern, DATASETS[name], tasks=_parsing_tasks(spark, data_dir, name))
+    return FileFeed(configure(spark), pattern, DATASETS[name], tasks=_spread_over(spark, data_dir, name))
 
 
-def _parsing_tasks(spark: SparkSession, data_dir: str, name: str) -> int | None:
+def _spread_over(spark: SparkSession, data_dir: str, name: str) -> int | None:
     dataset = Location(spark, f"{data_dir}/{name}.parquet")
     if not dataset.exists():
         raise FileNotFoundError(f"no dataset {name} in {data_dir}")

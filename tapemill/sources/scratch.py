@@ -31,9 +31,10 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def staged(frame: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for work that repeats endlessly: the table lasts only as long as the block."""
-    with Location(reader, workspace(reader, "batch")).temporary_folder() as folder:
+def staged(frame: DataFrame, purpose: str, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table lasts only as long as the block. Another session may read it."""
+    reader = reader or frame.sparkSession
+    with Location(reader, workspace(reader, purpose)).temporary_folder() as folder:
         frame.write.parquet(folder.path, mode="append")
         tasks = max(1, folder.size() // _BYTES_PER_TASK)
         yield reader.read.schema(frame.schema).parquet(folder.path).coalesce(tasks)

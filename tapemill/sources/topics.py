@@ -54,7 +54,7 @@ class FileFeed:
 
     A micro-batch takes whole files, at least one. A rate cap is strict if no file is longer than
     ``rows_per_file``; without that bound it is estimated from the sizes of the files. With ``tasks``,
-    each micro-batch is spread that many ways by its first column.
+    each micro-batch is spread evenly over that many.
     """
 
     spark: SparkSession
@@ -71,7 +71,7 @@ class FileFeed:
         elif max_rows:
             reader = reader.option("maxBytesPerTrigger", max_rows * BYTES_PER_MESSAGE)
         rows = reader.parquet(self.path)
-        return rows.repartition(self.tasks, rows.columns[0]) if self.tasks else rows
+        return rows.repartition(self.tasks) if self.tasks else rows
 
 
 class FolderTopic:

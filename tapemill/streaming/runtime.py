@@ -141,7 +141,7 @@ def _batch_handler(
         # Every read of the batch would update the state again, and a cached batch is not recognised
         # on both sides of a join. A table is written once, and the job's own session reads it with
         # the adaptive execution that stateful streams lack.
-        with staged(rows, spark) as table:
+        with staged(rows, "batch", spark) as table:
             if not table.isEmpty():
                 sink(Batch(table, batch_id, segment))
 

@@ -78,7 +78,7 @@ def test_scratch_tables_go_to_the_configured_shared_folder(spark):
 
 
 def test_a_staged_table_is_gone_after_its_block(spark):
-    with scratch.staged(spark.range(3), spark) as table:
+    with scratch.staged(spark.range(3), "numbers") as table:
         assert rows(table, "id") == [0, 1, 2]
         folder = Path(table.inputFiles()[0].removeprefix("file:")).parent
     assert folder.parent.exists() and not folder.exists()
