@@ -7,7 +7,7 @@ so every job runs on either.
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import ClassVar, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +32,13 @@ class Feed(Protocol):
     """Anything that a streaming job can read."""
 
     spark: SparkSession
-    can_start_at_latest: ClassVar[bool]
 
     def read_stream(self, start: str, max_rows: int | None) -> DataFrame:
         """The rows as a stream from ``start``, in micro-batches of at most ``max_rows``."""
 
+    def skipping_stream(self) -> DataFrame | None:
+        """For a feed that cannot start from ``latest`` by itself, a stream that passes over all it holds."""
+
 
 class Topic(Feed, Protocol):
     """A feed of keyed messages that jobs can also publish to."""
@@ -62,7 +64,6 @@ class FileFeed:
     schema: StructType
     rows_per_file: int | None = None
     tasks: int | None = None
-    can_start_at_latest: ClassVar[bool] = False
 
     def read_stream(self, start: str, max_rows: int | None) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
@@ -73,6 +74,10 @@ class FileFeed:
         rows = reader.parquet(self.path)
         return rows.repartition(self.tasks) if self.tasks else rows
 
+    def skipping_stream(self) -> DataFrame:
+        """The files are recorded as read, but a filter on their metadata keeps them from being opened."""
+        return self.read_stream("earliest", None).where(F.col("_metadata.file_size") < 0)
+
 
 class FolderTopic:
     """A topic without a broker: a folder with one sub-folder, or segment, for each write.
@@ -81,17 +86,18 @@ class FolderTopic:
     and POSIX file systems, readers see all of it or none, and a retried write adds nothing.
     """
 
-    can_start_at_latest: ClassVar[bool] = False
-
     def __init__(self, spark: SparkSession, path: str, rows_per_file: int | None = None):
         self.spark = spark
         self.rows_per_file = rows_per_file
         self.folder = Location(spark, path)
         self.folder.make_folder()
+        self._files = FileFeed(spark, self.folder.path, schemas.MESSAGE, rows_per_file)
 
     def read_stream(self, start: str, max_rows: int | None) -> DataFrame:
-        files = FileFeed(self.spark, self.folder.path, schemas.MESSAGE, self.rows_per_file)
-        return files.read_stream(start, max_rows)
+        return self._files.read_stream(start, max_rows)
+
+    def skipping_stream(self) -> DataFrame:
+        return self._files.skipping_stream()
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(schemas.MESSAGE).parquet(self.folder.path, recursiveFileLookup=True)
@@ -122,7 +128,6 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    can_start_at_latest: ClassVar[bool] = True
 
     def consumer_options(self, start: str, max_rows: int | None = None) -> dict[str, str]:
         """Offsets that the broker has already expired are skipped rather than failing the job."""
@@ -136,6 +141,9 @@ class KafkaTopic:
     def read_stream(self, start: str, max_rows: int | None) -> DataFrame:
         return from_kafka(self.spark.readStream.load(format="kafka", **self.consumer_options(start, max_rows)))
 
+    def skipping_stream(self) -> None:
+        return None
+
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.load(format="kafka", **self.consumer_options("earliest")))
 

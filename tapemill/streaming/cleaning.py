@@ -23,6 +23,9 @@ def clean_trades(messages: DataFrame, lateness_seconds: int) -> DataFrame:
 
     The cutoff is the newest trade second of all earlier micro-batches minus the allowance. A trade at
     or before it is dropped even if its bar is still open, and trades behind it are forgotten.
+
+    A stream does not merge copies before its shuffle, so a flood of one trade would swamp one task.
+    Repeats are therefore dropped twice: among the trades of each input task, and then among all.
     """
     # Spark's first watermark is the epoch itself. One added millisecond keeps that second's trades
     # and changes no other comparison, as all times are whole seconds.
@@ -30,7 +33,10 @@ def clean_trades(messages: DataFrame, lateness_seconds: int) -> DataFrame:
     return (
         usable_trades(messages)
         .withColumn(WATERMARK, watermark_time)
+        .withColumn("lane", F.spark_partition_id())
         .withWatermark(WATERMARK, f"{lateness_seconds} seconds")
+        .dropDuplicates([*IDENTITY, WATERMARK, "lane"])
+        .drop("lane")
         .dropDuplicates([*IDENTITY, WATERMARK])
     )
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.session import is_local, overridden
@@ -106,9 +105,8 @@ def start_query(
         with overridden(spark, _query_conf(spark, settings, checkpoint, emit)):
             return writer.start()
 
-    if settings.start == "latest" and not feed.can_start_at_latest and not checkpoint.exists():
-        # Files have no offsets to start from, so a first run that takes no rows marks them all as read.
-        run_to_end(start(feed.read_stream("earliest", None).where(F.lit(False)), None))
+    if settings.start == "latest" and not checkpoint.exists() and (skipped := feed.skipping_stream()) is not None:
+        run_to_end(start(skipped, None))
     return start(feed.read_stream(settings.start, settings.max_rows), settings.trigger)
 
 

@@ -74,7 +74,22 @@ def test_late_and_repeated_trades_are_dropped_and_state_stays_small(spark, topic
     assert rows(spark.read.parquet(str(tmp_path / "clean")), "event_time") == [
         at(seconds=seconds) for seconds in (1, 20, 71, 95, 100, 110, 200, 400)
     ]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert {operator.numRowsTotal for operator in query.lastProgress.stateOperators} == {2}
+
+
+def test_a_flood_of_copies_reaches_the_last_task_as_one_row_per_input_task(spark, topic, once, tmp_path):
+    topic.publish(messages(spark, [trade()] * 2_000).repartition(4))
+    query = start_clean_trades(topic, str(tmp_path / "clean"), once)
+    run_to_end(query)
+    among_all, _ = query.lastProgress.stateOperators
+    assert among_all.customMetrics["numDroppedDuplicateRows"] < 4
+    assert spark.read.parquet(str(tmp_path / "clean")).count() == 1
+
+
+def test_skipping_a_backlog_opens_no_file(topic, store, once):
+    # Not Parquet at all, made up so that any attempt to read it fails.
+    Path(topic.folder.path, "old.parquet").write_text("unreadable")
+    assert update_minutes(topic, store, replace(once, start="latest")) == []
 
 
 def test_every_message_is_accounted_for_across_a_restart(topic, new_topic, on_arrival, once):
@@ -135,7 +150,7 @@ def test_state_is_updated_once_however_many_tables_read_the_batch(topic, store,
     query = market.start_bar_tables(topic, store, on_arrival)
     play(topic, [[1], [2]], query)
     second_batch = next(batch for batch in query.recentProgress if batch.batchId == 1 and batch.numInputRows)
-    assert sorted(operator.numRowsUpdated for operator in second_batch.stateOperators) == [1, 2]
+    assert sorted(operator.numRowsUpdated for operator in second_batch.stateOperators) == [1, 1, 2]
 
 
 def test_the_first_second_of_1970_and_negative_zero_are_ordinary(topic, store, once):
