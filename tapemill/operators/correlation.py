@@ -1,9 +1,10 @@
 """Which symbols move together, exactly and among all symbols, as a distributed block matrix product.
 
 Joining returns on the minute would make a row for every two symbols in every minute. Instead, symbols
-are hashed into blocks and time is cut into spans. A task multiplies two blocks over one span, the
-spans of a tile are added up, and a tile hands on only a few rows per symbol: its best peers, or its
-place in a spanning forest. No task's input grows with the number of symbols or of days.
+are hashed into blocks, and a task multiplies two blocks into a tile of the correlation matrix. A tile
+hands on only a few rows per symbol: its best peers, or its place in a spanning forest. If tiles are too
+large or too few, their days are dealt out in parts that are added up afterwards, so no task's input
+grows with the number of symbols or of days.
 """
 
 import math
@@ -15,7 +16,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.functions.clock import MINUTES_PER_DAY
 from tapemill.operators import correlation_tiles
 from tapemill.operators.components import component_roots
 from tapemill.operators.correlation_tiles import Tile
@@ -35,7 +35,16 @@ class Tiling:
     """The size of a task's share. Larger blocks shuffle less and need more memory."""
 
     symbols_per_block: int = 512
-    days_per_span: int = 32
+    bars_per_task: int = 8_000_000
+
+    def blocks_and_parts(self, bars: DataFrame) -> tuple[int, int]:
+        """Into how many blocks the symbols go, and into how many parts each tile's days."""
+        sizes = bars.groupBy("symbol").count().agg(F.count("*"), F.sum("count"), F.max("count"))
+        symbols, total, busiest = (size or 1 for size in sizes.first())
+        blocks = math.ceil(symbols / self.symbols_per_block)
+        tile_bars = min(total, 2 * total / blocks + busiest)
+        cores_per_tile = bars.sparkSession.sparkContext.defaultParallelism / math.comb(blocks + 1, 2)
+        return blocks, math.ceil(max(tile_bars / self.bars_per_task, cores_per_tile))
 
 
 def closest_peers(
@@ -64,6 +73,7 @@ def correlated_groups(
     edges = forests.where(F.col("symbol") != F.col("root")).select("symbol", "root").toDF("node", "parent")
     facts = (
         bars.select("symbol")
+        .distinct()
         .unionByName(forests.select("symbol", "links"), allowMissingColumns=True)
         .unionByName(component_roots(edges).toDF("symbol", "root"), allowMissingColumns=True)
     )
@@ -77,35 +87,35 @@ def correlated_groups(
 def _map_tiles(bars: DataFrame, tiling: Tiling, extract: Callable[[Tile], pd.DataFrame], schema: str) -> DataFrame:
     """``extract`` of every tile on or above the diagonal of the correlation matrix."""
 
-    def multiply(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-        left, right, _ = key
-        tile = Tile.of_days(days[days["block"] == left], days[days["block"] == right])
-        return tile.as_part().assign(left_block=left, right_block=right)
+    def multiply(key: tuple, days: pd.DataFrame) -> Tile:
+        return Tile.of_days(days[days["block"] == key[0]], days[days["block"] == key[1]])
+
+    def whole_tile(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
+        return extract(multiply(key, days))
+
+    def tile_part(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
+        return multiply(key, days).as_part().assign(left_block=key[0], right_block=key[1])
 
-    def add_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def added_parts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield extract(Tile.of_parts(parts))
 
-    symbols = bars.agg(F.approx_count_distinct("symbol")).first()[0]
-    blocks = max(1, math.ceil(symbols / tiling.symbols_per_block))
+    blocks, parts = tiling.blocks_and_parts(bars)
     shares = (
         _daily_returns(bars)
         .withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns(
-            {
-                "left_block": F.least("block", "partner"),
-                "right_block": F.greatest("block", "partner"),
-                "span": F.floor(F.col("day") / tiling.days_per_span),
-            }
-        )
+        .withColumns({"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")})
     )
-    parts = shares.groupBy(*_TILE, "span").applyInPandas(multiply, _PART_SCHEMA)
-    return parts.groupBy(*_TILE).applyInPandas(add_up, schema)
+    if parts == 1:
+        return shares.groupBy(*_TILE).applyInPandas(whole_tile, schema)
+    dealt = shares.withColumn("part", F.pmod(F.xxhash64("day"), F.lit(parts)))
+    sums = dealt.groupBy(*_TILE, "part").applyInPandas(tile_part, _PART_SCHEMA)
+    return sums.groupBy(*_TILE).applyInPandas(added_parts, schema)
 
 
 def _daily_returns(bars: DataFrame) -> DataFrame:
-    """A row per symbol and day, with its returns and their minutes of the day as two short arrays."""
-    point = F.struct(F.pmod("minute", F.lit(MINUTES_PER_DAY)).cast("short").alias("minute"), "log_return")
+    """A row per symbol and day, with its returns and their minutes as two arrays of 1,440 entries at most."""
+    point = F.struct("minute", "log_return")
     days = minute_returns(bars).groupBy("symbol", "day").agg(F.collect_list(point).alias("points"))
     return days.select(
         "symbol", "day", F.col("points.minute").alias("minutes"), F.col("points.log_return").alias("returns")

@@ -10,9 +10,38 @@ import pandas as pd
 # Returns whose variance is below this share of their mean square are equal but for floating-point error.
 _FLAT = 1e-12
 
+# How many minutes are held as dense matrices at once.
+_STRETCH = 2_048
+
 RANK_DECIMALS = 9
 
 
+@dataclass
+class _Cells:
+    """A block's returns in order of their minutes, each with its symbol's row in the tile."""
+
+    minutes: np.ndarray
+    rows: np.ndarray
+    returns: np.ndarray
+
+    @classmethod
+    def of_days(cls, days: pd.DataFrame, symbols: pd.Index) -> "_Cells":
+        rows = np.repeat(symbols.get_indexer(days["symbol"]), days["minutes"].map(len))
+        minutes, returns = (np.concatenate(days[name].tolist()) for name in ("minutes", "returns"))
+        order = np.argsort(minutes)
+        return cls(minutes[order], rows[order], returns[order])
+
+    def dense(self, minutes: np.ndarray, height: int) -> tuple[np.ndarray, np.ndarray]:
+        """The returns in some sorted minutes as a matrix, with 0 for none, and a matrix of 1 for present."""
+        span = slice(*np.searchsorted(self.minutes, [minutes[0], minutes[-1] + 1]))
+        columns = np.searchsorted(minutes, self.minutes[span])
+        wanted = minutes[columns] == self.minutes[span]
+        cells = self.rows[span][wanted], columns[wanted]
+        values, present = np.zeros((2, height, len(minutes)))
+        values[cells], present[cells] = self.returns[span][wanted], 1.0
+        return values, present
+
+
 @dataclass
 class Tile:
     """Sums over the common minutes of each left and right symbol: of 1, x, y, x*x, y*y and x*y."""
@@ -28,18 +57,18 @@ class Tile:
 
     @classmethod
     def of_days(cls, left: pd.DataFrame, right: pd.DataFrame) -> "Tile":
-        """Multiply out rows of ``(symbol, day, minutes, returns)``, a day at a time."""
+        """Multiply out rows of ``(symbol, minutes, returns)``, a stretch of shared minutes at a time."""
         tile = cls.blank(left["symbol"], right["symbol"])
-        right_days = dict(list(right.groupby("day")))
-        for day, left_rows in left.groupby("day"):
-            if day in right_days:
-                x, has_x = _dense(left_rows, tile.left)
-                y, has_y = _dense(right_days[day], tile.right)
-                shared = has_x.any(axis=0) & has_y.any(axis=0)
-                x, has_x, y, has_y = x[:, shared], has_x[:, shared], y[:, shared].T, has_y[:, shared].T
-                factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
-                for total, (rows, columns) in zip(tile.sums, factors):
-                    total += rows @ columns
+        if left.empty or right.empty:
+            return tile
+        left_cells, right_cells = _Cells.of_days(left, tile.left), _Cells.of_days(right, tile.right)
+        shared = np.intersect1d(left_cells.minutes, right_cells.minutes)
+        for start in range(0, len(shared), _STRETCH):
+            x, has_x = left_cells.dense(shared[start : start + _STRETCH], len(tile.left))
+            y, has_y = right_cells.dense(shared[start : start + _STRETCH], len(tile.right))
+            factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
+            for total, (rows, columns) in zip(tile.sums, factors):
+                total += rows @ columns.T
         return tile
 
     @classmethod
@@ -101,17 +130,6 @@ class Tile:
         return self.left.equals(self.right)
 
 
-def _dense(rows: pd.DataFrame, symbols: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """One day's returns as a matrix of symbols by minutes, with 0 for none, and a matrix of 1 for present."""
-    values, present = np.zeros((2, len(symbols), 24 * 60))
-    cells = (
-        np.repeat(symbols.get_indexer(rows["symbol"]), rows["minutes"].map(len)),
-        np.concatenate(rows["minutes"].tolist()),
-    )
-    values[cells], present[cells] = np.concatenate(rows["returns"].tolist()), 1.0
-    return values, present
-
-
 def _best_of_rows(
     symbols: pd.Index, peers: pd.Index, matrix: np.ndarray, minutes: np.ndarray, count: int
 ) -> pd.DataFrame:

@@ -17,7 +17,8 @@ from tapemill.sources.datasets import read_dataset
 from tests.builders import MIDNIGHT, STORED_BAR, arrow_table, at, bar, frame, in_order, rows, stored_bars
 from tests.comparison import assert_same_rows, connect
 
-SMALL_TILES = correlation.Tiling(symbols_per_block=4, days_per_span=1)
+SMALL_TILES = correlation.Tiling(symbols_per_block=2)
+SPLIT_TILES = correlation.Tiling(symbols_per_block=6, bars_per_task=500)
 
 
 def awkward_history():
@@ -38,7 +39,11 @@ def awkward_history():
     flat = [bar(minute, 5.0, "FLAT", MIDNIGHT) for minute in minutes]
     doubling = [bar(minute, 2.0**minute, "DOUBLING", MIDNIGHT) for minute in range(-70, 70)]
     sparse = [bar(minute, 3.0 if minute < 0 else None, "SPARSE", MIDNIGHT) for minute in (-1, 60, 122, 9_000)]
-    whole_days = [bar(minute, 50 + generator.random(), "DENSE", MIDNIGHT) for minute in range(14_300, 17_400)]
+    whole_days = [
+        bar(minute, 50 + generator.random(), symbol, MIDNIGHT)
+        for symbol in ("DENSE", "DENSER")
+        for minute in range(14_300, 17_400)
+    ]
     return records + twins + flat + doubling + sparse + whole_days
 
 
@@ -61,7 +66,7 @@ def test_nothing_is_lost_at_midnight(spark, history_dir, name):
     assert_matches(getattr(analytics, name)(spark, history_dir), history_dir, getattr(analytics_sql, name.upper()))
 
 
-@pytest.mark.parametrize("tiling", [correlation.Tiling(), SMALL_TILES])
+@pytest.mark.parametrize("tiling", [correlation.Tiling(), SMALL_TILES, SPLIT_TILES])
 def test_tiled_peers_equal_those_from_all_pairs(spark, history_dir, tiling):
     peers = correlation.closest_peers(read_dataset(spark, history_dir, "stored_bars_1m"), tiling=tiling).toArrow()
     assert_same_rows(peers, connect(history_dir).sql(analytics_sql.RETURN_CORRELATION_PEERS).to_arrow_table())
