@@ -31,15 +31,16 @@ class _Cells:
         order = np.argsort(minutes)
         return cls(minutes[order], rows[order], returns[order])
 
-    def dense(self, minutes: np.ndarray, height: int) -> tuple[np.ndarray, np.ndarray]:
-        """The returns in some sorted minutes as a matrix, with 0 for none, and a matrix of 1 for present."""
+    def dense(self, minutes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows with returns in some sorted minutes, their returns with 0 for none, and 1 for each present."""
         span = slice(*np.searchsorted(self.minutes, [minutes[0], minutes[-1] + 1]))
         columns = np.searchsorted(minutes, self.minutes[span])
         wanted = minutes[columns] == self.minutes[span]
-        cells = self.rows[span][wanted], columns[wanted]
-        values, present = np.zeros((2, height, len(minutes)))
+        active, rows = np.unique(self.rows[span][wanted], return_inverse=True)
+        values, present = np.zeros((2, len(active), len(minutes)))
+        cells = rows, columns[wanted]
         values[cells], present[cells] = self.returns[span][wanted], 1.0
-        return values, present
+        return active, values, present
 
 
 @dataclass
@@ -64,11 +65,11 @@ class Tile:
         left_cells, right_cells = _Cells.of_days(left, tile.left), _Cells.of_days(right, tile.right)
         shared = np.intersect1d(left_cells.minutes, right_cells.minutes)
         for start in range(0, len(shared), _STRETCH):
-            x, has_x = left_cells.dense(shared[start : start + _STRETCH], len(tile.left))
-            y, has_y = right_cells.dense(shared[start : start + _STRETCH], len(tile.right))
+            rows, x, has_x = left_cells.dense(shared[start : start + _STRETCH])
+            columns, y, has_y = right_cells.dense(shared[start : start + _STRETCH])
             factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
-            for total, (rows, columns) in zip(tile.sums, factors):
-                total += rows @ columns.T
+            for total, (first, second) in zip(tile.sums, factors):
+                total[np.ix_(rows, columns)] += first @ second.T
         return tile
 
     @classmethod

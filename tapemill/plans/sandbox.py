@@ -1,8 +1,11 @@
 """A private deployment for one run of a plan: its own store, topics and checkpoints."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tapemill.functions.clock import MINUTES_PER_DAY
 from tapemill.sources.datasets import read_dataset
 from tapemill.sources.scratch import workspace
 from tapemill.sources.store import Store, upsert_together
@@ -30,10 +33,14 @@ class Sandbox:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def load_store(self, data_dir: str, *specs: TableSpec) -> Store:
-        """Create the tables and fill them from the data folder's stored rows, write times included."""
-        self.store.create(*specs)
-        upsert_together(self.store, *[(spec, stored_rows(self.spark, data_dir, spec)) for spec in specs])
-        return self.store
+        """Create the tables and fill them from the data folder's stored rows, write times included.
+
+        Only batch jobs write to this copy, so its dates are not cut into slices.
+        """
+        store = replace(self.store, slice_minutes={spec.name: MINUTES_PER_DAY for spec in specs})
+        store.create(*specs)
+        upsert_together(store, *[(spec, stored_rows(self.spark, data_dir, spec)) for spec in specs])
+        return store
 
 
 def stored_rows(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
