@@ -6,6 +6,8 @@ parsed as the array ``[text, null]``, which has two entries only if the text was
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +57,11 @@ def utf8_text(raw: Column) -> Column:
 
 def with_record(frame: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add ``text`` parsed as a struct: null if it is no JSON object, and null in each unfit field."""
-    return _with_document(frame, name, F.from_json(_framed(text), ArrayType(schema), _STANDARD_JSON))
+    parsed = _with_document(frame, name, F.from_json(_framed(text), ArrayType(schema), _STANDARD_JSON))
+    # A syntax error inside a field's value passes for an unfit field, so such records get a second look.
+    has_all_fields = reduce(and_, [F.col(name)[field].isNotNull() for field in schema.names])
+    checked = parsed.withColumn("is_json", evaluated_once(has_all_fields | F.try_parse_json(text).isNotNull()))
+    return checked.withColumn(name, F.when(F.col("is_json"), F.col(name))).drop("is_json")
 
 
 def with_variant(frame: DataFrame, name: str, text: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Alerts on minutes with a large move, and reports for judging and tuning them."""
+"""Alerts on minutes with a large move, and reports for assessing and tuning them."""
 
 from collections.abc import Sequence
 

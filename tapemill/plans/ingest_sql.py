@@ -22,7 +22,7 @@ SELECT *, CASE WHEN NOT list_has_all(json_keys(element), ['p', 's', 't', 'v']) T
                  THEN 'bad_value'
                WHEN NOT regexp_full_match(symbol, '[A-Z.-]{{1,20}}') THEN 'bad_symbol'
                WHEN least(price, volume, time) < 0 OR time >= 253402300800000 THEN 'out_of_range'
-               ELSE 'good' END AS verdict,
+               ELSE 'good' END AS finding,
        CASE WHEN regexp_full_match(element ->> '$.t', '-?[0-9]+') THEN try_cast(element ->> '$.t' AS BIGINT)
             ELSE try_cast(trunc(time) AS BIGINT) END AS event_ts
 FROM (SELECT *, CASE WHEN json_type(element, '$.s') = 'VARCHAR' THEN upper(element ->> '$.s') END AS symbol,
@@ -41,8 +41,8 @@ FROM {trades}"""
 
 def _rejects(payloads: str, origin: str) -> str:
     return f"""
-SELECT '{origin}' AS origin, record_id, element_no, verdict AS reason
-FROM {_elements(payloads)} WHERE verdict NOT IN ('good', 'skipped')
+SELECT '{origin}' AS origin, record_id, element_no, finding AS reason
+FROM {_elements(payloads)} WHERE finding NOT IN ('good', 'skipped')
 UNION ALL SELECT '{origin}', record_id, -1, kind FROM {_kinds(payloads)} WHERE kind = 'bad_json'"""
 
 
@@ -52,14 +52,14 @@ FROM (SELECT run_id, unnest(string_split(coalesce(symbols, {DEFAULT_SYMBOLS}), '
       FROM producer_runs FULL JOIN (SELECT DISTINCT run_id FROM feed_frames) USING (run_id))
 WHERE symbol <> '')"""
 
-_LIVE = f"(SELECT * FROM {_elements(_FRAMES)} WHERE verdict = 'good')"
-_REPLAYED = f"(SELECT * FROM {_elements(_LINES)} WHERE verdict = 'good')"
+_LIVE = f"(SELECT * FROM {_elements(_FRAMES)} WHERE finding = 'good')"
+_REPLAYED = f"(SELECT * FROM {_elements(_LINES)} WHERE finding = 'good')"
 _SUBSCRIBED = f"(SELECT * FROM {_LIVE} SEMI JOIN {_WATCHLISTS} USING (run_id, symbol))"
 
 ENVELOPE_FLATTEN = f"""
 SELECT frame_id, element_no, symbol, price, volume, event_ts,
        coalesce(array_to_string(element ->> '$.c[*]', ','), '') AS conditions
-FROM {_elements(_FRAMES)} WHERE verdict NOT IN ('skipped', 'bad_value') AND event_ts IS NOT NULL"""
+FROM {_elements(_FRAMES)} WHERE finding NOT IN ('skipped', 'bad_value') AND event_ts IS NOT NULL"""
 
 INGEST_COUNTERS = f"""
 WITH lines AS (
@@ -67,8 +67,8 @@ WITH lines AS (
          count(*) FILTER (kind = 'bad_json') AS bad_json_lines, count(*) FILTER (kind = 'other') AS other_lines,
          count(*) FILTER (kind = 'envelope') AS envelopes
   FROM {_kinds(_LINES)} GROUP BY 1)
-SELECT lines.*, count(*) FILTER (verdict = 'skipped') AS skipped, count(*) FILTER (verdict <> 'skipped') AS produced,
-       count(*) FILTER (verdict = 'good') AS sent, count(*) FILTER (verdict NOT IN ('good', 'skipped')) AS failed
+SELECT lines.*, count(*) FILTER (finding = 'skipped') AS skipped, count(*) FILTER (finding <> 'skipped') AS produced,
+       count(*) FILTER (finding = 'good') AS sent, count(*) FILTER (finding NOT IN ('good', 'skipped')) AS failed
 FROM lines LEFT JOIN {_elements(_LINES)} USING (file_name) GROUP BY ALL"""
 
 INGEST_REJECTS = f"{_rejects(_FRAMES, 'live')} UNION ALL {_rejects(_LINES, 'replay')}"

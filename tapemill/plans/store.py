@@ -76,7 +76,7 @@ def bar_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which each published bar breaks the bar contract."""
     published = _updates(spark, data_dir).where(F.col("payload").isNotNull())
     checked = validation.check_json(published, F.col("payload"), validation.BAR_CONTRACT, unfit="type")
-    # Repeated deliveries are merged after the check, so that verdicts are shuffled and not payloads.
+    # Repeated deliveries are merged after the check, so that findings are shuffled and not payloads.
     return checked.select("update_id", "valid", "violations").distinct()
 
 

@@ -12,18 +12,18 @@ from tapemill.plans.common_sql import (
 
 
 def _delivered(delivery: str) -> str:
-    """Common tables: ``judged`` messages, and the ``accepted`` trades with the delivery that brought each."""
+    """Common tables: ``classified`` messages, and the ``accepted`` trades with the delivery that brought each."""
     return f"""
 WITH messages AS (SELECT *, {delivery} AS delivery FROM {DECODED_MESSAGES}),
 cutoffs AS (
   SELECT delivery, max(max(event_time) FILTER (usable))
            OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 30 SECOND AS cutoff
   FROM messages GROUP BY delivery),
-judged AS (
+classified AS (
   SELECT *, usable AND coalesce(event_time <= cutoff, false) AS late FROM messages JOIN cutoffs USING (delivery)),
 accepted AS (
   SELECT symbol, event_ts, price, volume, event_time, min(delivery) AS delivery
-  FROM judged WHERE usable AND NOT late GROUP BY ALL)"""
+  FROM classified WHERE usable AND NOT late GROUP BY ALL)"""
 
 
 _BACKLOG = _delivered("0")
@@ -80,8 +80,8 @@ STREAM_LATE_DROP = f"""{_HOURLY}
 SELECT *, received - unusable - late - accepted AS repeated
 FROM (SELECT delivery AS delivery_hour, cutoff, count(*) AS received, count(*) FILTER (NOT usable) AS unusable,
              count(*) FILTER (late) AS late,
-             (SELECT count(*) FROM accepted WHERE accepted.delivery = judged.delivery) AS accepted
-      FROM judged GROUP BY delivery, cutoff)"""
+             (SELECT count(*) FROM accepted WHERE accepted.delivery = classified.delivery) AS accepted
+      FROM classified GROUP BY delivery, cutoff)"""
 
 STREAM_BAR_CHANGELOG = f"""{_HOURLY},
 timed AS (SELECT *, date_trunc('minute', event_time) AS window_start FROM accepted),

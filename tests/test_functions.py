@@ -1,3 +1,4 @@
+import json
 import math
 import random
 from datetime import UTC, date, datetime
@@ -92,3 +93,23 @@ def test_only_one_whole_document_is_json(spark):
     variants = strict_json.with_variant(inputs, "parsed", F.col("text"))
     assert in_order(records, "parsed.a") == [1, None, None, *[None] * len(NOT_JSON)]
     assert in_order(variants, F.to_json("parsed")) == ['{"a":1}', '[{"a":1}]', "null", *[None] * len(NOT_JSON)]
+
+
+def test_no_single_damaged_character_gets_past_the_parsers(spark):
+    # Every cut and many one-character corruptions of a message, all made up for the test.
+    intact = '{"type":"trade","source":{"a":[1,true]},"price":1.5,"volume":[2],"conditions":["R1",null],"key":"abc"}'
+    places = range(len(intact) + 1)
+    texts = {intact[:place] for place in places}
+    texts |= {intact[:at] + damage + intact[at + skip :] for at in places for damage in '{}[],:"x.' for skip in (0, 1)}
+
+    def is_json(candidate):
+        try:
+            return json.loads(candidate) is not None
+        except ValueError:
+            return False
+
+    inputs = frame(spark, schemas.record(text=schemas.TEXT), [{"text": candidate} for candidate in texts])
+    records = strict_json.with_record(inputs, "parsed", F.col("text"), schemas.TRADE)
+    variants = strict_json.with_variant(inputs, "parsed", F.col("text"))
+    for parsed in (records, variants):
+        assert set(in_order(parsed.where(F.col("parsed").isNotNull()), "text")) == set(filter(is_json, texts))
