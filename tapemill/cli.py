@@ -68,6 +68,7 @@ class Invocation:
             max_rows=self.args.max_rows or None,
             lateness_seconds=self.args.lateness,
             state_partitions=self.args.state_partitions,
+            max_lead_seconds=self.args.max_lead,
         )
 
 
@@ -305,6 +306,7 @@ def _streaming(options: argparse.ArgumentParser) -> None:
     options.add_argument("--once", action="store_true", help="process what is there now, then stop")
     options.add_argument("--max-rows", type=int, default=StreamSettings.max_rows, help="per trigger; 0 for no cap")
     options.add_argument("--lateness", type=int, default=StreamSettings.lateness_seconds, metavar="SECONDS")
+    options.add_argument("--max-lead", type=int, metavar="SECONDS", help="ignore trades dated further ahead")
     options.add_argument("--state-partitions", type=int)
 
 

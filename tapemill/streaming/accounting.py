@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.functions.clock import cut_millis
 from tapemill.operators.messages import decode_trades
-from tapemill.operators.trades import is_usable
 from tapemill.sources.topics import Feed, Topic
-from tapemill.streaming.cleaning import clean_trades
+from tapemill.streaming.cleaning import clean_trades, is_streamable
 from tapemill.streaming.ledger import Ledger
 from tapemill.streaming.runtime import Batch, StreamSettings, start_query
 
@@ -25,11 +24,11 @@ def start_accounting(topic: Feed, accounts: Topic, settings: StreamSettings) ->
     ledger = Ledger(accounts, *_FIGURES)
 
     def transform(messages: DataFrame) -> DataFrame:
-        time_ms = F.when(is_usable(), cut_millis(F.col("event_ts"), "second"))
+        time_ms = F.when(is_streamable(settings), cut_millis(F.col("event_ts"), "second"))
         received = decode_trades(messages).select(
             "appended_at", time_ms.alias("time_ms"), F.lit(False).alias("is_accepted")
         )
-        accepted = clean_trades(messages, settings.lateness_seconds).select(F.lit(True).alias("is_accepted"))
+        accepted = clean_trades(messages, settings).select(F.lit(True).alias("is_accepted"))
         return received.unionByName(accepted, allowMissingColumns=True)
 
     def account(batch: Batch) -> None:

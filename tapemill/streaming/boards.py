@@ -25,7 +25,7 @@ def start_sliding_vwap(
 
     def transform(messages: DataFrame) -> DataFrame:
         window = F.window(WATERMARK, f"{seconds} seconds", f"{every_seconds} seconds")
-        trades = clean_trades(messages, settings.lateness_seconds)
+        trades = clean_trades(messages, settings)
         totals = with_vwap(trades.groupBy("symbol", window).agg(*price_range(), *activity()))
         start, end = F.col("window.start"), F.col("window.end")
         bounds = {"bucket_date": utc_date(start), "window_start": start, "window_end": end}
@@ -46,7 +46,7 @@ def start_last_trades(topic: Feed, store: AnyStore, settings: StreamSettings) ->
     def transform(messages: DataFrame) -> DataFrame:
         newest = F.max(F.struct("event_ts", "price", "volume"))
         return (
-            usable_trades(messages)
+            usable_trades(messages, settings)
             .groupBy("symbol")
             .agg(
                 F.timestamp_millis(newest["event_ts"]).alias("last_time"),
@@ -76,7 +76,7 @@ def start_activity_spells(
     def transform(messages: DataFrame) -> DataFrame:
         spell = F.session_window(WATERMARK, f"{pause_seconds} seconds")
         first, last = event_time(F.min("event_ts")), event_time(F.max("event_ts"))
-        trades = clean_trades(messages, settings.lateness_seconds)
+        trades = clean_trades(messages, settings)
         totals = trades.groupBy("symbol", spell).agg(first.alias("first_time"), last.alias("last_time"), *activity())
         return with_vwap(totals).drop("session_window")
 

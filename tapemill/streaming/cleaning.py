@@ -1,6 +1,6 @@
 """The clean trade stream: usable trades, none late, each once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,13 +12,21 @@ from tapemill.sources.topics import Feed
 from tapemill.streaming.runtime import StreamSettings, start_query
 
 
-def usable_trades(messages: DataFrame) -> DataFrame:
+def is_streamable(settings: StreamSettings) -> Column:
+    """Whether a decoded message holds a usable trade that is not dated too far ahead."""
+    if settings.max_lead_seconds is None:
+        return is_usable()
+    return is_usable() & (F.col("event_ts") <= F.unix_millis("appended_at") + settings.max_lead_seconds * 1_000)
+
+
+def usable_trades(messages: DataFrame, settings: StreamSettings) -> DataFrame:
     """The identity and arrival time of each message that holds a usable trade."""
     amounts = [without_negative_zero(F.col(name)).alias(name) for name in ("price", "volume")]
-    return decode_trades(messages).where(is_usable()).select("symbol", "event_ts", *amounts, "appended_at")
+    trades = decode_trades(messages).where(is_streamable(settings))
+    return trades.select("symbol", "event_ts", *amounts, "appended_at")
 
 
-def clean_trades(messages: DataFrame, lateness_seconds: int) -> DataFrame:
+def clean_trades(messages: DataFrame, settings: StreamSettings) -> DataFrame:
     """Usable trades without late or repeated ones, with a watermark shared by all symbols.
 
     The cutoff is the newest trade second of all earlier micro-batches minus the allowance. A trade at
@@ -31,10 +39,10 @@ def clean_trades(messages: DataFrame, lateness_seconds: int) -> DataFrame:
     # and changes no other comparison, as all times are whole seconds.
     watermark_time = F.timestamp_millis(cut_millis(F.col("event_ts"), "second") + 1)
     return (
-        usable_trades(messages)
+        usable_trades(messages, settings)
         .withColumn(WATERMARK, watermark_time)
         .withColumn("lane", F.spark_partition_id())
-        .withWatermark(WATERMARK, f"{lateness_seconds} seconds")
+        .withWatermark(WATERMARK, f"{settings.lateness_seconds} seconds")
         .dropDuplicates([*IDENTITY, WATERMARK, "lane"])
         .drop("lane")
         .dropDuplicates([*IDENTITY, WATERMARK])
@@ -45,7 +53,7 @@ def start_clean_trades(topic: Feed, folder: str, settings: StreamSettings) -> St
     """Append each accepted trade to a Parquet folder, exactly once."""
 
     def transform(messages: DataFrame) -> DataFrame:
-        trades = clean_trades(messages, settings.lateness_seconds)
+        trades = clean_trades(messages, settings)
         return trades.select(*IDENTITY, event_time("event_ts").alias("event_time"))
 
     return start_query("clean_trades", topic, settings, folder, transform)

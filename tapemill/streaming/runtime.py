@@ -30,6 +30,8 @@ class StreamSettings:
         lateness_seconds: How far a trade may be behind the newest trade of earlier micro-batches.
         state_partitions: How many ways state is split, which is fixed at the first start. By default
             the session's shuffle partitions, and on a single machine at most one per core.
+        max_lead_seconds: If set, a trade dated more than this after its own arrival is unusable, so
+            that a wrong clock cannot push the cutoff ahead and make all other trades late.
     """
 
     checkpoint_root: str
@@ -38,14 +40,15 @@ class StreamSettings:
     max_rows: int | None = 5_000
     lateness_seconds: int = 30
     state_partitions: int | None = None
+    max_lead_seconds: int | None = None
 
     def __post_init__(self) -> None:
         if self.start not in ("earliest", "latest"):
             raise ValueError(f"start must be 'earliest' or 'latest', not {self.start!r}")
         if self.max_rows is not None and self.max_rows < 1:
             raise ValueError("max_rows must be positive, or None for no cap")
-        if self.lateness_seconds < 0:
-            raise ValueError("lateness_seconds must not be negative")
+        if min(self.lateness_seconds, self.max_lead_seconds or 0) < 0:
+            raise ValueError("lateness_seconds and max_lead_seconds must not be negative")
 
     @classmethod
     def backlog(cls, checkpoint_root: str) -> "StreamSettings":

@@ -158,6 +158,24 @@ def test_the_first_second_of_1970_and_negative_zero_are_ordinary(topic, store, o
     assert [count for *_, count in update_minutes(topic, store, once)] == [2]
 
 
+@pytest.mark.parametrize(("max_lead", "starts"), [(None, [at(0), at(1_440)]), (60, [at(0), at(1)])])
+def test_a_trade_from_the_future_makes_others_late_unless_it_is_refused(spark, topic, store, once, max_lead, starts):
+    captured = messages(spark, [trade(0), trade(86_400), trade(62)])
+    for delivery in captures.stage_deliveries(captured, F.col("topic_offset") > 1):
+        topic.adopt(delivery)
+        minutes = update_minutes(topic, store, replace(once, max_lead_seconds=max_lead))
+    assert [start for start, *_ in minutes] == starts
+
+
+def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_retry(topic, once, tmp_path):
+    send(topic, trade())
+    segments = []
+    for name in ("first", "second"):
+        settings = replace(once, checkpoint_root=str(tmp_path / name))
+        run_to_end(start_query("copy", topic, settings, lambda batch: segments.append(batch.segment)))
+    assert len(set(segments)) == 2
+
+
 def test_starting_from_latest_skips_only_what_was_there_at_first(topic, store, once):
     latest = replace(once, start="latest")
     send(topic, trade(600, 1.0))
