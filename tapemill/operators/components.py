@@ -4,22 +4,26 @@ The number of passes grows with the logarithm of a component's size, not with th
 chains, and the number of edges never grows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.operators.skew import splittable
-from tapemill.sources.scratch import materialize
+from tapemill.sources.scratch import materialize, staged
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """``(node, parent)`` with each node's parent the smallest node of its component; roots have no row.
 
     ``edges`` are ``(node, parent)`` pairs with the smaller end as parent. They are read several times,
-    so they should come from a table. Each pass is written to shared storage.
+    so they should come from a table. Each pass is written to shared storage and removed after the next.
     """
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
-    return edges.distinct()
+    with ExitStack() as last_pass:
+        while not _is_star_forest(edges):
+            with last_pass.pop_all():
+                edges = last_pass.enter_context(staged(_small_star(_large_star(edges)), "component-pass"))
+        return materialize(edges.distinct(), "components")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

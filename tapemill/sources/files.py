@@ -22,6 +22,10 @@ class Location:
         """Whether this is an ordinary operating-system path rather than HDFS or an object store."""
         return self._system.getUri().getScheme() == "file"
 
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
