@@ -129,9 +129,9 @@ def _write_file(folder: str, part: int, schema: pa.Schema, batches: Iterable[pa.
 def _documents(batches: Iterable[pa.RecordBatch], first_token: int) -> Iterator[pa.RecordBatch]:
     ids = np.empty(0, ID_TYPE)
     for batch in batches:
-        ids = np.append(ids, batch["input_ids"].flatten().filter(batch["attention_mask"].flatten()))
         sequence_starts = batch["doc_ends"].value_parent_indices().to_numpy() * batch["input_ids"].type.list_size
-        bounds = np.append(0, sequence_starts + batch["doc_ends"].flatten().to_numpy())
+        bounds = np.append(0, len(ids) + sequence_starts + batch["doc_ends"].flatten().to_numpy())
+        ids = np.append(ids, batch["input_ids"].flatten().filter(batch["attention_mask"].flatten()))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_ids"].flatten(),
