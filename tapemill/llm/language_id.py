@@ -190,11 +190,17 @@ def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], k: int) ->
 
 
 def _usual_cosines(labelled: DataFrame, profiles: LanguageProfiles) -> np.ndarray:
-    """The median cosine by language and size class. A class without texts takes after the next shorter one."""
+    """The median cosine by language and size class.
+
+    A class without texts takes after the next shorter one. Below the shortest, the cosine is taken to
+    fall with the square root of the size.
+    """
     nearest = map_texts(labelled.select("text"), profiles.nearest, "number long, cosine double, size long")
     # Rounding bounds the distinct values that the exact median has to keep.
     medians = nearest.where("number >= 0").groupBy("number", "size").agg(F.median(F.round("cosine", 3)))
     usual = np.zeros_like(profiles.thresholds)
     for number, size, median in sorted(medians.collect()):
+        if not usual[number].any():
+            usual[number, :size] = median * np.sqrt(2.0 ** np.arange(-size, 0))
         usual[number, size:] = median
     return usual
