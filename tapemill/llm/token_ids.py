@@ -6,7 +6,10 @@ with a single copy, and ``numpy.frombuffer(ids, "<u4")`` reads it with none.
 
 import json
 import os
+import re
+import uuid
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,8 @@ from tapemill.llm.word_cache import WordCache, never_cut
 
 ID_TYPE = np.dtype("<u4")
 
+_WORDS_PER_TEXT = 100
+
 # The first UTF-8 bytes of all control and white-space characters.
 _BLANK_LEAD_BYTES = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -57,7 +62,12 @@ class DocumentEncoder:
         settings = json.loads(tokenizer_json)
         self._opens_word = np.ones(256, bool)
         self._opens_word[_BLANK_LEAD_BYTES + [t["content"].encode()[0] for t in settings["added_tokens"]]] = False
-        self._cache = WordCache(self._word_starts if _is_wordwise(settings) else never_cut, self._encode_words)
+        if _is_wordwise(settings):
+            self._separator = f"\0{uuid.uuid4().hex[:12]}"
+            self._tokenizer.add_special_tokens([self._separator])
+            self._cache = WordCache(self._word_starts, self._encode_words)
+        else:
+            self._cache = WordCache(never_cut, self._encode_texts)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the bounds between the texts among them."""
@@ -65,13 +75,25 @@ class DocumentEncoder:
         return np.insert(ids, bounds[1:], self._end_id).astype(ID_TYPE), bounds + np.arange(len(bounds))
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """The last space or line break before a word. Before a special token, white space stays in one run."""
+        """The last space or line break before a word, and a full stop or comma after one.
+
+        Before a special token, white space stays in one run.
+        """
         starts = (data == ord(" ")) | (data == ord("\n"))
-        starts[:-1] &= self._opens_word[data[1:]]
+        starts[:-1] &= self._opens_word.take(data[1:])
+        starts[1:] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] - ord("a") < 26)
         return starts
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode_texts(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """A call costs as much as a word, so many words go in as one text, kept apart by a token of our own."""
+        groups = (words[start : start + _WORDS_PER_TEXT] for start in range(0, len(words), _WORDS_PER_TEXT))
+        texts = [self._separator.join([*group, ""]) for group in groups]
+        ids = np.fromiter(chain.from_iterable(self._encode_texts(texts)), np.int32)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(self._separator))
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(words))), np.delete(ids, ends))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> PerWorker[DocumentEncoder]:
@@ -96,11 +118,11 @@ def _is_wordwise(settings: dict) -> bool:
         all(step in _WORDWISE_NORMALIZERS for step in steps)
         and any(known.items() <= first.items() for known in _WORDWISE_SPLITTERS)
         and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
-        and all(_ignores_white_space(token) for token in settings["added_tokens"])
+        and all(_spans_no_cut(token) for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )
 
 
-def _ignores_white_space(token: dict) -> bool:
-    is_one_word = token["content"].split() == [token["content"]]
-    return is_one_word and not (token["lstrip"] or token["rstrip"] or token["normalized"])
+def _spans_no_cut(token: dict) -> bool:
+    looks_around = token["lstrip"] or token["rstrip"] or token["normalized"] or token["single_word"]
+    return not (looks_around or re.search(r"[\s.,]", token["content"]))

@@ -23,7 +23,7 @@ class WordCache:
     def __init__(
         self,
         word_starts: Callable[[np.ndarray], np.ndarray],
-        encode: Callable[[list[str]], list[list[int]]],
+        encode: Callable[[list[str]], list[list[int]] | pa.ListArray],
         max_bytes: int = CACHE_BYTES,
     ):
         self._word_starts = word_starts

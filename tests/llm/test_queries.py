@@ -10,6 +10,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpora import bag, documents, odd_rows, stored_rows
 from tests.llm.test_language_id import FOREIGN_TEXTS
 from tests.llm.test_packing import assert_best_fit
+from tests.llm.test_simhash import plain_fingerprint, plain_groups
 
 COLUMNS = {
     queries.word_piece_counts: "doc_id:bigint,n_words:bigint,n_tokens:bigint,n_unknown:bigint",
@@ -55,8 +56,9 @@ def test_queries_equal_their_sql(spark, large_data_dir, query, statement, table)
 
 
 def test_each_pipeline_stage_removes_its_own_kind_of_document(spark, data_dir):
-    clean = sorted(stored_rows(data_dir)[:120], key=lambda row: -row["n_chars"])
-    clean = list({row["text"][:20]: row for row in clean if row["n_chars"] > 300}.values())
+    some = sorted(stored_rows(data_dir)[:120], key=lambda row: -row["n_chars"])[:100]
+    groups = plain_groups(range(len(some)), [plain_fingerprint(row["text"]) for row in some])
+    clean = [some[place] for place, _, leader in groups if place == leader]
     # Planted for the test: texts to reject, an exact copy and a near copy.
     planted = {2000: FOREIGN_TEXTS[0], 2001: None, 2002: "12 34", -1: clean[1]["text"], 2003: clean[0]["text"] + " a"}
     docs = documents(

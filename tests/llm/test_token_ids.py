@@ -15,7 +15,7 @@ from tapemill.llm.word_cache import WordCache
 from tests.llm.corpora import ODD_TEXTS, random_texts
 
 FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", " ", " ", "\x85", "a", "The", "é", "́", "Σ", "'s", "1", "."]
-TRICKY_TEXTS = st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<", "<|endoftext|>"])).map("".join) | st.text())
+TRICKY_TEXTS = st.lists(st.lists(st.sampled_from([*FRAGMENTS, ",", "<", "<|endoftext|>"])).map("".join) | st.text())
 
 
 @pytest.fixture(scope="module", params=[queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER, "with a prefix space"])
