@@ -1,7 +1,8 @@
 """JSON parsing that accepts exactly one well-formed document, and parses it once.
 
 Spark's parsers stop at the end of the first value, so they accept ``{"a": 1} junk``. Here the text is
-parsed as the array ``[text, null]``, which has two entries only if the text was one whole document.
+parsed as the array ``[text, seal]``, whose second and last entry is the seal only if the text was one
+whole document. The seal holds a hash of the text, so a text that closes the array itself cannot supply it.
 """
 
 from collections.abc import Callable
@@ -11,9 +12,10 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
 
 
 def unquoted_number(value: Column) -> Column:
@@ -57,16 +59,19 @@ def utf8_text(raw: Column) -> Column:
 
 def with_record(frame: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add ``text`` parsed as a struct: null if it is no JSON object, and null in each unfit field."""
-    parsed = _with_document(frame, name, F.from_json(_framed(text), ArrayType(schema), _STANDARD_JSON))
+    sealed = ArrayType(StructType([*schema, StructField(_SEAL, LongType())]))
+    entries = F.from_json(_framed(text), sealed, _STANDARD_JSON)
+    parsed = _with_document(frame, name, text, entries, lambda last: last[_SEAL])
     # A syntax error inside a field's value passes for an unfit field, so such records get a second look.
     has_all_fields = reduce(and_, [F.col(name)[field].isNotNull() for field in schema.names])
     checked = parsed.withColumn("is_json", evaluated_once(has_all_fields | F.try_parse_json(text).isNotNull()))
-    return checked.withColumn(name, F.when(F.col("is_json"), F.col(name))).drop("is_json")
+    return checked.withColumn(name, F.when(F.col("is_json"), F.col(name).dropFields(_SEAL))).drop("is_json")
 
 
 def with_variant(frame: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``text`` parsed as a variant, which keeps each value's JSON type; null if it is not JSON."""
-    return _with_document(frame, name, F.try_parse_json(_framed(text)).try_cast("array<variant>"))
+    entries = F.try_parse_json(_framed(text)).try_cast("array<variant>")
+    return _with_document(frame, name, text, entries, lambda last: F.try_variant_get(last, f"$.{_SEAL}", "long"))
 
 
 def to_json(*fields: Column | str) -> Column:
@@ -75,9 +80,12 @@ def to_json(*fields: Column | str) -> Column:
 
 
 def _framed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(",null]"))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
 
 
-def _with_document(frame: DataFrame, name: str, entries: Column) -> DataFrame:
+def _with_document(
+    frame: DataFrame, name: str, text: Column, entries: Column, seal_of: Callable[[Column], Column]
+) -> DataFrame:
     parsed = frame.withColumn(name, evaluated_once(entries))
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    is_sealed = (F.size(name) == 2) & (seal_of(F.get(name, 1)) == F.xxhash64(text))
+    return parsed.withColumn(name, F.when(is_sealed, F.get(name, 0)))

@@ -84,6 +84,7 @@ def test_strip_takes_any_white_space(spark):
 # Deliberately broken JSON, made up for the test.
 NOT_JSON = ['{"a":1', '{"a":1}x', '{"a":1}}', '{"a":1}]', '{"a":1},{"a":2}']
 NOT_JSON += ["{'a':1}", '{"a":NaN}', '{"a":1,}', "", None]
+NOT_JSON += ['{"a":1},1]', '{"a":1},null] junk', '{"a":1},{"_seal":0}]']
 
 
 def test_only_one_whole_document_is_json(spark):
