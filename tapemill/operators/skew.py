@@ -8,7 +8,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_LANE = 5_000
@@ -42,11 +43,12 @@ class Salt:
 
     def scatter(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add a ``lane`` for the large side. It depends only on the columns ``by``, so retries agree on it."""
-        return rows.withColumn("lane", F.pmod(F.xxhash64(*by), self._lane_count()))
+        return self._with_lanes(rows).withColumn("lane", F.pmod(F.xxhash64(*by), "lanes")).drop("lanes")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row of the other side for every ``lane`` of its key."""
-        return lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        return self._with_lanes(lookup).withColumn("lane", every_lane).drop("lanes")
 
     def join(self, rows: DataFrame, lookup: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or left join on the keys, with each hot key's rows scattered by the columns ``by``."""
@@ -54,13 +56,13 @@ class Salt:
             return rows.join(lookup, list(self.keys), how)
         return self.scatter(rows, by).join(self.replicate(lookup), [*self.keys, "lane"], how).drop("lane")
 
-    def _lane_count(self) -> Column:
+    def _with_lanes(self, rows: DataFrame) -> DataFrame:
+        """Add the number of ``lanes`` of each row's key, from a broadcast of at most ``MAX_HOT_KEYS`` rows."""
         if not self.lanes:
-            return F.lit(1).cast("long")
-        key = f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
-        hot = ", ".join(f"{hashed}L" for hashed in self.lanes)
-        counts = ", ".join(f"{hashed}L, {count}L" for hashed, count in self.lanes.items())
-        return F.expr(f"if({key} IN ({hot}), map({counts})[{key}], 1L)")
+            return rows.withColumn("lanes", F.lit(1).cast("long"))
+        table = pa.table({"hot_key": list(self.lanes), "lanes": list(self.lanes.values())})
+        hot = F.broadcast(rows.sparkSession.createDataFrame(table))
+        return rows.join(hot, F.xxhash64(*self.keys) == F.col("hot_key"), "left").drop("hot_key").fillna({"lanes": 1})
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
