@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapemill import schemas
@@ -24,14 +25,16 @@ from tapemill.plans.catalog import PLANS
 from tapemill.serving import ReadService
 from tapemill.session import build_session, no_rows
 from tapemill.sources.store import AnyStore, ConnectorStore, Store
-from tapemill.sources.tables import TABLES, ByTime
-from tapemill.sources.topics import FileFeed, FolderTopic, KafkaTopic, Topic
-from tapemill.streaming import accounting, boards, cleaning, market
-from tapemill.streaming.catch_up import catch_up
+from tapemill.sources.tables import TABLES
+from tapemill.sources.topics import ROWS_PER_FILE, FileFeed, FolderTopic, KafkaTopic, Topic
+from tapemill.streaming import accounting, boards, cleaning, market, screening
+from tapemill.streaming.catch_up import catch_up, replay_into_market
 from tapemill.streaming.live_ingest import start_live_ingest
+from tapemill.streaming.progress import follow
 from tapemill.streaming.runtime import StreamSettings, run_to_end
 
 _KAFKA_SCHEME = "kafka://"
+_DATED_TABLES = [spec.name for spec in maintenance.DATED_TABLES]
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class Invocation:
 
     def topic(self, address: str) -> Topic:
         if not address.startswith(_KAFKA_SCHEME):
-            return FolderTopic(self.spark, address)
+            return FolderTopic(self.spark, address, self.args.rows_per_file)
         servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
         if not servers or not name:
             raise ValueError(f"{address} is not of the form {_KAFKA_SCHEME}host:port/name")
@@ -51,11 +54,18 @@ class Invocation:
 
     def store(self, location: str) -> AnyStore:
         if self.args.connector:
-            return ConnectorStore(self.spark, location, dict(self.args.connector_option))
+            return ConnectorStore(self.spark, location, dict(self.args.connector_option), dict(self.args.table_name))
         return self.parquet_store(location)
 
     def parquet_store(self, folder: str) -> Store:
-        return Store(self.spark, folder, {name: int(minutes) for name, minutes in self.args.slice_minutes})
+        slice_minutes = {name: int(minutes) for name, minutes in self.args.slice_minutes}
+        return Store(self.spark, folder, slice_minutes, dict(self.args.table_name))
+
+    def signal_topic(self) -> Topic | None:
+        return self.topic(self.args.signal_topic) if self.args.signal_topic else None
+
+    def rules(self) -> market.MarketRules:
+        return market.MarketRules(self.args.precision, self.args.signals, self.args.threshold)
 
     def parquet(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
@@ -76,14 +86,15 @@ def replay(run: Invocation) -> None:
     """Replay a folder of recorded JSON-lines files into the trade topic."""
     args = run.args
     topics = run.topic(args.trades), run.topic(args.errors)
-    _print_json(asdict(publish.replay_recordings(run.spark, args.recordings, *topics, args.keep_conditions)))
+    counts = publish.replay_recordings(run.spark, args.recordings, *topics, args.keep_conditions, args.order)
+    _print_json(asdict(counts))
 
 
 def republish(run: Invocation) -> None:
     """Send archived trade records to the trade topic again."""
     args = run.args
     records = run.parquet(args.archive, schemas.TRADE)
-    _print_json(asdict(publish.republish(records, run.topic(args.trades), run.topic(args.errors))))
+    _print_json(asdict(publish.republish(records, run.topic(args.trades), run.topic(args.errors), args.order)))
 
 
 def live(run: Invocation) -> None:
@@ -99,17 +110,31 @@ def live(run: Invocation) -> None:
 
 
 def market_job(run: Invocation) -> None:
-    """Keep bars and indicators current from the trade topic, and raise signals."""
-    args = run.args
-    rules = market.MarketRules(args.precision, args.signals, args.threshold)
-    alerts = run.topic(args.signal_topic) if args.signal_topic else None
-    run_to_end(*market.start_market_job(run.topic(args.trades), run.store(args.store), alerts, run.settings(), rules))
+    """Keep bars and indicators current from the trade topic, raise signals, and report on every trigger."""
+    args, settings = run.args, run.settings()
+    if bool(args.set_aside) != bool(args.accounts):
+        raise ValueError("--set-aside and --accounts go together")
+    topic, store = run.topic(args.trades), run.store(args.store)
+    if args.set_aside:
+        outputs = market.MarketOutputs(store, run.signal_topic(), settings, run.rules(), market.BAR_TABLES)
+        aside, accounts = run.topic(args.set_aside), run.topic(args.accounts)
+        run_to_end(screening.start_screened_job(topic, outputs, aside, accounts, keep_trades=True))
+    else:
+        for report in follow(market.start_market_job(topic, store, run.signal_topic(), settings, run.rules())):
+            _print_json(report._asdict())
 
 
 def catch_up_job(run: Invocation) -> None:
     """Work off the trade topic's backlog at a capped rate, then stop."""
     args = run.args
-    catch_up(run.topic(args.trades), run.store(args.store), run.topic(args.progress), run.settings())
+    _print_totals(catch_up(run.topic(args.trades), run.store(args.store), run.topic(args.progress), run.settings()))
+
+
+def replay_market(run: Invocation) -> None:
+    """Replay recorded files through the trade topic into the market job at a capped rate, then stop."""
+    args = run.args
+    topics = [*map(run.topic, (args.trades, args.errors, args.progress)), run.signal_topic()]
+    _print_totals(replay_into_market(args.recordings, *topics, run.store(args.store), run.settings(), run.rules()))
 
 
 def view(run: Invocation) -> None:
@@ -137,8 +162,22 @@ def merge(run: Invocation) -> None:
 
 
 def repair(run: Invocation) -> None:
-    """Rebuild lost and partial minute bars from the one-second bars."""
-    maintenance.repair_minutes(run.store(run.args.store), run.args.threshold)
+    """Rebuild lost and partial minute bars from the one-second bars, and count by reason those that stay broken."""
+    left = maintenance.repair_minutes(run.store(run.args.store), run.args.threshold)
+    _print_json({"unrepaired": dict(left.groupBy("reason").count().collect())})
+
+
+def correct(run: Invocation) -> None:
+    """Fold the late trades that the market job set aside into the store, and count the minutes by their alert."""
+    args = run.args
+    late = screening.read_set_aside(run.topic(args.set_aside)).where(F.col("reason") == screening.LATE)
+    corrected = maintenance.fold_in_late_trades(late, run.store(args.store), args.threshold, args.precision)
+    _print_json({"corrected": dict(corrected.groupBy("alert").count().collect())})
+
+
+def compact(run: Invocation) -> None:
+    """Merge the small files of a Parquet store's finished days."""
+    maintenance.compact(run.parquet_store(run.args.store), run.args.as_of or datetime.now(UTC))
 
 
 def expire(run: Invocation) -> None:
@@ -152,7 +191,7 @@ def expire(run: Invocation) -> None:
 def read(run: Invocation) -> None:
     """Answer one read request as JSON lines."""
     arguments = {name: getattr(run.args, name) for name in ARGUMENTS}
-    answer = ReadService(run.store(run.args.store)).get(run.args.endpoint, **arguments)
+    answer = ReadService(run.store(run.args.store)).get(run.args.endpoint, run.args.columns, **arguments)
     for row in answer.toArrow().to_pylist():
         _print_json(row)
 
@@ -187,23 +226,21 @@ def build_parser() -> argparse.ArgumentParser:
             group(added)
         return added
 
-    options = command("replay", replay, _trade_topic, _error_topic, _conditions)
-    options.add_argument("--recordings", required=True, metavar="FOLDER")
-
-    command("republish", republish, _archive, _trade_topic, _error_topic)
+    command("replay", replay, _recordings, _trade_topic, _error_topic, _conditions, _order)
+    command("republish", republish, _archive, _trade_topic, _error_topic, _order)
 
     options = command("live", live, _trade_topic, _error_topic, _conditions, _streaming)
     options.add_argument("--frames", required=True, metavar="FOLDER", help="where Parquet files of frames arrive")
     options.add_argument("--runs", metavar="PATH", help="Parquet table of runs and their watchlists")
     options.add_argument("--symbols", default=DEFAULT_WATCHLIST, help="watchlist of runs without their own")
 
-    options = command("market", market_job, _trade_topic, _store, _streaming, _bar_rules)
-    options.add_argument("--signal-topic", metavar="TOPIC")
-    options.add_argument("--signals", action=argparse.BooleanOptionalAction, default=True)
+    options = command("market", market_job, _trade_topic, _store, _streaming, _market_rules)
+    options.add_argument("--set-aside", metavar="TOPIC", help="keep late and future trades there; needs --accounts")
+    options.add_argument("--accounts", metavar="TOPIC", help="where the counts of what is set aside go")
 
-    options = command("catch-up", catch_up_job, _trade_topic, _store, _streaming)
-    options.add_argument("--progress", required=True, metavar="TOPIC")
-    options.set_defaults(start="earliest")
+    catching_up = (_trade_topic, _store, _streaming, _progress)
+    command("catch-up", catch_up_job, *catching_up)
+    command("replay-market", replay_market, _recordings, _error_topic, _market_rules, *catching_up)
 
     options = command("view", view, _trade_topic, _store_kind, _streaming)
     options.add_argument("name", choices=_VIEWS)
@@ -212,12 +249,15 @@ def build_parser() -> argparse.ArgumentParser:
     command("backfill", backfill, _archive, _store, _bar_rules)
     command("archive", archive, _archive, _store)
     command("repair", repair, _store, _threshold)
+    command("compact", compact, _parquet_store, _as_of)
+
+    options = command("correct", correct, _store, _bar_rules, _topics)
+    options.add_argument("--set-aside", required=True, metavar="TOPIC")
 
-    options = command("merge", merge, _parquet_store, _kafka)
+    options = command("merge", merge, _parquet_store, _topics)
     options.add_argument("--changes", required=True, metavar="TOPIC")
 
-    options = command("expire", expire, _parquet_store)
-    options.add_argument("--as-of", type=_instant, metavar="TIME", help="ISO 8601; now by default")
+    options = command("expire", expire, _parquet_store, _as_of)
     options.add_argument("--keep-days", type=_table_pair, action="append", default=[], metavar="TABLE=DAYS")
 
     options = command("read", read, _store)
@@ -225,6 +265,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--symbol", required=True)
     options.add_argument("--date", dest="date_text", metavar="YYYY-MM-DD", help="today in UTC by default")
     options.add_argument("--limit", dest="row_limit", type=int)
+    options.add_argument("--columns", type=lambda text: text.split(","), default=[], metavar="NAME,...")
     options.add_argument("--field", dest="field_name")
     options.add_argument("--type", dest="signal_type")
     options.add_argument("--min-abs", type=float)
@@ -249,19 +290,37 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(str(error))
 
 
-def _kafka(options: argparse.ArgumentParser) -> None:
+def _topics(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="of a time-ordered folder topic")
     options.add_argument("--kafka-option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
 
 
 def _trade_topic(options: argparse.ArgumentParser) -> None:
     options.add_argument("--trades", required=True, metavar="TOPIC")
-    _kafka(options)
+    _topics(options)
 
 
 def _error_topic(options: argparse.ArgumentParser) -> None:
     options.add_argument("--errors", required=True, metavar="TOPIC", help="where refused input goes")
 
 
+def _recordings(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--recordings", required=True, metavar="FOLDER")
+
+
+def _order(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--order", type=publish.Order, choices=list(publish.Order), default=publish.Order.TIME)
+
+
+def _progress(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--progress", required=True, metavar="TOPIC", help="where each trigger's counts go")
+    options.set_defaults(start="earliest")
+
+
+def _as_of(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--as-of", type=_instant, metavar="TIME", help="ISO 8601; now by default")
+
+
 def _conditions(options: argparse.ArgumentParser) -> None:
     options.add_argument("--keep-conditions", action="store_true", help="pass on trade condition codes")
 
@@ -270,12 +329,13 @@ def _archive(options: argparse.ArgumentParser) -> None:
     options.add_argument("--archive", required=True, metavar="PATH", help="Parquet table of trade records")
 
 
-def _slices(options: argparse.ArgumentParser) -> None:
+def _tables(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--table-name", type=_table_pair, action="append", default=[], metavar="TABLE=NAME")
     options.add_argument("--slice-minutes", type=_table_pair, action="append", default=[], metavar="TABLE=MINUTES")
 
 
 def _store_kind(options: argparse.ArgumentParser) -> None:
-    _slices(options)
+    _tables(options)
     options.add_argument("--connector", action="store_true", help="the store is a Spark format, not a folder")
     options.add_argument("--connector-option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
 
@@ -287,7 +347,7 @@ def _store(options: argparse.ArgumentParser) -> None:
 
 def _parquet_store(options: argparse.ArgumentParser) -> None:
     options.add_argument("--store", required=True, metavar="FOLDER")
-    _slices(options)
+    _tables(options)
 
 
 def _threshold(options: argparse.ArgumentParser) -> None:
@@ -299,6 +359,12 @@ def _bar_rules(options: argparse.ArgumentParser) -> None:
     options.add_argument("--precision", choices=PRECISIONS, default=market.MarketRules.precision)
 
 
+def _market_rules(options: argparse.ArgumentParser) -> None:
+    _bar_rules(options)
+    options.add_argument("--signal-topic", metavar="TOPIC")
+    options.add_argument("--signals", action=argparse.BooleanOptionalAction, default=True)
+
+
 def _streaming(options: argparse.ArgumentParser) -> None:
     options.add_argument("--checkpoints", required=True, metavar="FOLDER", help="keep it to resume after a stop")
     options.add_argument("--start", choices=("earliest", "latest"), default=StreamSettings.start)
@@ -319,9 +385,8 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _table_pair(text: str) -> tuple[str, str]:
     name, value = _pair(text)
-    dated = [spec.name for spec in TABLES.values() if isinstance(spec.layout, ByTime)]
-    if name not in dated:
-        raise argparse.ArgumentTypeError(f"choose a table from {', '.join(dated)}")
+    if name not in _DATED_TABLES:
+        raise argparse.ArgumentTypeError(f"choose a table from {', '.join(_DATED_TABLES)}")
     return name, value
 
 
@@ -330,5 +395,10 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _print_totals(progress: DataFrame) -> None:
+    totals = [F.sum(name).alias(name) for name in ("messages", "unusable", "late", "repeated", "accepted")]
+    _print_json(progress.agg(*totals).fillna(0).first().asDict())
+
+
 def _print_json(fields: dict[str, object]) -> None:
     print(json.dumps(fields, default=lambda time: time.isoformat()))

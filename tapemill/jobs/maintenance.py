@@ -1,22 +1,30 @@
 """Jobs that fill, correct and trim the store. Each can be run again without changing its result."""
 
+import logging
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tapemill.functions.clock import MINUTE
+from tapemill.functions.clock import MINUTE, event_time, period_start
 from tapemill.operators import bars, changelog
+from tapemill.operators.changelog import BAR_KEY
 from tapemill.operators.indicators import minute_indicators
-from tapemill.operators.reconcile import repairable_minutes
-from tapemill.operators.signals import DEFAULT_THRESHOLD, raise_signals
-from tapemill.operators.trades import archive_rows, distinct_trades
+from tapemill.operators.reconcile import repairable_minutes, unrepaired_minutes
+from tapemill.operators.signals import DEFAULT_THRESHOLD, change_alerts, fires, raise_signals
+from tapemill.operators.skew import splittable
+from tapemill.operators.trades import IDENTITY, archive_rows, archived_trades, distinct_trades
 from tapemill.session import cached, run_together
 from tapemill.sources import tables
-from tapemill.sources.scratch import staged
+from tapemill.sources.scratch import materialize, staged
 from tapemill.sources.store import AnyStore, Store, upsert_together
-from tapemill.sources.tables import TableSpec
+from tapemill.sources.tables import ByTime, TableSpec
+
+log = logging.getLogger(__name__)
+
+DATED_TABLES = tuple(spec for spec in tables.TABLES.values() if isinstance(spec.layout, ByTime))
 
 
 def backfill(
@@ -30,20 +38,59 @@ def backfill(
         staged(bars.summarise(distinct_trades(records), [1], precision), "second-summaries") as seconds,
         cached(bars.finish(bars.coarsen(seconds, [MINUTE]))) as minutes,
     ):
-        upsert_together(store, (tables.BARS_1S, bars.finish(seconds)), *_minute_changes(minutes, threshold))
+        both = (tables.BARS_1S, bars.finish(seconds)), (tables.BARS_1M, minutes)
+        upsert_together(store, *both, *_derived_from(minutes, threshold))
 
 
-def repair_minutes(store: AnyStore, threshold: float = DEFAULT_THRESHOLD) -> None:
-    """Rebuild lost and partial minute bars from the one-second bars, with their indicators and signals."""
+def repair_minutes(store: AnyStore, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Rebuild lost and partial minute bars from the one-second bars, and bring their indicators and alerts in line.
+
+    Returns the minutes that still disagree with their seconds, with the reason why they were left.
+    """
     repairs = repairable_minutes(store.read(tables.BARS_1S), store.read(tables.BARS_1M))
     # The repairs are fixed first, because writing them changes a table that they are derived from.
     with staged(repairs, "repairs") as minutes:
-        upsert_together(store, *_minute_changes(minutes, threshold))
+        _revise_minutes(store, minutes, threshold)
+    return unrepaired_minutes(store.read(tables.BARS_1S), store.read(tables.BARS_1M))
+
+
+def fold_in_late_trades(
+    late: DataFrame,
+    store: AnyStore,
+    threshold: float = DEFAULT_THRESHOLD,
+    precision: str = "second",
+    second_bars: bool = True,
+) -> DataFrame:
+    """Correct the final minutes that gain trades from ``late``, with their indicators and alerts.
+
+    A late copy of a trade that came in time adds nothing, so minutes are rebuilt together with the raw
+    trade table. One whose raw trades have expired is left alone. Returns the corrected minutes with
+    ``added_trades`` and ``alert``, which is ``raised``, ``withdrawn``, ``kept`` or ``none``.
+    """
+    minute = period_start(event_time("event_ts"), MINUTE).alias("window_start")
+    late = late.select(*IDENTITY, minute, F.lit(False).alias("is_stored"))
+    stored = archived_trades(store.read(tables.TRADES_RAW)).select(*IDENTITY, minute, F.lit(True).alias("is_stored"))
+    stored = stored.join(splittable(late.select(*BAR_KEY).distinct()), BAR_KEY, "left_semi")
+    merged = stored.unionByName(late).groupBy(*IDENTITY).agg(F.max("is_stored").alias("is_stored"))
+    before = store.read(tables.BARS_1M).select(
+        *BAR_KEY, F.col("trade_count").alias("counted"), fires(F.col("pct_change_1m"), threshold).alias("fired")
+    )
+    with staged(merged, "late-minutes") as trades:
+        rebuilt = bars.finish(bars.summarise(trades, [MINUTE], precision, [F.count_if("is_stored").alias("stored")]))
+        compared = rebuilt.join(before, BAR_KEY, "left").fillna({"counted": 0, "fired": False})
+        corrected = materialize(compared.where("trade_count > counted AND stored >= counted"), "corrections")
+        affected = trades.select(*IDENTITY, minute).join(corrected, BAR_KEY, "left_semi").select(*IDENTITY)
+        seconds = [(tables.BARS_1S, bars.second_bars(affected, precision))] if second_bars else []
+        upsert_together(store, (tables.TRADES_RAW, archive_rows(affected)), *seconds)
+    _revise_minutes(store, corrected, threshold)
+    fired, firing = F.col("fired"), fires(F.col("pct_change_1m"), threshold)
+    alert = F.when(fired & firing, "kept").when(firing, "raised").when(fired, "withdrawn").otherwise("none")
+    return corrected.select(*BAR_KEY, F.expr("trade_count - counted AS added_trades"), alert.alias("alert"))
 
 
 def archive_trades(records: DataFrame, store: AnyStore) -> None:
     """Upsert each usable trade into the raw trade table."""
-    with cached(distinct_trades(records)) as trades:
+    with staged(distinct_trades(records), "distinct-trades") as trades:
         store.upsert(tables.TRADES_RAW, archive_rows(trades))
 
 
@@ -60,17 +107,36 @@ def compact_changelog(updates: DataFrame, folder: str) -> DataFrame:
     return updates.sparkSession.read.schema(compacted.schema).parquet(folder)
 
 
-def expire(store: Store, as_of: datetime, specs: Iterable[TableSpec] = tuple(tables.TABLES.values())) -> None:
+def expire(store: Store, as_of: datetime, specs: Iterable[TableSpec] = DATED_TABLES) -> None:
     """Drop the rows whose table's ``time_to_live`` has passed by ``as_of``, counted from their last write."""
+    as_of, expiring = _in_utc(as_of), [spec for spec in specs if spec.time_to_live is not None]
+    run_together(store.spark, *[partial(store.table(spec).expire, as_of - spec.time_to_live) for spec in expiring])
+
+
+def compact(store: Store, as_of: datetime, specs: Iterable[TableSpec] = DATED_TABLES) -> None:
+    """Merge the small files that streams leave in the dates that were over by ``as_of``."""
+    today = _in_utc(as_of).date()
+    run_together(store.spark, *[partial(store.table(spec).compact, today) for spec in specs])
+
+
+def _in_utc(as_of: datetime) -> datetime:
     if as_of.tzinfo is None:
         raise ValueError("as_of needs a time zone")
-    expiring = [spec for spec in specs if spec.time_to_live is not None]
-    run_together(store.spark, *[partial(store.table(spec).expire, as_of - spec.time_to_live) for spec in expiring])
+    return as_of.astimezone(UTC)
+
+
+def _revise_minutes(store: AnyStore, minutes: DataFrame, threshold: float) -> None:
+    """The bars are written last, so that an interrupted run still finds the same minutes in need of it."""
+    upsert_together(store, *_derived_from(minutes, threshold))
+    calm = minutes.where(~fires(F.col("pct_change_1m"), threshold)).select("symbol", F.col("window_start").alias("ts"))
+    key = list(tables.SIGNALS.key)
+    unfounded = change_alerts(store.read(tables.SIGNALS)).join(calm, key, "left_semi")
+    if isinstance(store, Store):
+        store.table(tables.SIGNALS).rewrite(unfounded, lambda alerts: alerts.join(unfounded, key, "left_anti"))
+    elif count := unfounded.count():
+        log.warning("%d alerts no longer fire, but a connector cannot delete them", count)
+    store.upsert(tables.BARS_1M, minutes)
 
 
-def _minute_changes(minutes: DataFrame, threshold: float) -> list[tuple[TableSpec, DataFrame]]:
-    return [
-        (tables.BARS_1M, minutes),
-        (tables.INDICATORS_1M, minute_indicators(minutes)),
-        (tables.SIGNALS, raise_signals(minutes, threshold)),
-    ]
+def _derived_from(minutes: DataFrame, threshold: float) -> list[tuple[TableSpec, DataFrame]]:
+    return [(tables.INDICATORS_1M, minute_indicators(minutes)), (tables.SIGNALS, raise_signals(minutes, threshold))]

@@ -58,6 +58,17 @@ def repairable_minutes(second_bars: DataFrame, minute_bars: DataFrame) -> DataFr
     )
 
 
+def unrepaired_minutes(second_bars: DataFrame, minute_bars: DataFrame) -> DataFrame:
+    """The minutes that still disagree with their seconds after a repair, each with the ``reason``."""
+    seconds_have_more = F.col("seconds_trades") > F.coalesce("minute_trades", F.lit(0))
+    reason = (
+        F.when(F.col("problem") == "no_second_bars", "no_second_bars")
+        .when(~seconds_have_more, "no_trades_to_add")
+        .otherwise("incomplete_seconds")
+    )
+    return reconcile_bars(second_bars, minute_bars).select("symbol", "window_start", reason.alias("reason"))
+
+
 def reconcile_signals(signals: DataFrame, minute_bars: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Change alerts that are missing, unfounded or out of step with the stored bars."""
     alerts = change_alerts(signals).select(

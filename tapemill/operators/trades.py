@@ -72,6 +72,12 @@ def archive_rows(trades: DataFrame) -> DataFrame:
     )
 
 
+def archived_trades(rows: DataFrame) -> DataFrame:
+    """The trades in rows of the raw trade table. Their milliseconds are kept only in the key."""
+    event_ts = F.split_part("key", F.lit("|"), F.lit(-3)).cast("long")
+    return rows.withColumn("event_ts", event_ts).select(*IDENTITY)
+
+
 def merge_sources(live: DataFrame, replay: DataFrame) -> DataFrame:
     """One tape from live and replayed trades: each trade once, with how often either source had it."""
     tape = live.select(*IDENTITY, F.lit(True).alias("is_live")).unionByName(

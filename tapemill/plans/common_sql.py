@@ -43,11 +43,16 @@ def json_number(name: str) -> str:
     return f"CASE WHEN json_type(body, '$.{name}') IN {JSON_NUMBER} THEN try_cast(body ->> '$.{name}' AS DOUBLE) END"
 
 
-MESSAGE_BODIES = f"""(
+def message_bodies(capture: str) -> str:
+    """Each captured message's value as a JSON object."""
+    return f"""(
 SELECT message_id, appended_at, {json_object("try(decode(value))")} AS body
-FROM {in_utc("trade_messages", "appended_at")})"""
+FROM {in_utc(capture, "appended_at")})"""
+
 
-DECODED_MESSAGES = f"""(
+def decoded_messages(capture: str) -> str:
+    """Each captured message's trade record, and whether it is usable."""
+    return f"""(
 SELECT *, coalesce(type = 'trade' AND symbol IS NOT NULL AND price IS NOT NULL AND volume IS NOT NULL
                    AND event_time IS NOT NULL, false) AS usable
 FROM (SELECT *, CASE WHEN event_ts {IN_TIME_RANGE} THEN epoch_ms(event_ts // 1000 * 1000) END AS event_time
@@ -57,7 +62,11 @@ FROM (SELECT *, CASE WHEN event_ts {IN_TIME_RANGE} THEN epoch_ms(event_ts // 100
                         THEN try_cast(body ->> '$.event_ts' AS BIGINT) END AS event_ts,
                    body ->> '$.symbol' AS symbol, {json_number("price")} AS price,
                    {json_number("volume")} AS volume, body ->> '$.key' AS key
-            FROM {MESSAGE_BODIES})))"""
+            FROM {message_bodies(capture)})))"""
+
+
+MESSAGE_BODIES = message_bodies("trade_messages")
+DECODED_MESSAGES = decoded_messages("trade_messages")
 
 
 def bars_of(trades: str, seconds: int, tick_ms: int = 1000) -> str:

@@ -102,3 +102,18 @@ WITH tape AS (SELECT DISTINCT symbol, event_ts, price, volume FROM {_SUBSCRIBED}
 SELECT symbol, window_start, open, close, trade_count,
        coalesce(abs(pct_change_1m) >= 0.01 AND window_end <= {final_cutoff("tape")}, false) AS signalled
 FROM {bars_of("tape", 60)}"""
+
+REPLAY_ORDERED_PUBLISH = f"""
+SELECT file_name, symbol,
+       row_number() OVER (PARTITION BY file_name, symbol ORDER BY line_no, line_id, element_no) AS sequence_no,
+       line_no, element_no, event_ts, price, volume
+FROM {_REPLAYED}"""
+
+REPLAY_TO_MARKET_STREAM = f"""
+WITH tape AS (SELECT DISTINCT symbol, event_ts, price, volume FROM {_REPLAYED}),
+seconds AS (
+  SELECT symbol, epoch_ms(event_ts // 60000 * 60000) AS window_start, count(DISTINCT event_ts // 1000) AS second_bars
+  FROM tape GROUP BY 1, 2)
+SELECT symbol, window_start, open, close, volume, trade_count, second_bars,
+       coalesce(abs(pct_change_1m) >= 0.01 AND window_end <= {final_cutoff("tape")}, false) AS signalled
+FROM {bars_of("tape", 60)} JOIN seconds USING (symbol, window_start)"""

@@ -1,18 +1,39 @@
 """A private deployment for one run of a plan: its own store, topics and checkpoints."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapemill.functions.clock import MINUTES_PER_DAY
+from tapemill.functions.clock import HOUR, MINUTES_PER_DAY, period_number
+from tapemill.operators.skew import splittable
+from tapemill.session import run_together
 from tapemill.sources.datasets import read_dataset
+from tapemill.sources.parquet_table import ROWS_PER_FILE
 from tapemill.sources.scratch import workspace
-from tapemill.sources.store import Store, upsert_together
+from tapemill.sources.store import Store
 from tapemill.sources.tables import TableSpec
 from tapemill.sources.topics import FolderTopic
 
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """Deal stored rows to tasks so that each date gets as few files as suit its size."""
+    return rows.hint("rebalance", "bucket_date")
+
+
+def by_write_hour(rows: DataFrame) -> DataFrame:
+    """Deal stored rows to tasks so that, as after a stream, no file of a date has writes of two clock hours."""
+    hourly = rows.withColumn("hour", period_number("written_at", HOUR))
+    pieces = hourly.groupBy("bucket_date", "hour").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("tasks"))
+    pieces = pieces.withColumn("last_task", F.sum("tasks").over(Window.partitionBy("bucket_date").orderBy("hour")))
+    most = pieces.agg(F.max("last_task")).first()[0] or 1
+    task = F.col("last_task") - F.pmod(F.xxhash64(*rows.columns), "tasks") + F.unix_date("bucket_date")
+    return hourly.join(splittable(pieces), ["bucket_date", "hour"]).repartitionById(most, task.cast("int"))
+
+
 class Sandbox:
     """Fresh folders in shared scratch space. They stay after the run, as its result is read from them."""
 
@@ -25,21 +46,24 @@ class Sandbox:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def topic(self, name: str, rows_per_file: int | None = None) -> FolderTopic:
-        return FolderTopic(self.spark, self.path(f"topic-{name}"), rows_per_file)
+    def topic(self, name: str) -> FolderTopic:
+        return FolderTopic(self.spark, self.path(f"topic-{name}"))
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """What a job has written to ``path(name)``."""
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def load_store(self, data_dir: str, *specs: TableSpec) -> Store:
+    def load_store(self, data_dir: str, *specs: TableSpec, deal: Callable[[DataFrame], DataFrame] = by_date) -> Store:
         """Create the tables and fill them from the data folder's stored rows, write times included.
 
-        Only batch jobs write to this copy, so its dates are not cut into slices.
+        Only batch jobs write to this copy, so its slices may be a whole day long.
         """
         store = replace(self.store, slice_minutes={spec.name: MINUTES_PER_DAY for spec in specs})
-        store.create(*specs)
-        upsert_together(store, *[(spec, stored_rows(self.spark, data_dir, spec)) for spec in specs])
+
+        def load(spec: TableSpec) -> None:
+            store.table(spec).load(deal(stored_rows(self.spark, data_dir, spec)))
+
+        run_together(self.spark, *[partial(load, spec) for spec in specs])
         return store
 
 

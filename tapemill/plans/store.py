@@ -7,17 +7,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.functions.clock import HOUR, period_number, utc_date
 from tapemill.jobs import maintenance
 from tapemill.operators import reconcile, validation
+from tapemill.operators.changelog import BAR_KEY
 from tapemill.operators.returns import INDEX_SYMBOL
-from tapemill.plans.sandbox import Sandbox, stored_rows
-from tapemill.sources.datasets import read_dataset, read_spread
+from tapemill.plans.sandbox import Sandbox, by_write_hour, stored_rows
+from tapemill.sources.datasets import read_dataset
+from tapemill.sources.scratch import materialize
 from tapemill.sources.store import Store
 from tapemill.sources.tables import BARS_1M, BARS_1S, SIGNALS, TRADES_RAW, TableSpec
 
 STORED_TABLES = (BARS_1S, BARS_1M, SIGNALS)
 SCAN_DAY = date(2025, 3, 6)
 EXPIRY_TIME = datetime(2025, 3, 12, 23, 58, tzinfo=UTC)
+COMPACTION_TIME = datetime(2025, 3, 10, 23, 58, tzinfo=UTC)
 
 _BAR_COLUMNS = ("symbol", "bucket_date", "window_start", "open", "high", "low", "close", "volume")
 
@@ -45,6 +49,30 @@ def store_retention(
     return _per_table(specs, lambda spec: reconcile.expiry_report(store.read(spec), stored_rows(spark, data_dir, spec)))
 
 
+def store_compaction(
+    spark: SparkSession, data_dir: str, as_of: datetime = COMPACTION_TIME, specs: Sequence[TableSpec] = STORED_TABLES
+) -> DataFrame:
+    """Merge the small files of a store's finished days, and report per table and date its files and rows."""
+    store = Sandbox(spark, "compaction").load_store(data_dir, *specs, deal=by_write_hour)
+
+    def files(name: str) -> DataFrame:
+        sizes = _per_table(specs, lambda spec: store.table(spec).day_sizes())
+        return sizes.select("table_name", "bucket_date", F.col("files").alias(name))
+
+    def content(spec: TableSpec) -> DataFrame:
+        return store.read(spec).groupBy("bucket_date").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("symbol").alias("symbols"),
+            F.size(F.collect_set(period_number("written_at", HOUR))).cast("long").alias("write_hours"),
+            F.max("written_at").alias("last_write"),
+        )
+
+    key, finished = ["table_name", "bucket_date"], F.col("bucket_date") < F.lit(as_of.astimezone(UTC).date())
+    before = materialize(files("files_before").select(*key, finished.alias("finished"), "files_before"), "file-counts")
+    maintenance.compact(store, as_of, specs)
+    return before.join(files("files_after"), key).join(_per_table(specs, content), key)
+
+
 def backfill_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert bars, indicators and signals from the archive, and show what that did to the minute bars."""
     store = Sandbox(spark, "backfill").load_store(data_dir, *STORED_TABLES)
@@ -86,11 +114,16 @@ def bars_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minute_bars_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild lost and partial minute bars from the one-second bars, and show the bars that this wrote."""
-    store = Sandbox(spark, "repair").load_store(data_dir, BARS_1S, BARS_1M)
-    maintenance.repair_minutes(store)
+    """Rebuild lost and partial minute bars from the one-second bars, with their indicators and alerts.
+
+    Shows the bars that were ``inserted`` or ``replaced``, and the minutes left ``unrepaired`` with a reason.
+    """
+    store = Sandbox(spark, "repair").load_store(data_dir, *STORED_TABLES)
+    left = maintenance.repair_minutes(store)
+    left = left.select(*BAR_KEY, utc_date("window_start").alias("bucket_date"), "reason")
     written = _minute_outcomes(store, data_dir).where(F.col("outcome") != "kept")
-    return written.select(*_BAR_COLUMNS, "trade_count", "vwap", "outcome")
+    written = written.select(*_BAR_COLUMNS, "trade_count", "vwap", "outcome")
+    return written.unionByName(left.withColumn("outcome", F.lit("unrepaired")), allowMissingColumns=True)
 
 
 def signals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +142,4 @@ def _minute_outcomes(store: Store, data_dir: str) -> DataFrame:
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "bar_updates")
+    return read_dataset(spark, data_dir, "bar_updates")

@@ -101,10 +101,29 @@ WITH rebuilt AS (
   FROM (SELECT *, window_start AS second, date_trunc('minute', window_start) AS minute,
                if(volume = 0, 0, vwap * volume) AS notional
         FROM {SECOND_BARS})
-  GROUP BY 1, 2, 3 HAVING count(open + high + low + close + trade_count + notional) = count(*))
-SELECT rebuilt.*, if(stored.symbol IS NULL, 'inserted', 'replaced') AS outcome
-FROM rebuilt LEFT JOIN {MINUTE_BARS} stored USING (symbol, window_start)
-WHERE rebuilt.trade_count > coalesce(stored.trade_count, 0)"""
+  GROUP BY 1, 2, 3 HAVING count(open + high + low + close + trade_count + notional) = count(*)),
+repaired AS (
+  SELECT rebuilt.*, if(stored.symbol IS NULL, 'inserted', 'replaced') AS outcome
+  FROM rebuilt LEFT JOIN {MINUTE_BARS} stored USING (symbol, window_start)
+  WHERE rebuilt.trade_count > coalesce(stored.trade_count, 0))
+FROM repaired
+UNION ALL BY NAME
+SELECT symbol, window_start::DATE AS bucket_date, window_start, 'unrepaired' AS outcome,
+       CASE WHEN problem = 'no_second_bars' THEN problem
+            WHEN seconds_trades <= coalesce(minute_trades, 0) THEN 'no_trades_to_add'
+            ELSE 'incomplete_seconds' END AS reason
+FROM ({BARS_RECONCILE}) ANTI JOIN repaired USING (symbol, window_start)"""
+
+STORE_COMPACTION = f"""
+WITH pieces AS (
+  SELECT table_name, bucket_date, ceil(count(*) / 1e6)::BIGINT AS files
+  FROM {STORED_ROWS} GROUP BY table_name, bucket_date, date_trunc('hour', written_at)),
+days AS (SELECT table_name, bucket_date, sum(files)::BIGINT AS files_before FROM pieces GROUP BY ALL)
+SELECT table_name, bucket_date, bucket_date < DATE '2025-03-10' AS finished, files_before,
+       if(finished, ceil(count(*) / 1e6)::BIGINT, files_before) AS files_after, count(*) AS row_count,
+       count(DISTINCT symbol) AS symbols, count(DISTINCT date_trunc('hour', written_at)) AS write_hours,
+       max(written_at) AS last_write
+FROM {STORED_ROWS} JOIN days USING (table_name, bucket_date) GROUP BY table_name, bucket_date, files_before"""
 
 SIGNALS_RECONCILE = f"""
 SELECT symbol, ts,

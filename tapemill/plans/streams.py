@@ -4,7 +4,8 @@ The capture is streamed either as one backlog, in which nothing is late, or as o
 hour of arrival, in which case earlier hours set the cutoff for later ones.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,16 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill import schemas
-from tapemill.functions.clock import HOUR, MINUTE, period_number, period_start
+from tapemill.functions.clock import HOUR, MINUTE, event_time, period_number, period_start
+from tapemill.jobs.maintenance import fold_in_late_trades
 from tapemill.operators import changelog
 from tapemill.operators.changelog import BAR_KEY
 from tapemill.operators.messages import decode
 from tapemill.plans.sandbox import Sandbox
 from tapemill.sources import tables
-from tapemill.sources.datasets import dataset_feed, read_spread
+from tapemill.sources.datasets import dataset_feed, read_dataset
 from tapemill.sources.tables import TableSpec
 from tapemill.sources.topics import Feed, Topic
-from tapemill.streaming import accounting, boards, captures, market
+from tapemill.streaming import accounting, boards, captures, market, screening
 from tapemill.streaming.catch_up import catch_up
 from tapemill.streaming.cleaning import start_clean_trades
 from tapemill.streaming.runtime import StreamSettings, run_to_end
@@ -108,7 +110,7 @@ def stream_trades_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trade stream over hourly deliveries: each trade once, late ones dropped."""
     sandbox = Sandbox(spark, "clean-trades")
     output = sandbox.path("clean")
-    _play_hourly(sandbox, data_dir, lambda topic, settings: [start_clean_trades(topic, output, settings)])
+    _play_hourly(sandbox, data_dir, lambda topic, settings: start_clean_trades(topic, output, settings))
     return sandbox.read("clean", schemas.CLEAN_TRADE)
 
 
@@ -116,7 +118,7 @@ def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hourly delivery, how many messages were unusable, late, accepted and repeated."""
     sandbox = Sandbox(spark, "accounting")
     accounts = sandbox.topic("accounts")
-    _play_hourly(sandbox, data_dir, lambda topic, settings: [accounting.start_accounting(topic, accounts, settings)])
+    _play_hourly(sandbox, data_dir, lambda topic, settings: accounting.start_accounting(topic, accounts, settings))
     delivery_hour = period_start("first_arrival", HOUR).alias("delivery_hour")
     counts = ("received", "unusable", "late", "accepted", "repeated")
     return accounting.read_accounts(accounts).select(delivery_hour, "cutoff", *counts)
@@ -126,7 +128,7 @@ def stream_bar_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision of a minute bar that hourly deliveries cause, read back from the change feed."""
     sandbox = Sandbox(spark, "bar-changelog")
     changes = sandbox.topic("changes")
-    _play_hourly(sandbox, data_dir, lambda topic, settings: [market.start_bar_changelog(topic, changes, settings)])
+    _play_hourly(sandbox, data_dir, lambda topic, settings: market.start_bar_changelog(topic, changes, settings))
     return changelog.with_bar(changelog.decode_revisions(changes.read())).select(
         *BAR_KEY,
         period_start("emitted_at", HOUR).alias("delivery_hour"),
@@ -148,15 +150,46 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str, stop_at: datetim
 def stream_capped_catch_up(spark: SparkSession, data_dir: str, start: str = "earliest") -> DataFrame:
     """Catch up at 5,000 messages per five-second trigger, upserting minute bars; a progress row per trigger.
 
-    The cap sets the running time: about a second for every thousand messages.
+    Each row says how many messages were unusable, late, repeated and accepted. Late ones are those
+    that had reached the topic late. The cap sets the running time: about a second for every thousand messages.
     """
     sandbox = Sandbox(spark, "catch-up")
     settings = StreamSettings(sandbox.checkpoints, start=start, trigger="5 seconds", max_rows=5_000)
-    topic = sandbox.topic("trades", rows_per_file=settings.max_rows)
+    topic = sandbox.topic("trades")
     captures.restore_backlog(_capture(spark, data_dir), topic)
     return catch_up(topic, sandbox.store, sandbox.topic("progress"), settings)
 
 
+def stream_future_trade_guard(
+    spark: SparkSession, data_dir: str, max_lead_seconds: int = 30, lateness_seconds: int = 30
+) -> DataFrame:
+    """Keep minute bars from a topic with wrong clocks, and show per minute what was quarantined, late and used."""
+    sandbox = Sandbox(spark, "future-guard")
+    settings = StreamSettings.on_arrival(sandbox.checkpoints)
+    settings = replace(settings, max_lead_seconds=max_lead_seconds, lateness_seconds=lateness_seconds)
+    outputs = market.MarketOutputs(sandbox.store, None, settings, market.MarketRules(signals=False), [tables.BARS_1M])
+    aside = _screen_hourly(sandbox, data_dir, "misdated_messages", outputs)
+    refused = aside.groupBy("symbol", period_start(event_time("event_ts"), MINUTE).alias("window_start")).agg(
+        F.count_if(F.col("reason") == screening.FUTURE).alias("future_messages"),
+        F.count_if(F.col("reason") == screening.LATE).alias("late_messages"),
+    )
+    minutes = sandbox.store.read(tables.BARS_1M).select(*BAR_KEY, "trade_count", "open", "close", "volume")
+    return refused.join(minutes, BAR_KEY, "full").fillna(0, ["future_messages", "late_messages", "trade_count"])
+
+
+def stream_late_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set late trades aside, fold them into the store after the session, and show the minutes and alerts changed."""
+    sandbox = Sandbox(spark, "late-correction")
+    store, specs = sandbox.store, [tables.BARS_1M, tables.INDICATORS_1M]
+    settings = StreamSettings.on_arrival(sandbox.checkpoints)
+    outputs = market.MarketOutputs(store, None, settings, market.MarketRules(), specs)
+    aside = _screen_hourly(sandbox, data_dir, "trade_messages", outputs, keep_trades=True)
+    outputs.close_session()
+    corrections = fold_in_late_trades(aside.where(F.col("reason") == screening.LATE), store, second_bars=False)
+    corrected = corrections.join(store.read(tables.BARS_1M), BAR_KEY)
+    return corrected.select(*BAR_KEY, "added_trades", "open", "close", "volume", "trade_count", "alert")
+
+
 def _keep_current(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     sandbox, backlog, settings = _backlog_run(spark, data_dir, spec.name)
     run_to_end(market.start_bar_tables(backlog, sandbox.store, settings, specs=[spec]))
@@ -169,15 +202,31 @@ def _backlog_run(spark: SparkSession, data_dir: str, purpose: str) -> tuple[Sand
 
 
 def _play_hourly(
-    sandbox: Sandbox, data_dir: str, start: Callable[[Feed, StreamSettings], Sequence[StreamingQuery]]
+    sandbox: Sandbox,
+    data_dir: str,
+    start: Callable[[Feed, StreamSettings], StreamingQuery],
+    capture: str = "trade_messages",
 ) -> None:
-    topic = sandbox.topic("trades")
-    deliveries = captures.stage_deliveries(_capture(sandbox.spark, data_dir), period_number("appended_at", HOUR))
-    captures.play(deliveries, topic, start(topic, StreamSettings.on_arrival(sandbox.checkpoints)))
+    topic, messages = sandbox.topic("trades"), read_dataset(sandbox.spark, data_dir, capture)
+    deliveries = captures.stage_deliveries(messages, period_number("appended_at", HOUR))
+    captures.play(deliveries, topic, [start(topic, StreamSettings.on_arrival(sandbox.checkpoints))])
+
+
+def _screen_hourly(
+    sandbox: Sandbox, data_dir: str, capture: str, outputs: market.MarketOutputs, keep_trades: bool = False
+) -> DataFrame:
+    """Run the screened job over a capture, and return the trades that it set aside."""
+    aside, accounts = sandbox.topic("set-aside"), sandbox.topic("accounts")
+
+    def start(topic: Feed, _: StreamSettings) -> StreamingQuery:
+        return screening.start_screened_job(topic, outputs, aside, accounts, keep_trades)
+
+    _play_hourly(sandbox, data_dir, start, capture)
+    return screening.read_set_aside(aside)
 
 
 def _capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "trade_messages")
+    return read_dataset(spark, data_dir, "trade_messages")
 
 
 def _signal_messages(topic: Topic) -> DataFrame:

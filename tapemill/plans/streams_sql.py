@@ -5,16 +5,17 @@ from tapemill.plans.common_sql import (
     PARKINSON,
     TRADE_VWAP,
     bars_of,
+    decoded_messages,
     final_cutoff,
     indicators_of,
     signals_of,
 )
 
 
-def _delivered(delivery: str) -> str:
+def _delivered(delivery: str, decoded: str = DECODED_MESSAGES) -> str:
     """Common tables: ``classified`` messages, and the ``accepted`` trades with the delivery that brought each."""
     return f"""
-WITH messages AS (SELECT *, {delivery} AS delivery FROM {DECODED_MESSAGES}),
+WITH messages AS (SELECT *, {delivery} AS delivery FROM {decoded}),
 cutoffs AS (
   SELECT delivery, max(max(event_time) FILTER (usable))
            OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 30 SECOND AS cutoff
@@ -94,3 +95,24 @@ FROM revisions JOIN timed USING (symbol, window_start) WHERE delivery <= deliver
 
 STREAM_RESTART_RECOVERY = f"""{_delivered("appended_at >= TIMESTAMP '2025-03-13 22:00:30'")}
 SELECT symbol, window_start, open, high, low, close, volume, trade_count, vwap FROM {_MINUTES}"""
+
+_GUARDED = f"""(
+SELECT * REPLACE (usable AND NOT future AS usable)
+FROM (SELECT *, usable AND event_ts > epoch_us(appended_at) // 1000 + 30000 AS future
+      FROM {decoded_messages("misdated_messages")}))"""
+
+STREAM_FUTURE_TRADE_GUARD = f"""{_delivered("date_trunc('hour', appended_at)", _GUARDED)},
+copies AS (
+  SELECT symbol, date_trunc('minute', event_time) AS window_start, count(*) FILTER (future) AS future_messages,
+         count(*) FILTER (late) AS late_messages
+  FROM classified WHERE usable OR future GROUP BY 1, 2)
+SELECT copies.*, coalesce(trade_count, 0) AS trade_count, open, close, volume
+FROM copies LEFT JOIN {_MINUTES} USING (symbol, window_start)"""
+
+STREAM_LATE_CORRECTION = f"""{_HOURLY},
+all_trades AS (SELECT DISTINCT symbol, event_ts, price, volume FROM classified WHERE usable),
+streamed AS (SELECT symbol, window_start, trade_count AS counted, abs(pct_change_1m) >= 0.01 AS fired FROM {_MINUTES})
+SELECT symbol, window_start, trade_count - coalesce(counted, 0) AS added_trades, open, close, volume, trade_count,
+       CASE WHEN abs(pct_change_1m) >= 0.01 THEN if(fired, 'kept', 'raised') ELSE if(fired, 'withdrawn', 'none') END
+         AS alert
+FROM {bars_of("all_trades", 60)} LEFT JOIN streamed USING (symbol, window_start) WHERE added_trades > 0"""

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tapemill import schemas
 from tapemill.functions.strict_json import utf8_text, with_record
-from tapemill.jobs.publish import republish
+from tapemill.jobs.publish import Order, republish
 from tapemill.operators import sketches, topic_audits, trade_audits, trades, validation
 from tapemill.operators.ingest import SENT
 from tapemill.operators.messages import decode, decode_trades
 from tapemill.plans.sandbox import Sandbox
-from tapemill.sources.datasets import read_dataset, read_spread
+from tapemill.sources.datasets import read_dataset
 
 ALLOWANCES = (5, 10, 30, 60, 300, 3_600)
 
@@ -62,7 +62,7 @@ def trades_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the archive back to a trade topic, then count what reached it and what was held back, and why."""
     sandbox = Sandbox(spark, "republish")
     topic, errors = sandbox.topic("trades"), sandbox.topic("errors")
-    republish(read_spread(spark, data_dir, "trades"), topic, errors)
+    republish(read_dataset(spark, data_dir, "trades"), topic, errors, Order.ANY)
     sent = decode_trades(topic.read()).select(F.lit(SENT).alias("outcome"), "message_key", "event_ts")
     rejects = with_record(decode(errors.read(), schemas.REJECT), "record", F.col("payload"), schemas.TRADE)
     held_back = rejects.select("reason", F.coalesce("record.symbol", F.lit("")), "record.event_ts")
@@ -97,4 +97,4 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "trade_messages")
+    return read_dataset(spark, data_dir, "trade_messages")

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+BOOLEAN = BooleanType()
 BYTES = BinaryType()
 DATE = DateType()
 DOUBLE = DoubleType()
@@ -73,6 +75,8 @@ ACTIVITY_SPELL = record(record(symbol=TEXT, first_time=TIME, last_time=TIME), _A
 
 # Topic messages and their JSON bodies.
 MESSAGE = record(topic_partition=LONG, topic_offset=LONG, appended_at=TIME, key=BYTES, value=BYTES)
+HEADERS = ArrayType(record(key=TEXT, value=BYTES))
+MESSAGE_WITH_HEADERS = record(MESSAGE, headers=HEADERS)
 CAPTURED_MESSAGE = record(record(message_id=LONG), MESSAGE)
 TRADE = record(
     type=TEXT,
@@ -85,7 +89,7 @@ TRADE = record(
     conditions=ArrayType(TEXT),
     key=TEXT,
 )
-REJECT = record(origin=TEXT, record_id=LONG, file_name=TEXT, element_no=INT, reason=TEXT, payload=TEXT)
+REJECT = record(origin=TEXT, record_id=LONG, file_name=TEXT, line_no=LONG, element_no=INT, reason=TEXT, payload=TEXT)
 SIGNAL_MESSAGE = subset(SIGNAL, "type", "symbol", "ts", "pct_change", "close", "vwap", "volume", "src")
 BAR_MESSAGE = record(**{f.name: TEXT if f.dataType in (DATE, TIME) else f.dataType for f in MINUTE_BAR})
 BAR_UPDATE = record(update_id=LONG, symbol=TEXT, window_start=TIME, emitted_at=TIME, payload=TEXT)

@@ -19,15 +19,19 @@ class ReadService:
 
     store: AnyStore
 
-    def get(self, path: str, **arguments: object) -> DataFrame:
+    def get(self, path: str, columns: Sequence[str] = (), **arguments: object) -> DataFrame:
         """Answer one request, such as ``get("/ts/ohlcv/1m", symbol="zqidx", field_name="vwap")``.
 
         The arguments are ``symbol``, ``date_text``, ``row_limit``, ``field_name``, ``signal_type``,
-        ``min_abs``, ``range_start`` and ``range_end``. A bad one raises ``ValueError``.
+        ``min_abs``, ``range_start`` and ``range_end``. A bad one raises ``ValueError``. With
+        ``columns``, the answer has only these.
         """
         endpoint = _endpoint(path)
         rows_of = partial(self.store.read_day, TABLES[endpoint.table])
-        return reads.answer_request(self.store.spark, endpoint, rows_of, **arguments)
+        answer = reads.answer_request(self.store.spark, endpoint, rows_of, **arguments)
+        if not set(columns) <= set(answer.columns):
+            raise ValueError(f"{path}: choose columns from {', '.join(answer.columns)}")
+        return answer.select(*(columns or answer.columns))
 
     def get_all(self, path: str, requests: DataFrame) -> DataFrame:
         """Answer all of a table's good requests to one endpoint."""

@@ -10,6 +10,7 @@ from tapemill.sources.topics import FileFeed
 DATASETS = {
     "trades": schemas.TRADE,
     "trade_messages": schemas.CAPTURED_MESSAGE,
+    "misdated_messages": schemas.CAPTURED_MESSAGE,
     "feed_frames": schemas.FEED_FRAME,
     "producer_runs": schemas.PRODUCER_RUN,
     "replay_lines": schemas.REPLAY_LINE,
@@ -20,39 +21,15 @@ DATASETS = {
     "read_requests": schemas.READ_REQUEST,
 }
 
-# Below this many bytes for each core, a dataset may have too few row groups to give every core a task.
-_BYTES_PER_CORE = 8 * 1024 * 1024
-
-# Less input than this is not worth a task of its own.
-_BYTES_PER_TASK = 64 * 1024
-
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole dataset, read with its declared schema."""
     return configure(spark).read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dataset for costly work on each row, spread over the cores if its own files would leave some idle.
-
-    JSON compresses so well that one small row group can hold a minute of parsing. Large datasets have
-    splits enough and are not shuffled.
-    """
-    rows, tasks = read_dataset(spark, data_dir, name), _spread_over(spark, data_dir, name)
-    return rows.repartition(tasks) if tasks else rows
-
-
 def dataset_feed(spark: SparkSession, data_dir: str, name: str) -> FileFeed:
-    """A dataset as a stream source, read where it lies and spread likewise."""
-    # A stream refuses the path of a single file but accepts a pattern, which also matches a folder.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return FileFeed(configure(spark), pattern, DATASETS[name], tasks=_spread_over(spark, data_dir, name))
-
-
-def _spread_over(spark: SparkSession, data_dir: str, name: str) -> int | None:
-    dataset = Location(spark, f"{data_dir}/{name}.parquet")
-    if not dataset.exists():
+    """A dataset as a stream source, read where it lies."""
+    if not Location(spark, f"{data_dir}/{name}.parquet").exists():
         raise FileNotFoundError(f"no dataset {name} in {data_dir}")
-    size, cores = dataset.size(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_PER_TASK)
-    return tasks if tasks > 1 and size < cores * _BYTES_PER_CORE else None
+    # A stream refuses the path of a single file but accepts a pattern, which also matches a folder.
+    return FileFeed(configure(spark), f"{data_dir}/{{{name}.parquet}}", DATASETS[name])

@@ -38,15 +38,18 @@ class Location:
             self._system.mkdirs(self._path)
 
     @contextmanager
-    def temporary_folder(self) -> Iterator["Location"]:
+    def temporary_folder(self, keep_on_error: bool = False) -> Iterator["Location"]:
         """Create the folder, which must be new, and remove it again when the block ends."""
         if self.exists():
             raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
+        keep = keep_on_error
         try:
             yield self
+            keep = False
         finally:
-            self._system.delete(self._path, True)
+            if not keep:
+                self._system.delete(self._path, True)
 
     def names(self, hidden: bool = False) -> list[str]:
         """The folder's entries in sorted order: those that Spark reads, or else those that it treats as hidden."""
@@ -59,6 +62,3 @@ class Location:
         """Give the file or folder a new name, which must be free."""
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
-
-    def set_modified(self, epoch_ms: int) -> None:
-        self._system.setTimes(self._path, epoch_ms, -1)

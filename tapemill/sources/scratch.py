@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tapemill.session import is_local
 from tapemill.sources.files import Location
@@ -36,8 +37,21 @@ def staged(frame: DataFrame, purpose: str, reader: SparkSession | None = None) -
     reader = reader or frame.sparkSession
     with Location(reader, workspace(reader, purpose)).temporary_folder() as folder:
         frame.write.parquet(folder.path, mode="append")
-        tasks = max(1, folder.size() // _BYTES_PER_TASK)
-        yield reader.read.schema(frame.schema).parquet(folder.path).coalesce(tasks)
+        yield read_back(folder, frame.schema)
+
+
+@contextmanager
+def staged_by(frame: DataFrame, column: str, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`staged`, with a folder for each value of ``column`` so that a filter on it reads no other."""
+    spark = frame.sparkSession
+    with Location(spark, workspace(spark, purpose)).temporary_folder() as folder:
+        frame.write.parquet(folder.path, mode="append", partitionBy=column)
+        yield spark.read.schema(frame.schema).parquet(folder.path)
+
+
+def read_back(folder: Location, schema: StructType) -> DataFrame:
+    """A table that was just written, in no more tasks than its size is worth."""
+    return folder.spark.read.schema(schema).parquet(folder.path).coalesce(max(1, folder.size() // _BYTES_PER_TASK))
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -1,153 +1,35 @@
-"""Keyed tables with upserts and expiry, as partitioned Parquet or in an external keyed database.
+"""The store: keyed tables in a folder of Parquet, or in an external keyed database."""
 
-A Parquet table is changed by rewriting the slices that a change touches, with Spark's dynamic
-partition overwrite. New files replace the old only when the whole write has succeeded, so lost
-executors do no harm and any write can be repeated. A table allows one writer at a time.
-"""
-
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill import schemas
-from tapemill.session import cached, no_rows, run_together
-from tapemill.sources.files import Location
+from tapemill.session import run_together
+from tapemill.sources.parquet_table import Table
 from tapemill.sources.tables import TableSpec
 
-_LAYOUT_PREFIX = "_slices-"
-
-
-class Table:
-    """One Parquet table. Only names of slices, a few per date, are ever collected from it."""
-
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark = spark
-        self.spec = spec
-        self.folder = Location(spark, path)
-        self._partitions = spec.layout.partition_columns
-
-    def create(self) -> None:
-        """Create the table if it is missing.
-
-        Every write starts here, so none can overwrite a folder that is not such a table, or miss
-        rows because the table is sliced differently.
-        """
-        marker = self.folder / f"{_LAYOUT_PREFIX}{self.spec.layout}"
-        if marker.exists():
-            return
-        for name in self.folder.names(hidden=True):
-            if name.startswith(_LAYOUT_PREFIX):
-                found = name.removeprefix(_LAYOUT_PREFIX)
-                raise ValueError(f"{self.folder.path} has slices of {found}, not {self.spec.layout}")
-        if self.folder.names():
-            raise ValueError(f"{self.folder.path} holds files but is not a table of this store")
-        marker.make_folder()
-
-    def read(self) -> DataFrame:
-        """All rows, none if the table is still missing. A filter on ``bucket_date`` prunes folders."""
-        return self._scan([self.folder.path] if self.folder.exists() else [])
-
-    def read_day(self, day: date) -> DataFrame:
-        """The rows of one date, without so much as listing the folders of other dates."""
-        return self._read_folders(self._existing([f"bucket_date={day}"]))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, which hold each key once, replacing stored rows with the same key entirely.
-
-        Rows are stamped with the time of this write unless they bring their own ``written_at``. The
-        first write creates the table. Later ones read ``rows`` several times, so cache them if costly.
-        """
-        self.create()
-        fresh = stamped(rows, self.spec)
-        if self.folder.names() and (occupied := self._existing(self._slices_of(rows))):
-            kept = self._read_folders(occupied).join(fresh, list(self.spec.key), "left_anti")
-            fresh = kept.unionByName(fresh)
-        self._overwrite(fresh)
-
-    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the slices that the rows of ``touching`` fall in by ``change`` of their stored rows.
-
-        ``change`` may drop rows, even all the rows of a slice or date.
-        """
-        self.create()
-        occupied = self._existing(self._slices_of(touching))
-        with cached(stamped(change(self._read_folders(occupied)), self.spec)) as rows:
-            filled = self._slices_of(rows)
-            if filled:
-                self._overwrite(rows)
-        self._overwrite_with_nothing(set(occupied) - set(filled))
-
-    def expire(self, written_up_to: datetime) -> None:
-        """Drop the rows last written at or before an instant. Slices without such rows stay as they are."""
-        expired = F.col("written_at") <= F.lit(written_up_to)
-        if self.folder.exists():
-            self.rewrite(self.read().where(expired), lambda rows: rows.where(~expired))
-
-    def _slices_of(self, rows: DataFrame) -> list[str]:
-        """The folders, relative to the table, in which the rows belong."""
-        slices = self.spec.layout.assign(rows).select(*self._partitions).distinct()
-        levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._partitions]
-        return sorted(row[0] for row in slices.select(F.concat_ws("/", *levels)).collect())
-
-    def _existing(self, folders: Iterable[str]) -> list[str]:
-        return [name for name in folders if (self.folder / name).exists()]
-
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        return self._scan([f"{self.folder.path}/{name}" for name in folders])
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        schema = schemas.stored(self.spec.schema)
-        if not paths:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schemas.record(schema, slice=schemas.INT))
-        return reader.option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        """Rebalancing splits a large slice over many tasks; sorting lets reads skip other symbols."""
-        laid_out = self.spec.layout.assign(rows).hint("rebalance", *self._partitions)
-        writer = laid_out.sortWithinPartitions(*self._partitions, *self.spec.key).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.folder.path, mode="overwrite", partitionBy=list(self._partitions)
-        )
-
-    def _overwrite_with_nothing(self, slices: set[str]) -> None:
-        """Dynamic overwrite skips slices that get no rows, so these are overwritten by name.
-
-        A date that loses all its slices takes a single write.
-        """
-        nothing = self.spec.layout.assign(self._scan([])).drop("bucket_date")
-        writes = []
-        for parent in {name.rpartition("/")[0] for name in slices} - {""}:
-            children = {f"{parent}/{name}" for name in (self.folder / parent).names()}
-            if children <= slices:
-                slices = slices - children
-                writer = nothing.write.option("partitionOverwriteMode", "static").partitionBy("slice")
-                writes.append(partial(writer.parquet, f"{self.folder.path}/{parent}", "overwrite"))
-        for name in slices:
-            writes.append(partial(nothing.drop("slice").write.parquet, f"{self.folder.path}/{name}", "overwrite"))
-        run_together(self.spark, *writes)
-
 
 @dataclass(frozen=True)
 class Store:
     """A folder of Parquet tables.
 
-    ``slice_minutes`` overrides the slice length by table name. Short slices make each trigger's upsert
-    cheap when there are very many symbols; long ones make fewer files.
+    ``names`` gives tables other names than their usual ones. ``slice_minutes`` sets, by usual name, the
+    longest slice that a write makes. It can differ from write to write.
     """
 
     spark: SparkSession
     root: str
     slice_minutes: Mapping[str, int] = field(default_factory=dict)
+    names: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, spec: TableSpec) -> Table:
         if spec.name in self.slice_minutes:
             spec = replace(spec, layout=replace(spec.layout, minutes=self.slice_minutes[spec.name]))
-        return Table(self.spark, f"{self.root}/{spec.name}", spec)
+        return Table(self.spark, f"{self.root}/{self.names.get(spec.name, spec.name)}", spec)
 
     def create(self, *specs: TableSpec) -> None:
         """Create the tables that are missing; existing ones keep their rows."""
@@ -158,7 +40,7 @@ class Store:
         return self.table(spec).read()
 
     def read_day(self, spec: TableSpec, day: date) -> DataFrame:
-        return self.table(spec).read_day(day)
+        return self.table(spec).read_days(day)
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         self.table(spec).upsert(rows)
@@ -168,23 +50,26 @@ class Store:
 class ConnectorStore:
     """Tables in a database where writing a key replaces its row, reached through a Spark connector.
 
-    An upsert costs only the changed rows here, which suits very short triggers. The database holds
-    the table definitions and applies expiry itself. The table's name is passed as option ``table``.
+    The database holds the table definitions and applies expiry itself. A table's name is passed as
+    option ``table``; ``names`` gives tables other names than their usual ones.
     """
 
     spark: SparkSession
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    names: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.load(format=self.format, table=spec.name, **self.options)
+        return self.spark.read.load(format=self.format, **self._options_for(spec))
 
     def read_day(self, spec: TableSpec, day: date) -> DataFrame:
         return self.read(spec).where(F.col("bucket_date") == F.lit(day))
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
-        writer = rows.select(*spec.schema.names).write
-        writer.save(format=self.format, mode="append", table=spec.name, **self.options)
+        rows.select(*spec.schema.names).write.save(format=self.format, mode="append", **self._options_for(spec))
+
+    def _options_for(self, spec: TableSpec) -> dict[str, str]:
+        return {**self.options, "table": self.names.get(spec.name, spec.name)}
 
 
 AnyStore = Store | ConnectorStore
@@ -193,12 +78,3 @@ AnyStore = Store | ConnectorStore
 def upsert_together(store: AnyStore, *changes: tuple[TableSpec, DataFrame]) -> None:
     """Upsert into several tables side by side."""
     run_together(store.spark, *[partial(store.upsert, spec, rows) for spec, rows in changes])
-
-
-def stamped(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """``rows`` in the table's declared columns and types, with a write time."""
-    if "written_at" not in rows.columns:
-        rows = rows.withColumn("written_at", F.lit(datetime.now(UTC)))
-    return rows.selectExpr(
-        *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schemas.stored(spec.schema)]
-    )

@@ -1,20 +1,33 @@
 """What the store's tables hold: schema, key, folder layout and time to live."""
 
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapemill import schemas
-from tapemill.functions.clock import MINUTES_PER_DAY, minute_of_day
+from tapemill.functions.clock import MINUTE, MINUTES_PER_DAY, period_number
+
+_EPOCH = date(1970, 1, 1)
+
+# The newest minutes of a write, which the next trigger of a stream is likely to revise.
+_OPEN_MINUTES = 2
 
 
 @dataclass(frozen=True)
 class ByTime:
-    """A folder per UTC date, cut into slices of ``minutes`` so that an upsert need not rewrite a day."""
+    """A folder per UTC date, cut into slices so that an upsert need not rewrite a day.
+
+    A row's *place* is its minute since the epoch. A slice is named after the minute of the day at which
+    it starts and reaches up to the next slice, so the folder names alone tell where a row is. A write
+    makes no slice longer than ``minutes``, and cuts around its own rows. A stream thus finds its open
+    minutes in slices of their own, however much else is stored.
+    """
 
     column: str
     minutes: int
@@ -24,31 +37,64 @@ class ByTime:
         if not 1 <= self.minutes <= MINUTES_PER_DAY:
             raise ValueError(f"a slice lasts from 1 to {MINUTES_PER_DAY} minutes, not {self.minutes}")
 
-    def __str__(self) -> str:
-        return f"{self.minutes}-minutes"
+    def place(self) -> Column:
+        return period_number(self.column, MINUTE)
+
+    def locate(self, place: int) -> tuple[str, int]:
+        """The folder that holds a place's slice, and the place's number within that folder."""
+        day, minute = divmod(place, MINUTES_PER_DAY)
+        return f"bucket_date={_EPOCH + timedelta(days=day)}", minute
+
+    def holder(self, place: int, starts: Sequence[int]) -> int | None:
+        """Which of the slices with these sorted starts covers the place, if any."""
+        at = bisect_right(starts, place) - 1
+        return starts[at] if at >= 0 and starts[at] // MINUTES_PER_DAY == place // MINUTES_PER_DAY else None
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("slice", minute_of_day(self.column, self.minutes))
+    def wanted_start(self, place: int, changed: range) -> int:
+        """Where the place's slice should start after a write that changes this stretch of places."""
+        cuts = changed.start, changed[-_OPEN_MINUTES:].start, changed.stop
+        return max([place - place % MINUTES_PER_DAY % self.minutes, *(cut for cut in cuts if cut <= place)])
 
 
 @dataclass(frozen=True)
 class ByHash:
-    """A fixed number of slices, for a table whose rows belong to no date."""
+    """A fixed number of slices, for a table whose rows belong to no date. A row's place is its slice."""
 
     column: str
     slices: int
     partition_columns: ClassVar[tuple[str, ...]] = ("slice",)
 
-    def __str__(self) -> str:
-        return f"{self.slices}-hashed"
+    def place(self) -> Column:
+        return F.pmod(F.xxhash64(self.column), F.lit(self.slices))
+
+    def locate(self, place: int) -> tuple[str, int]:
+        return "", place
+
+    def holder(self, place: int, starts: Sequence[int]) -> int | None:
+        return place if place in starts else None
+
+    def wanted_start(self, place: int, changed: range) -> int:
+        return place
+
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("slice", F.pmod(F.xxhash64(self.column), F.lit(self.slices)).cast("int"))
+def slice_starts(
+    layout: ByTime | ByHash, places: Iterable[int], covering: Sequence[int], changed: range
+) -> dict[int, int]:
+    """The start of the slice that each place is written to. Covering slices keep their first rows, so none empties."""
+    starts, last = {}, None
+    for place in sorted(places):
+        holder, wanted = layout.holder(place, covering), layout.wanted_start(place, changed)
+        if holder is not None and (last is None or last < holder):
+            starts[place] = holder
+        else:
+            starts[place] = starts[last] if last is not None and wanted <= last else wanted
+        last = place
+    return starts
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's definition. Its layout is fixed once the table is created."""
+    """A table's definition."""
 
     name: str
     schema: StructType

@@ -1,23 +1,29 @@
 """Stream sources and message topics, on Kafka or in folders of Parquet files.
 
-Both kinds of topic take ``(key, value)`` rows and give back rows of :data:`tapemill.schemas.MESSAGE`,
-so every job runs on either.
+Both kinds of topic take ``(key, value)`` rows, with ``headers`` if they have any, and give back rows of
+:data:`tapemill.schemas.MESSAGE`, so every job runs on either.
 """
 
+import logging
+import time
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapemill import schemas
 from tapemill.sources.files import Location
 
-# About what a trade message takes up in a Parquet file.
-BYTES_PER_MESSAGE = 64
+log = logging.getLogger(__name__)
+
+# A micro-batch takes whole files, so this is the lowest rate cap that an ordered folder topic can keep.
+ROWS_PER_FILE = 5_000
+
+_TIME_ORDERED, _UNORDERED = "_time-ordered-files-of-", "_unordered"
 
 # Kafka producer settings: acknowledged by every replica, free of retry duplicates, batched, compressed.
 PRODUCER_OPTIONS = {
@@ -43,36 +49,39 @@ class Feed(Protocol):
 class Topic(Feed, Protocol):
     """A feed of keyed messages that jobs can also publish to."""
 
-    def read(self) -> DataFrame:
+    def read(self, headers: bool = False) -> DataFrame:
         """Every message that the topic holds now."""
 
-    def publish(self, messages: DataFrame, segment: str | None = None) -> None:
-        """Append ``(key, value)`` rows. A retried write passes the same ``segment`` name again."""
+    def publish(self, messages: DataFrame, segment: str | None = None, time_ordered: bool = False) -> None:
+        """Append messages, each task's in their order. A retried write passes the same ``segment`` name again.
+
+        ``time_ordered`` promises that they are a step of :func:`tapemill.sources.ordering.steps_in_time`.
+        """
 
 
 @dataclass(frozen=True)
 class FileFeed:
-    """Parquet files that appear under a path.
+    """Parquet files that appear under a path. A micro-batch takes whole files, oldest first.
 
-    A micro-batch takes whole files, at least one. A rate cap is strict if no file is longer than
-    ``rows_per_file``; without that bound it is estimated from the sizes of the files. With ``tasks``,
-    each micro-batch is spread evenly over that many.
+    ``rows_per_file`` promises that no file is longer and that they were written in the order of their
+    rows' times. Only then does a rate cap apply. Otherwise the first files taken would move the cutoff
+    and make most others late, so each trigger takes all that is there.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     rows_per_file: int | None = None
-    tasks: int | None = None
 
     def read_stream(self, start: str, max_rows: int | None) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if max_rows and self.rows_per_file:
-            reader = reader.option("maxFilesPerTrigger", max(1, max_rows // self.rows_per_file))
+        if max_rows and not self.rows_per_file:
+            log.warning("%s is not known to be in time order, so it is read without a rate cap", self.path)
         elif max_rows:
-            reader = reader.option("maxBytesPerTrigger", max_rows * BYTES_PER_MESSAGE)
-        rows = reader.parquet(self.path)
-        return rows.repartition(self.tasks) if self.tasks else rows
+            if max_rows < self.rows_per_file:
+                raise ValueError(f"{self.path} has files of {self.rows_per_file} messages, above the cap of {max_rows}")
+            reader = reader.option("maxFilesPerTrigger", max_rows // self.rows_per_file)
+        return reader.parquet(self.path)
 
     def skipping_stream(self) -> DataFrame:
         """The files are recorded as read, but a filter on their metadata keeps them from being opened."""
@@ -83,37 +92,53 @@ class FolderTopic:
     """A topic without a broker: a folder with one sub-folder, or segment, for each write.
 
     A segment is written under a hidden name and then renamed. Where renames are atomic, as on HDFS
-    and POSIX file systems, readers see all of it or none, and a retried write adds nothing.
+    and POSIX file systems, readers see all of it or none, and a retried write adds nothing. Within a
+    segment, a message's partition is the task that wrote it and its offset is its place in that task.
+
+    Time-ordered messages go in files of ``rows_per_file``. Marks in the folder tell readers whether all are so.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_file: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
         self.rows_per_file = rows_per_file
         self.folder = Location(spark, path)
         self.folder.make_folder()
-        self._files = FileFeed(spark, self.folder.path, schemas.MESSAGE, rows_per_file)
+        self._files = FileFeed(spark, self.folder.path, schemas.MESSAGE)
 
     def read_stream(self, start: str, max_rows: int | None) -> DataFrame:
-        return self._files.read_stream(start, max_rows)
+        marks = self.folder.names(hidden=True)
+        lengths = [int(name.removeprefix(_TIME_ORDERED)) for name in marks if name.startswith(_TIME_ORDERED)]
+        longest = None if _UNORDERED in marks else max(lengths, default=None)
+        return replace(self._files, rows_per_file=longest).read_stream(start, max_rows)
 
     def skipping_stream(self) -> DataFrame:
         return self._files.skipping_stream()
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(schemas.MESSAGE).parquet(self.folder.path, recursiveFileLookup=True)
+    def read(self, headers: bool = False) -> DataFrame:
+        schema = schemas.MESSAGE_WITH_HEADERS if headers else schemas.MESSAGE
+        return self.spark.read.schema(schema).parquet(self.folder.path, recursiveFileLookup=True)
+
+    def publish(self, messages: DataFrame, segment: str | None = None, time_ordered: bool = False) -> None:
+        task = F.spark_partition_id().cast("long")
+        # The increasing id has the task in its upper bits and the row's place in the lower 33.
+        place = {"topic_partition": task, "topic_offset": F.monotonically_increasing_id() - F.shiftleft(task, 33)}
+        records = _as_bytes(messages).withColumns({**place, "appended_at": F.current_timestamp()})
+        self.append(records, segment, time_ordered)
 
-    def publish(self, messages: DataFrame, segment: str | None = None) -> None:
-        target = self.folder / (segment or uuid.uuid4().hex)
+    def append(self, records: DataFrame, segment: str | None = None, time_ordered: bool = False) -> None:
+        """Like :meth:`publish`, for messages that bring their own place and time of arrival."""
+        target = self.folder / (segment or _next_segment())
         if target.exists():
             return
         pending = self.folder / f"_pending-{uuid.uuid4().hex}"
-        stamped = _as_bytes(messages).withColumn("appended_at", F.current_timestamp())
-        stamped.write.option("maxRecordsPerFile", self.rows_per_file or 0).parquet(pending.path)
+        records.write.option("maxRecordsPerFile", self.rows_per_file if time_ordered else 0).parquet(pending.path)
+        (self.folder / (f"{_TIME_ORDERED}{self.rows_per_file}" if time_ordered else _UNORDERED)).make_folder()
         pending.move_to(target)
 
     def adopt(self, messages: Location) -> None:
         """Take a finished folder of messages, on the same file system, as the next segment."""
-        messages.move_to(self.folder / uuid.uuid4().hex)
+        (self.folder / _UNORDERED).make_folder()
+        messages.move_to(self.folder / _next_segment())
 
 
 @dataclass(frozen=True)
@@ -144,10 +169,11 @@ class KafkaTopic:
     def skipping_stream(self) -> None:
         return None
 
-    def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.load(format="kafka", **self.consumer_options("earliest")))
+    def read(self, headers: bool = False) -> DataFrame:
+        records = self.spark.read.load(format="kafka", includeHeaders=headers, **self.consumer_options("earliest"))
+        return from_kafka(records)
 
-    def publish(self, messages: DataFrame, segment: str | None = None) -> None:
+    def publish(self, messages: DataFrame, segment: str | None = None, time_ordered: bool = False) -> None:
         _as_bytes(messages).write.save(format="kafka", mode="append", **self.producer_options())
 
 
@@ -159,8 +185,25 @@ def from_kafka(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("appended_at"),
         "key",
         "value",
+        *{"headers"}.intersection(records.columns),
     )
 
 
+def as_headers(*columns: str) -> Column:
+    """The columns as the ``headers`` of a message, each under its name and as text."""
+    pairs = [F.struct(F.lit(name).alias("key"), F.col(name).cast("string").alias("value")) for name in columns]
+    return F.array(*pairs).cast(schemas.HEADERS).alias("headers")
+
+
+def header(name: str, kind: str = "string") -> Column:
+    """The value of a message's header, null if it has none of that name."""
+    return F.try_element_at(F.map_from_entries("headers"), F.lit(name)).cast("string").cast(kind).alias(name)
+
+
 def _as_bytes(messages: DataFrame) -> DataFrame:
-    return messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+    headers = {"headers"}.intersection(messages.columns)
+    return messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"), *headers)
+
+
+def _next_segment() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapemill.jobs.publish import publish
+from tapemill.jobs.publish import Order, publish
 from tapemill.operators.ingest import IngestCounts, dispatch_payloads
 from tapemill.operators.watchlists import DEFAULT_WATCHLIST
 from tapemill.sources.topics import Feed, Topic
@@ -32,7 +32,7 @@ def start_live_ingest(
     def ingest(batch: Batch) -> None:
         payloads = batch.rows.select(F.col("frame_id").alias("record_id"), "run_id", "payload")
         dispatches = dispatch_payloads(payloads, "live", read_runs(), default_watchlist, keep_conditions)
-        counts = publish(dispatches, trades, errors, batch.segment)
+        counts = publish(dispatches, trades, errors, Order.ANY, batch.segment)
         if report is not None:
             report(counts)
 

@@ -26,7 +26,8 @@ class StreamSettings:
             again with the same folder carries on where it stopped.
         start: Where a job without a checkpoint begins, ``earliest`` or ``latest``.
         trigger: The time between micro-batches. ``None`` processes what is there now and then stops.
-        max_rows: The most messages in one micro-batch, or ``None`` for no cap.
+        max_rows: The most messages in one micro-batch, or ``None`` for no cap. Files are capped only if
+            they were published in time order, since a cap would make most others late.
         lateness_seconds: How far a trade may be behind the newest trade of earlier micro-batches.
         state_partitions: How many ways state is split, which is fixed at the first start. By default
             the session's shuffle partitions, and on a single machine at most one per core.

@@ -5,10 +5,12 @@ import pytest
 from tapemill import cli, schemas
 from tapemill.operators.messages import decode_trades
 from tapemill.sources import tables
+from tapemill.sources.datasets import read_dataset
+from tapemill.sources.recordings import write_recordings
 from tapemill.sources.store import ConnectorStore
 from tapemill.sources.topics import KafkaTopic
 from tapemill.streaming.runtime import StreamSettings
-from tests.builders import NOON_MS, element, envelope, feed_frames, frame, rows, trade
+from tests.builders import NOON_MS, at, data_files, element, envelope, feed_frames, frame, messages, rows, trade
 
 ONCE = "--checkpoints {0}/checkpoints --start earliest --once --state-partitions 2"
 
@@ -38,11 +40,44 @@ def test_from_recorded_files_to_answers_and_expiry(run, tmp_path, new_topic):
     ]
     assert new_topic("signals").read().count() == 1
 
+    run("compact --store {0}/store")
+    assert run(f"read /ohlcv/1m {reading} --limit 1 --columns close,trade_count") == [{"close": 104.0, "trade_count": 1}]
+
     run("expire --store {0}/store --keep-days bars_1m=0")
     assert run(f"read /ohlcv/1m {reading}") == []
     assert [alert["pct_change"] for alert in run(f"read /signals/recent {reading}")] == [0.03]
 
 
+@pytest.mark.parametrize(("cap", "triggers"), [("", 8), ("--max-rows 0", 1)])
+def test_a_replay_loses_nothing_with_or_without_the_cap(spark, run, tmp_path, store, large_data_dir, cap, triggers):
+    write_recordings(read_dataset(spark, large_data_dir, "replay_lines"), str(tmp_path / "tapes"))
+    [published] = run("replay --recordings {0}/tapes --trades {0}/trades --errors {0}/errors")
+    reports = run(f"market --trades {{0}}/trades --store {{0}}/store {ONCE} {cap}")
+    assert len(reports) == triggers and (cap or max(report["messages"] for report in reports) <= 5_000)
+    assert sum(report["messages"] for report in reports) == published["sent"]
+    assert not any(report["late"] for report in reports)
+    minutes = rows(store.read(tables.BARS_1M), "trade_count")
+    assert (sum(minutes), len(minutes), store.read(tables.SIGNALS).count()) == (31_737, 5_055, 86)
+
+
+def test_a_finished_replay_into_the_market_is_not_repeated(run, tmp_path):
+    (tmp_path / "tapes").mkdir()
+    (tmp_path / "tapes" / "day.jsonl").write_text(envelope(element(t=NOON_MS + 600_000), element()))
+    line = "replay-market --recordings {0}/tapes --trades {0}/trades --errors {0}/errors --progress {0}/progress"
+    line += " --store {0}/store --table-name bars_1m=candles --rows-per-file 1 --max-rows 1 " + ONCE
+    assert run(line) == run(line) == [{"messages": 2, "unusable": 0, "late": 0, "repeated": 0, "accepted": 2}]
+    assert len(data_files(tmp_path / "store" / "candles")) == 2
+
+
+def test_late_trades_are_set_aside_and_folded_in(spark, run, store, new_topic):
+    for record in (trade(600), trade(1)):
+        new_topic("trades").publish(messages(spark, [record]))
+        run("market --trades {0}/trades --store {0}/store --set-aside {0}/aside --accounts {0}/accounts " + ONCE)
+    assert run("correct --store {0}/store --set-aside {0}/aside") == [{"corrected": {"none": 1}}]
+    assert rows(store.read(tables.BARS_1M), "window_start") == [at(0), at(10)]
+    assert run("repair --store {0}/store") == [{"unrepaired": {}}]
+
+
 def test_an_archive_reaches_the_store_directly_or_through_the_change_feed(spark, run, tmp_path, store):
     frame(spark, schemas.TRADE, [trade(1, 100.0), trade(2, 101.0)]).write.parquet(str(tmp_path / "archive"))
     reading = "--symbol AAA --date 2025-03-06"
@@ -82,6 +117,7 @@ def test_defaults_and_external_systems(spark):
     "line",
     [
         "read /ohlcv/1m --store {0} --symbol AAA --limit 0",
+        "read /ohlcv/1m --store {0} --symbol AAA --columns nothing",
         "expire --store {0} --keep-days nowhere=1",
         "replay --recordings {0} --trades kafka://no-topic --errors {0}",
     ],

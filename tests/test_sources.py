@@ -3,17 +3,20 @@ from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tapemill import schemas
+from tapemill.operators.components import component_roots
 from tapemill.session import overridden, run_together
 from tapemill.sources import scratch
 from tapemill.sources.datasets import dataset_feed
 from tapemill.sources.files import Location
+from tapemill.sources.ordering import steps_as_recorded, steps_in_time
 from tapemill.sources.store import ConnectorStore
 from tapemill.sources.tables import BARS_1M
 from tapemill.sources.topics import KafkaTopic
-from tests.builders import bar, messages, rows, stored_bars
+from tests.builders import bar, in_order, messages, rows, stored_bars
 
 
 def test_a_retried_segment_is_published_once(spark, new_topic):
@@ -32,6 +35,20 @@ def test_an_unfinished_segment_is_invisible(spark, new_topic):
     assert rows(topic.read(), "value") == [b"a"]
 
 
+def test_only_runs_that_are_close_in_time_are_written_side_by_side(spark):
+    times = spark.range(60).withColumn("time_ms", F.when(F.col("id") < 35, 0).otherwise(F.col("id") * 1_000))
+    steps = steps_in_time(times.repartition(3), F.col("time_ms"), ["id"], rows_per_run=10, max_disorder_ms=500)
+    written = [in_order(step.withColumn("task", F.spark_partition_id()), "id", "task") for step in steps]
+    assert [len({task for _, task in step}) for step in written] == [3, 1, 1, 1]
+    assert [number for step in [sorted(written[0]), *written[1:]] for number, _ in step] == list(range(60))
+
+
+def test_a_long_recording_is_published_a_bounded_stretch_at_a_time(spark):
+    origin = "'a' AS file_name", "'AAA' AS key", "id DIV 2 AS line_no", "0 AS record_id", "id % 2 AS element_no"
+    steps = steps_as_recorded(spark.range(50).selectExpr("id", *origin).repartition(3), lines_per_step=10)
+    assert [in_order(step, "id") for step in steps] == [list(range(start, min(start + 20, 50))) for start in (0, 20, 40)]
+
+
 def test_kafka_streams_get_position_cap_and_security_options(spark):
     topic = KafkaTopic(spark, "broker.invalid:9092", "trades", {"kafka.security.protocol": "SASL_SSL"})
     records = spark.sql("SELECT X'41' key, X'42' value, 3 partition, 7L offset, current_timestamp() timestamp")
@@ -55,10 +72,11 @@ def test_kafka_writes_wait_for_all_replicas(spark):
     assert {"format": "kafka", "topic": "signals", "kafka.acks": "all"}.items() <= save.call_args.kwargs.items()
 
 
-def test_a_connector_store_appends_to_the_named_table(spark):
+@pytest.mark.parametrize(("names", "table"), [({}, "bars_1m"), ({"bars_1m": "candles"}, "candles")])
+def test_a_connector_store_appends_to_the_named_table(spark, names, table):
     with patch.object(DataFrameWriter, "save") as save:
-        ConnectorStore(spark, "keyed", {"keyspace": "market"}).upsert(BARS_1M, stored_bars(spark, [bar()]))
-    assert save.call_args.kwargs == {"format": "keyed", "mode": "append", "table": "bars_1m", "keyspace": "market"}
+        ConnectorStore(spark, "keyed", {"keyspace": "market"}, names).upsert(BARS_1M, stored_bars(spark, [bar()]))
+    assert save.call_args.kwargs == {"format": "keyed", "mode": "append", "table": table, "keyspace": "market"}
 
 
 def test_a_missing_dataset_is_an_error_not_an_empty_stream(spark, tmp_path):
@@ -84,6 +102,12 @@ def test_a_staged_table_is_gone_after_its_block(spark):
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_connected_components_leave_only_their_result_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda session: str(tmp_path))
+    roots = component_roots(spark.range(8).selectExpr("id + 1 AS node", "id AS parent"))
+    assert rows(roots, "parent") == [0] * 8 and len(list(tmp_path.iterdir())) == 1
+
+
 def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).temporary_folder():
         pass

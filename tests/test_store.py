@@ -1,16 +1,21 @@
 import json
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tapemill import schemas
 from tapemill.jobs import maintenance
 from tapemill.operators import changelog
-from tapemill.sources.tables import BARS_1M, BARS_1S, INDICATORS_1M, SIGNALS, TRADES_RAW
-from tests.builders import NOON, at, bar, data_files, frame, plan_text, rows, signal, stored_bars, trade
+from tapemill.operators.reconcile import reconcile_signals
+from tapemill.sources.parquet_table import Table
+from tapemill.sources.tables import BARS_1M, BARS_1S, INDICATORS_1M, SIGNALS, TRADES_RAW, ByTime, slice_starts
+from tests.builders import NOON, at, bar, data_files, frame, in_order, plan_text, rows, signal, stored_bars, trade
 
 DAY = 1_440
 
@@ -51,15 +56,88 @@ def test_upsert_replaces_whole_rows_and_spares_other_slices(spark, store):
     assert len(spared) == 2 and spared <= data_files(store.root)
 
 
-def test_slices_can_be_shortened_but_only_for_a_new_table(spark, store):
-    fine = replace(store, slice_minutes={BARS_1M.name: 1})
-    fine.upsert(BARS_1M, stored_bars(spark, [bar(0), bar(1)]))
+def test_the_slice_length_can_change_from_write_to_write(spark, store):
+    replace(store, slice_minutes={BARS_1M.name: 1}).upsert(BARS_1M, stored_bars(spark, map(bar, range(5))))
     before = data_files(store.root)
-    fine.upsert(BARS_1M, stored_bars(spark, [bar(1, 11.0)]))
-    with pytest.raises(ValueError, match="slices of 1-minutes"):
-        store.upsert(BARS_1M, stored_bars(spark, [bar(1, 12.0)]))
-    assert len(before & data_files(store.root)) == 1
-    assert rows(store.read(BARS_1M), "close") == [10.0, 11.0]
+    store.upsert(BARS_1M, stored_bars(spark, [bar(1, 11.0)]))
+    assert len(before & data_files(store.root)) == 4
+    assert rows(store.read(BARS_1M), "close") == [10.0] * 4 + [11.0]
+
+
+def test_an_upsert_rewrites_only_the_minutes_near_its_rows(spark, store):
+    def rewritten(minute):
+        before = data_files(store.root)
+        store.upsert(BARS_1M, stored_bars(spark, [bar(minute, 11.0)]))
+        return sorted(set(rows(spark.read.parquet(*data_files(store.root) - before), "window_start")))
+
+    store.upsert(BARS_1M, stored_bars(spark, [bar(n, symbol=name) for n in range(200) for name in ("AAA", "BBB")]))
+    assert rewritten(199) == [at(198), at(199)]
+    assert [rewritten(minute) for minute in (199, 200, 200)] == [[at(199)], [at(200)], [at(200)]]
+    assert len(rewritten(100)) > 100 and rewritten(100) == [at(100)]
+    assert store.read(BARS_1M).count() == 401
+
+
+@given(st.lists(st.sets(st.integers(DAY - 40, DAY + 40), min_size=1, max_size=6), max_size=8))
+def test_slices_always_tell_where_a_minute_is_and_none_is_left_empty(writes):
+    layout, homes = ByTime("window_start", 30), {}
+    for places in writes:
+        existing = sorted(set(homes.values()))
+        covering = sorted({layout.holder(place, existing) for place in places} - {None})
+        held = {place for place, start in homes.items() if start in covering}
+        homes |= slice_starts(layout, places | held, covering, range(min(places), max(places) + 1))
+        assert set(existing) <= set(homes.values())
+        assert all(layout.holder(place, sorted(set(homes.values()))) == start for place, start in homes.items())
+
+
+@pytest.mark.parametrize("step", ["_overwrite", "_overwrite_day"])
+def test_a_crash_during_the_swap_loses_no_row(spark, store, monkeypatch, step):
+    def write():
+        store.upsert(BARS_1M, stored_bars(spark, [bar(1, 11.0)]))
+        maintenance.compact(store, at(DAY), [BARS_1M])
+
+    def crash_with_the_old_files_gone(table, *_):
+        table._overwrite_with_nothing([NOON.date()])
+        raise RuntimeError("application killed")
+
+    store.upsert(BARS_1M, stored_bars(spark, [bar(0), bar(1), bar(1, symbol="BBB")]))
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(Table, step, crash_with_the_old_files_gone)
+        write()
+    assert store.read(BARS_1M).isEmpty()
+    write()
+    assert rows(store.read(BARS_1M), "symbol", "close") == [("AAA", 10.0), ("AAA", 11.0), ("BBB", 10.0)]
+
+
+def test_compaction_merges_finished_days_only_and_changes_no_value(spark, store):
+    records = [bar(n, None, symbol) for n in (2, -600, 300, DAY, DAY + 300, -DAY) for symbol in ("BBB", "AAA")]
+    store.upsert(BARS_1M, stored_bars(spark, records))
+    before, spared = rows(store.read(BARS_1M)), day_files(store, BARS_1M, DAY) | day_files(store, BARS_1M, -DAY)
+
+    maintenance.compact(store, at(DAY))
+    after_first_run = data_files(store.root)
+    maintenance.compact(store, at(DAY))
+
+    keys = in_order(store.read_day(BARS_1M, NOON.date()), *BARS_1M.key)
+    assert rows(store.read(BARS_1M)) == before and keys == sorted(keys)
+    assert len(after_first_run - spared) == 1 and spared <= after_first_run == data_files(store.root)
+    store.upsert(BARS_1M, stored_bars(spark, [bar(2, 12.0)]))
+    assert rows(store.read(BARS_1M), "close") == [None] * 11 + [12.0]
+
+
+def test_compaction_keeps_the_old_files_if_its_copy_is_faulty(spark, store, monkeypatch):
+    store.upsert(BARS_1M, stored_bars(spark, [bar(0), bar(300)]))
+    before, saved_rows = day_files(store, BARS_1M, 0), Table._saved_rows
+    monkeypatch.setattr(Table, "_saved_rows", lambda table, swap: saved_rows(table, swap).withColumn("low", F.lit(1.0)))
+    with pytest.raises(OSError, match="differs"):
+        maintenance.compact(store, at(DAY), [BARS_1M])
+    store.create(BARS_1M)
+    assert day_files(store, BARS_1M, 0) == before
+
+
+def test_tables_can_have_other_names(spark, store):
+    renamed = replace(store, names={BARS_1M.name: "candles"})
+    renamed.upsert(BARS_1M, stored_bars(spark, [bar(0)]))
+    assert renamed.read(BARS_1M).count() == 1 and data_files(store.root) == data_files(f"{store.root}/candles")
 
 
 def test_a_folder_that_the_store_did_not_create_is_never_overwritten(spark, store):
@@ -119,7 +197,7 @@ def test_expiry_counts_from_the_last_write(spark, store):
 
     assert rows(store.read(BARS_1M), "window_start") == [at(-2 * DAY), at(-DAY + 1)]
     assert store.read(SIGNALS).count() == 1
-    assert day_files(store, BARS_1M, -3 * DAY) == set()
+    assert not Path(store.root, BARS_1M.name, f"bucket_date={at(-3 * DAY).date()}").exists()
     assert day_files(store, BARS_1M, -2 * DAY) == untouched
     assert data_files(store.root) == after_first_run
 
@@ -155,17 +233,59 @@ def test_backfill_fills_all_four_tables_and_can_be_repeated(spark, store):
 def test_repair_restores_partial_and_lost_minutes_only(spark, store):
     seconds = [bar(minute + part, close) for minute in range(4) for part, close in ((0, 100.0), (0.5, 102.0))]
     store.upsert(BARS_1S, stored_bars(spark, [*seconds, bar(3.75, None)]))
-    store.upsert(BARS_1M, stored_bars(spark, [bar(0, 102.0), bar(2, 7.0, trade_count=2), bar(3, 8.0)]))
+    store.upsert(BARS_1M, stored_bars(spark, [bar(0, 102.0), bar(2, 7.0, trade_count=2), bar(3, 8.0), bar(4)]))
 
-    maintenance.repair_minutes(store)
+    left = maintenance.repair_minutes(store)
 
     assert rows(store.read(BARS_1M), "window_start", "open", "vwap", "trade_count") == [
         (at(0), 100.0, 101.0, 2),
         (at(1), 100.0, 101.0, 2),
         (at(2), 7.0, 7.0, 2),
         (at(3), 8.0, 8.0, 1),
+        (at(4), 10.0, 10.0, 1),
     ]
     assert rows(store.read(SIGNALS), "ts") == [at(0), at(1)]
+    assert rows(left, "window_start", "reason") == [
+        (at(2), "no_trades_to_add"),
+        (at(3), "incomplete_seconds"),
+        (at(4), "no_second_bars"),
+    ]
+
+
+def test_repair_withdraws_the_alert_of_a_partial_bar(spark, store):
+    seconds = [bar(minute + part, close) for minute in (0, 1) for part, close in ((0, 102.0), (0.3, 100.0), (0.5, 102.0))]
+    partial = [bar(minute, 102.0, open=100.0, trade_count=2, pct_change_1m=0.02) for minute in (0, 1)]
+    store.upsert(BARS_1S, stored_bars(spark, seconds))
+    store.upsert(BARS_1M, stored_bars(spark, partial))
+    store.upsert(SIGNALS, frame(spark, schemas.SIGNAL, [signal(0), signal(1, type="volume_spike")]))
+
+    assert maintenance.repair_minutes(store).isEmpty()
+
+    assert rows(store.read(SIGNALS), "type") == ["volume_spike"]
+    assert reconcile_signals(store.read(SIGNALS), store.read(BARS_1M)).isEmpty()
+
+
+def test_late_trades_correct_bars_and_alerts_once(spark, store):
+    def ticks(*pairs):
+        return frame(spark, schemas.TRADE, [trade(*pair) for pair in pairs])
+
+    in_time = ticks((1, 100.0), (30, 102.0), (61, 100.0), (121, 100.0), (150, 102.0), (181, 100.0))
+    maintenance.backfill(in_time.unionByName(ticks((301, 100.0))), store)
+    maintenance.archive_trades(in_time, store)
+    # In turn: a move reverts, one appears, one grows; a copy; a new minute; a minute without its raw trades.
+    late = ticks((50, 100.0), (90, 98.0), (170, 104.0), (181, 100.0), (241, 100.0), (302, 1.0), (303, 1.0))
+
+    corrected = maintenance.fold_in_late_trades(late, store)
+
+    assert rows(corrected, "window_start", "added_trades", "alert") == [
+        (at(minute), 1, alert) for minute, alert in ((0, "withdrawn"), (1, "raised"), (2, "kept"), (4, "none"))
+    ]
+    assert rows(store.read(SIGNALS), "ts", "pct_change") == [(at(1), -0.02), (at(2), 0.04)]
+    assert [count for _, count in rows(store.read(BARS_1M), "window_start", "trade_count")] == [3, 2, 3, 1, 1, 1]
+    assert (at(1), 99.0) in rows(store.read(INDICATORS_1M), "window_start", "vwap_1m")
+    assert store.read(BARS_1S).count() == 11
+    files = data_files(store.root)
+    assert maintenance.fold_in_late_trades(late, store).isEmpty() and data_files(store.root) == files
 
 
 def test_archiving_overlapping_batches_keeps_each_trade_once(spark, store):

@@ -1,5 +1,6 @@
 import time
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,19 +11,24 @@ from tapemill import schemas
 from tapemill.operators import changelog
 from tapemill.operators.ingest import IngestCounts
 from tapemill.operators.messages import decode, decode_trades
+from tapemill.plans.common_sql import DECODED_MESSAGES
+from tapemill.plans.streams import stream_capped_catch_up
 from tapemill.sources import tables
 from tapemill.sources.store import Store
 from tapemill.sources.topics import FileFeed, FolderTopic
-from tapemill.streaming import accounting, boards, captures, market
+from tapemill.streaming import accounting, boards, captures, market, screening
 from tapemill.streaming.catch_up import catch_up
 from tapemill.streaming.cleaning import start_clean_trades
 from tapemill.streaming.live_ingest import start_live_ingest
+from tapemill.streaming.progress import follow
 from tapemill.streaming.runtime import StreamSettings, run_to_end, start_query
 from tests.builders import at, data_files, element, envelope, feed_frames, frame, messages, rows, trade
 
 # Seconds after noon of the trades in six deliveries: repeats within and across deliveries, then late trades.
 DELIVERIES = [[1, 1, 20], [1, 100], [70, 71, 110], [5, 65, 95], [200], [400]]
 
+PROGRESS = ("batch_id", "messages", "bars_upserted", "position", "backlog")
+
 
 class CrashAfterPublishing(FolderTopic):
     def publish(self, messages, segment=None):
@@ -184,12 +190,13 @@ def test_starting_from_latest_skips_only_what_was_there_at_first(topic, store, o
     assert update_minutes(topic, store, latest) == [(at(0), 2.0, 2.0, 1)]
 
 
-def test_a_signal_waits_until_its_minute_is_final(topic, store, new_topic, once):
+@pytest.mark.parametrize("start", [market.start_signals, partial(market.start_market_job, specs=[tables.BARS_1M])])
+def test_a_signal_waits_until_its_minute_is_final(topic, store, new_topic, once, start):
     alerts = new_topic("signals")
 
     def announced(*records):
         send(topic, *records)
-        run_to_end(market.start_signals(topic, store, alerts, once))
+        run_to_end(start(topic, store, alerts, once))
         stored = rows(store.read(tables.SIGNALS), "symbol", "pct_change")
         assert rows(decode(alerts.read(), schemas.SIGNAL_MESSAGE), "message_key", "pct_change") == stored
         return stored
@@ -200,11 +207,56 @@ def test_a_signal_waits_until_its_minute_is_final(topic, store, new_topic, once)
     assert announced(trade(90)) == [("UP", 0.05)]
 
 
+def test_a_crash_of_the_market_job_neither_loses_nor_repeats_a_signal(spark, topic, store, new_topic, once):
+    alerts = new_topic("signals")
+
+    def run(signal_topic, *records):
+        send(topic, *records)
+        run_to_end(market.start_market_job(topic, store, signal_topic, once, specs=[tables.BARS_1M]))
+
+    run(alerts, trade(1, 100.0), trade(40, 105.0), trade(61, 100.0), trade(62, 90.0))
+    with pytest.raises(StreamingQueryException):
+        run(CrashAfterPublishing(spark, alerts.folder.path), trade(95, symbol="BBB"))
+    run(alerts, trade(200, symbol="BBB"))
+    assert rows(decode(alerts.read(), schemas.SIGNAL_MESSAGE), "pct_change") == [-0.1, 0.05]
+    assert rows(store.read(tables.SIGNALS), "pct_change") == [-0.1, 0.05]
+
+
+def test_future_and_late_trades_are_set_aside_once(spark, topic, store, new_topic, once):
+    aside, accounts = new_topic("aside"), new_topic("accounts")
+    rules, settings = market.MarketRules(signals=False), replace(once, max_lead_seconds=100)
+    outputs = market.MarketOutputs(store, None, settings, rules, [tables.BARS_1M])
+    captured = messages(spark, [trade(100), trade(101.001), trade(70), trade(71), None])
+    first, second = captures.stage_deliveries(captured, F.col("topic_offset") > 1)
+    topic.adopt(first)
+    with pytest.raises(StreamingQueryException):
+        crashing = CrashAfterPublishing(spark, aside.folder.path)
+        run_to_end(screening.start_screened_job(topic, outputs, crashing, accounts))
+    topic.adopt(second)
+    run_to_end(screening.start_screened_job(topic, outputs, aside, accounts))
+
+    assert rows(screening.read_set_aside(aside), "reason", "topic_offset") == [("future", 1), ("late", 2)]
+    assert rows(screening.read_screening(accounts)) == [(0, 0, 1, 0, 1), (1, 1, 0, 1, 1)]
+    assert rows(store.read(tables.BARS_1M), "window_start", "trade_count") == [(at(1), 2)]
+
+
+def test_files_in_no_order_are_read_without_a_cap_and_lose_nothing(spark, topic, store, once):
+    topic.publish(messages(spark, [trade(100 * place) for place in range(12)]).repartition(4))
+    query = market.start_bar_tables(topic, store, replace(once, max_rows=3), specs=[tables.BARS_1M])
+    assert [(report.messages, report.late) for report in follow(query)] == [(12, 0)]
+
+
+def test_a_cap_that_the_files_are_too_long_for_is_refused(spark, new_topic):
+    captures.restore_backlog(messages(spark, [trade()]), new_topic("trades", rows_per_file=10))
+    with pytest.raises(ValueError, match="above the cap"):
+        new_topic("trades").read_stream("earliest", 9)
+
+
 def test_the_market_job_follows_its_rules(topic, store, new_topic, once):
     alerts = new_topic("signals")
     send(topic, trade(0.1, 200.0), trade(0.2, 100.0), trade(600))
     rules = market.MarketRules(precision="millisecond", signals=False)
-    run_to_end(*market.start_market_job(topic, store, alerts, once, rules))
+    run_to_end(market.start_market_job(topic, store, alerts, once, rules))
     for spec in (tables.BARS_1S, tables.BARS_1M):
         assert rows(store.read(spec), "open", "close") == [(10.0, 10.0), (200.0, 100.0)]
     assert rows(store.read(tables.INDICATORS_1M), "vwap_1m") == [10.0, 150.0]
@@ -283,11 +335,27 @@ def test_catching_up_keeps_to_the_cap_the_pace_and_the_arrival_order(spark, new_
     started = time.monotonic()
     progress = catch_up(topic, store, new_topic("progress"), replace(once, trigger="3 seconds", max_rows=4))
     assert time.monotonic() - started > 3
-    assert rows(progress) == [(0, 4, 4, 4, 6), (1, 4, 4, 8, 2), (2, 2, 2, 10, 0)]
+    assert rows(progress, *PROGRESS) == [(0, 4, 4, 4, 6), (1, 4, 4, 8, 2), (2, 2, 2, 10, 0)]
     assert store.read(tables.BARS_1M).count() == 10
     assert not spark.streams.active
 
 
+def test_catching_up_reports_what_became_of_each_message(spark, new_topic, store, once):
+    topic = new_topic("trades", rows_per_file=3)
+    captures.restore_backlog(messages(spark, [trade(1), trade(1), trade(100), trade(70), trade(71), None]), topic)
+    progress = catch_up(topic, store, new_topic("progress"), replace(once, max_rows=3))
+    assert rows(progress, "batch_id", "unusable", "late", "repeated", "accepted") == [(0, 0, 0, 1, 2), (1, 1, 1, 0, 1)]
+
+
+def test_the_capped_catch_up_accounts_for_the_whole_capture(spark, data_dir, sql):
+    progress = stream_capped_catch_up(spark, data_dir).collect()
+    counts = "count(*), count(*) FILTER (NOT usable), count(DISTINCT (symbol, event_ts, price, volume)) FILTER (usable)"
+    [expected] = sql(f"SELECT {counts} FROM {DECODED_MESSAGES}").to_pylist()
+    totals = [sum(row[name] for row in progress) for name in ("messages", "unusable", "accepted")]
+    assert totals == list(expected.values())
+    assert max(row.messages for row in progress) <= 5_000 and min(row.backlog for row in progress) == 0
+
+
 def test_positions_count_the_messages_that_a_topic_has_expired(spark, new_topic, store, once):
     topic = new_topic("trades", rows_per_file=2)
     captures.restore_backlog(messages(spark, map(trade, range(10))).where("topic_offset >= 7"), topic)
@@ -300,7 +368,7 @@ def test_catching_up_from_latest_takes_only_later_messages(topic, new_topic, sto
     send(topic, trade(1), trade(2))
     catch_up(topic, store, progress, settings)
     send(topic, trade(61))
-    assert rows(catch_up(topic, store, progress, settings)) == [(-1, 0, 0, 2, 0), (1, 1, 1, 3, 0)]
+    assert rows(catch_up(topic, store, progress, settings), *PROGRESS) == [(-1, 0, 0, 2, 0), (1, 1, 1, 3, 0)]
     assert rows(store.read(tables.BARS_1M), "window_start") == [at(1)]
 
 
