@@ -4,20 +4,26 @@ The leading bits of a hash name its shard, so shards are even however skewed the
 file has one sorted 64-bit entry per key: the remaining bits of the hash, with the lowest ones
 replaced by a row number in the shard's list of distinct sums. Counts repeat so much that this list is
 short, and a key costs little more than eight bytes and one binary search.
+
+Sums are shuffled as compressed blocks. A task cuts its keys into at most ``2 ** FAN_OUT_BITS`` ranges, so
+that blocks stay large. A table with more shards than that takes a further shuffle for each such factor.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapemill.llm.task_files import mapped, writing
 from tapemill.session import overridden
 
-PARTIAL_SUMS = "shard int, size long, keys binary, sums binary"
+FAN_OUT_BITS = 8
+PARTIAL_SUMS = "prefix long, size long, keys binary, kind string, sums binary"
 
 
 @dataclass(frozen=True)
@@ -32,23 +38,22 @@ class HashTable:
     def file(self, folder: str, shard: int) -> str:
         return f"{folder}/{self.name}/shard-{shard:06d}.bin"
 
-    def split(self, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """The stretch that each shard has among keys in order."""
-        shards = (keys >> 32 >> (32 - self.shard_bits)).astype(np.int64)
-        for start, end in pairwise([*np.flatnonzero(np.diff(shards, prepend=-1)), len(keys)]):
-            yield int(shards[start]), slice(start, end)
 
+def partial_sums(table: HashTable, keys: np.ndarray, values: np.ndarray, shared_bits: int = 0) -> pa.RecordBatch:
+    """Rows of ``values`` added up by key, as a row of ``PARTIAL_SUMS`` for each range of hashes.
 
-def partial_sums(table: HashTable, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One batch's rows of ``values`` added up by key, as a compressed row of ``PARTIAL_SUMS`` per shard."""
+    ``shared_bits`` is the number of leading bits that all these keys are known to agree in.
+    """
     keys, sums = _sum_by_key(keys, values)
+    # Single precision halves the shuffle, and is exact for counts up to this size.
+    sums = sums.astype(np.float32) if sums.max() <= 1 << 24 else sums
     rows = []
-    for shard, part in table.split(keys):
+    for prefix, part in _ranges(keys, min(shared_bits + FAN_OUT_BITS, table.shard_bits)):
         # Steps between sorted hashes start with zero bytes, which compress once they are side by side.
         planes = np.diff(keys[part], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
-        rows.append((shard, planes.shape[1], _compress(planes), _compress(sums[part].astype(np.float32))))
-    schema = pa.schema({"shard": pa.int32(), "size": pa.int64(), "keys": pa.binary(), "sums": pa.binary()})
-    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        block = {"prefix": prefix, "size": planes.shape[1], "keys": _compress(planes)}
+        rows.append({**block, "kind": sums.dtype.str, "sums": _compress(sums[part])})
+    return pa.RecordBatch.from_pylist(rows)
 
 
 def write_table(
@@ -59,14 +64,26 @@ def write_table(
     Returns the table and the totals of what ``summarize`` gives for the sums of each shard.
     """
 
+    def refine(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+        for _, keys, sums in _gathered(batches, table.width):
+            yield partial_sums(table, keys, sums, bits)
+
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if blocks := [row for batch in batches for row in batch.to_pylist()]:
-            keys, sums = _sum_by_key(*map(np.concatenate, zip(*(_unpack(block, table.width) for block in blocks))))
-            sums, shard = np.rint(sums).astype(np.int64), blocks[0]["shard"]
+        for shard, keys, sums in _gathered(batches, table.width):
+            keys, sums = _sum_by_key(keys, sums)
+            sums = np.rint(sums).astype(np.int64)
             _write_shard(table.file(folder, shard), keys << table.shard_bits, sums)
             yield pa.record_batch({"shard": [shard], "summary": [summarize(sums)]})
 
-    written = partials.repartitionById(1 << table.shard_bits, "shard")
+    def dealt(blocks: DataFrame, bits: int) -> DataFrame:
+        """A range gets a task for each shard in it, so that every task reads about a shard's worth."""
+        lanes = 1 << (table.shard_bits - bits)
+        task = (F.col("prefix") * lanes + F.spark_partition_id() % lanes).cast("int")
+        return blocks.withColumn("task", task).repartitionById(1 << table.shard_bits, "task")
+
+    for bits in range(FAN_OUT_BITS, table.shard_bits, FAN_OUT_BITS):
+        partials = dealt(partials, bits).mapInArrow(partial(refine, bits=bits), PARTIAL_SUMS)
+    written = dealt(partials, table.shard_bits)
     # The shuffle is as large as the table, and nothing reads it again.
     with overridden(partials.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         summaries = dict(written.mapInArrow(write, "shard long, summary array<long>").collect())
@@ -87,7 +104,7 @@ class MappedTable:
         found = np.zeros((len(keys), self._table.width), np.int64)
         order = _rough_order(keys)
         ordered = keys[order]
-        for shard, part in self._table.split(ordered):
+        for shard, part in _ranges(ordered, self._table.shard_bits):
             if shard in self._table.shards:
                 entries, rows = self._shard(shard)
                 row_mask = _row_mask(len(rows))
@@ -105,6 +122,19 @@ class MappedTable:
         return self._open[shard]
 
 
+def _ranges(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """Each value of the leading ``bits`` among keys in order, with the stretch that has it."""
+    prefixes = (keys >> 32 >> (32 - bits)).astype(np.int64)
+    for start, end in pairwise([*np.flatnonzero(np.diff(prefixes, prepend=-1)), len(keys)]):
+        yield int(prefixes[start]), slice(start, end)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The prefix, keys and sums of all of a task's blocks, if it has any."""
+    if blocks := [row for batch in batches for row in batch.to_pylist()]:
+        yield blocks[0]["prefix"], *map(np.concatenate, zip(*(_unpack(block, width) for block in blocks)))
+
+
 def _write_shard(file: str, keys: np.ndarray, sums: np.ndarray) -> None:
     """The file holds the number of entries, the entries and the distinct rows of sums."""
     row_type = pa.binary(sums.shape[1] * sums.itemsize)
@@ -141,7 +171,7 @@ def _compress(array: np.ndarray) -> bytes:
 
 
 def _unpack(block: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
-    size = block["size"]
+    size, kind = block["size"], np.dtype(block["kind"])
     planes = np.frombuffer(pa.decompress(block["keys"], size * 8, "zstd"), np.uint8).reshape(8, size)
-    sums = np.frombuffer(pa.decompress(block["sums"], size * width * 4, "zstd"), np.float32)
+    sums = np.frombuffer(pa.decompress(block["sums"], size * width * kind.itemsize, "zstd"), kind)
     return np.cumsum(np.frombuffer(planes.T.tobytes(), np.uint64)), sums.reshape(size, width)

@@ -72,8 +72,9 @@ def assert_scores(scored, plain, texts, ids):
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_scores_equal_the_textbook_model(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "fan_out_bits"), [(1, 1), (2, 2), (3, 8), (5, 8)])
+def test_scores_equal_the_textbook_model(spark, tmp_path, monkeypatch, order, fan_out_bits):
+    monkeypatch.setattr("tapemill.llm.hash_tables.FAN_OUT_BITS", fan_out_bits)
     odd, ids = odd_rows()
     training = random_texts(300, vocabulary=400) + odd[::2]
     model = train_model(documents(spark, training), str(tmp_path), order, text_bytes_per_shard=100_000)
