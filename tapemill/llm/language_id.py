@@ -14,7 +14,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +23,9 @@ UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1_000
 CENTROIDS_PER_LANGUAGE = 4
 
+# Every task holds the profiles, so their size must be bounded.
+MAX_LANGUAGES = 256
+
 # A text is rejected below this fraction of the median cosine for its language and size.
 REJECT_BELOW = 0.4
 
@@ -77,7 +79,8 @@ def fit_languages(
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter teach nothing.
 
     Centroids are fitted to at most ``sample_per_language`` distinct texts of each language, chosen by
-    their hash. The profiles take half a megabyte per centroid, whatever the number of rows.
+    their hash. The profiles take half a megabyte per centroid, whatever the number of rows. More than
+    ``MAX_LANGUAGES`` labels are refused.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text())
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -154,7 +157,11 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """The distinct texts with the smallest hashes in each language. Hardly any others reach the shuffle."""
     drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     chances = drawn.groupBy("lang").agg(((1.25 * size + 20) / F.approx_count_distinct("draw")).alias("chance"))
-    likely = drawn.join(F.broadcast(chances), "lang").where(F.col("draw") <= F.col("chance")).distinct()
+    chances = chances.limit(MAX_LANGUAGES + 1).toArrow()
+    if len(chances) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    drawn = drawn.join(F.broadcast(labelled.sparkSession.createDataFrame(chances)), "lang")
+    likely = drawn.where(F.col("draw") <= F.col("chance")).distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return likely.withColumn("rank", rank).where(F.col("rank") <= size).select("lang", "rank", "text")
 

@@ -108,6 +108,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+QUERIES = (
+    page_texts,
+    document_languages,
+    exact_copies,
+    near_copies,
+    language_model_scores,
+    nearest_vectors,
+    word_piece_counts,
+    piece_round_trip,
+    token_file_round_trip,
+    packed_pieces,
+)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from tapemill.llm.batches import map_texts
 from tapemill.operators.components import component_roots
 from tapemill.operators.skew import Salt, splittable
-from tapemill.sources.scratch import materialize
+from tapemill.sources.scratch import materialize, staged
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -77,8 +77,8 @@ def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, max_bu
     copies = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     copies = materialize(copies, "distinct-fingerprints")
     buckets = _buckets(copies.select("fingerprint"), max_distance, max_bucket)
-    links = materialize(_spanning_links(buckets, max_distance), "links")
-    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
+    with staged(_spanning_links(buckets, max_distance), "links") as links:
+        roots = component_roots(links).withColumnRenamed("node", "fingerprint")
     rooted = copies.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("parent", "fingerprint"))
     labels = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labelled = rooted.join(splittable(labels), "root").select("fingerprint", "component_id")

@@ -75,7 +75,7 @@ def test_pages(page, expected):
     assert main_text(page) == expected
 
 
-@given(st.lists(st.sampled_from(["<", ">", "/", "!--", "p", "a href", "article", "svg", "li", "=", '"', "&#", " ", "x"])))
+@given(st.lists(st.sampled_from([*'<>/=" xp', "!--", "a href", "article", "svg", "li", "&#"])))
 def test_any_markup_gives_trimmed_lines(parts):
     lines = main_text("<main>" + "".join(parts)).splitlines()
     assert all(line and line == " ".join(line.split()) for line in lines)
@@ -90,8 +90,8 @@ def test_hostile_pages_take_linear_time(part):
 
 def test_odd_rows_are_all_answered(spark):
     page = "<article>" + "<p>long page</p>" * 20_000
-    rows = [(1, "u", None, "junk"), (2, None, "", "junk"), (None, "u", page, "junk"), *[(3, "u", "<main>a", "junk")] * 2]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    rows = [(1, "u", None), (2, None, ""), (None, "u", page), *[(3, "u", "<main>a")] * 2]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'junk' AS text")
     long_text = "\n".join(["long page"] * 20_000)
     assert bag(extract_text(pages)) == {(1, "u", ""): 1, (2, None, ""): 1, (None, "u", long_text): 1, (3, "u", "a"): 2}
 

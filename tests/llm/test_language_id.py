@@ -87,3 +87,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_without_labels_nothing_with_letters_is_rejected(spark):
     docs = documents(spark, ["some words", "123"], lang=[None, "en"])
     assert set(bag(identify_languages(docs, fit_languages(docs)))) == {(0, "und", 0, False), (1, "und", 0, True)}
+
+
+def test_labels_that_cannot_be_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="more than 256"):
+        fit_languages(documents(spark, ["a"] * 300, lang=list(map(str, range(300)))))

@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from tapemill.llm import queries, queries_sql
+from tapemill.llm.__main__ import main
 from tapemill.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import bag, documents, odd_rows, stored_rows
@@ -31,7 +32,7 @@ COLUMNS = {
 }
 
 
-@pytest.mark.parametrize("query", COLUMNS)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows_and_the_usual_columns(spark, data_dir, tmp_path, query):
     for name in ("documents", "pages", "embeddings"):
         pq.write_table(pq.read_schema(f"{data_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
@@ -55,6 +56,11 @@ def test_queries_equal_their_sql(spark, large_data_dir, query, statement, table)
     assert_same_rows(pa.table(actual.columns, actual.column_names), connection.sql(statement).to_arrow_table())
 
 
+def test_the_command_line_writes_a_whole_result(spark, data_dir, tmp_path):
+    main(["page_texts", "--data", data_dir, "--output", str(tmp_path / "out")], spark)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(stored_rows(data_dir, "pages"))
+
+
 def test_each_pipeline_stage_removes_its_own_kind_of_document(spark, data_dir):
     some = sorted(stored_rows(data_dir)[:120], key=lambda row: -row["n_chars"])[:100]
     groups = plain_groups(range(len(some)), [plain_fingerprint(row["text"]) for row in some])
