@@ -1,9 +1,12 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and, but for the
 last, returns rows of ``documents`` unchanged.
 """
 
+import sys
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.llm.exact_dedup import drop_copies
@@ -11,7 +14,8 @@ from tapemill.llm.language_id import drop_rejected, fit_languages
 from tapemill.llm.packing import cut_documents, pack_pieces
 from tapemill.llm.queries import BYTE_TOKENIZER, END_ID, SEQUENCE_CAPACITY, read_table, tokenizer_file
 from tapemill.llm.simhash import drop_near_copies
-from tapemill.sources.scratch import materialize
+from tapemill.session import build_session
+from tapemill.sources.scratch import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +48,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each stage's input is a Parquet table in shared storage."""
+    """Apply all stages to the folder's documents.
+
+    What a stage keeps is written to shared storage, and freed once the next stage has written its own
+    table. Packing writes its pieces at once, so its result outlives the documents.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, pack) = STAGES
-    for name, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return pack(spark, docs, sf_dir)
+    with ExitStack() as last_table:
+        for name, stage in filters:
+            with last_table.pop_all():
+                docs = last_table.enter_context(staged(stage(spark, docs, sf_dir), name))
+        return pack(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session("corpus pipeline"), sys.argv[1]).write.parquet(sys.argv[2])
