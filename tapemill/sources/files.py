@@ -1,6 +1,6 @@
 """The few folder operations that the DataFrame API lacks, on any file system Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -37,19 +37,21 @@ class Location:
         if not self.exists():
             self._system.mkdirs(self._path)
 
-    @contextmanager
-    def temporary_folder(self, keep_on_error: bool = False) -> Iterator["Location"]:
-        """Create the folder, which must be new, and remove it again when the block ends."""
+    def claim(self) -> Callable[[], object]:
+        """Create the folder, which must be new, and return a function that removes it. Nothing else can."""
         if self.exists():
             raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
-        keep = keep_on_error
+        return lambda: self._system.delete(self._path, True)
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """Create the folder, which must be new, and remove it again when the block ends."""
+        remove = self.claim()
         try:
             yield self
-            keep = False
         finally:
-            if not keep:
-                self._system.delete(self._path, True)
+            remove()
 
     def names(self, hidden: bool = False) -> list[str]:
         """The folder's entries in sorted order: those that Spark reads, or else those that it treats as hidden."""

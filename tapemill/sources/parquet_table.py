@@ -142,13 +142,20 @@ class Table:
     @contextmanager
     def _swap(self, rows: DataFrame, verify: bool = False) -> Iterator[DataFrame]:
         """Keep a copy of ``rows`` for as long as the block takes to put them in place, and longer if it fails."""
-        with (self.folder / f"{_SWAP_PREFIX}{uuid.uuid4().hex}").temporary_folder(keep_on_error=True) as swap:
+        swap = self.folder / f"{_SWAP_PREFIX}{uuid.uuid4().hex}"
+        remove = swap.claim()
+        try:
             rows.write.parquet((swap / "rows").path)
             saved = self._saved_rows(swap)
             if verify and _checksum(saved) != _checksum(rows):
-                raise OSError(f"the copy in {swap.path} differs from the stored rows, which are left as they are")
-            (swap / _STARTED).make_folder()
-            yield saved
+                raise OSError(f"a copy of {self.folder.path} differs from the stored rows, which are left as they are")
+        except Exception:
+            remove()
+            raise
+        (swap / _STARTED).make_folder()
+        yield saved
+        (swap / _FINISHED).make_folder()
+        remove()
 
     def _saved_rows(self, swap: Location) -> DataFrame:
         return read_back(swap / "rows", self._schema)

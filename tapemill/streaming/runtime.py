@@ -16,6 +16,12 @@ from tapemill.sources.topics import Feed
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 _POLL_SECONDS = 1
 
+# Keeps large state off the heap, and uploads only its changes with each batch. The default on a cluster.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -157,15 +163,12 @@ def _query_conf(spark: SparkSession, settings: StreamSettings, checkpoint: Locat
     if is_local(spark):
         partitions = min(partitions, spark.sparkContext.defaultParallelism)
     else:
-        # Keep large state off the heap, and upload only its changes with each batch.
-        preferred["stateStore.providerClass"] = f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
-        preferred["stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+        preferred.update(ROCKSDB_STATE)
     if checkpoint.is_mounted():
         # A plain rename is atomic here, and the default manager starts shell commands for every file.
-        preferred["checkpointFileManagerClass"] = (
+        preferred["spark.sql.streaming.checkpointFileManagerClass"] = (
             f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
         )
-    preferred = {f"spark.sql.streaming.{name}": value for name, value in preferred.items()}
     return {
         **{name: value for name, value in preferred.items() if spark.conf.get(name, None) is None},
         "spark.sql.shuffle.partitions": str(settings.state_partitions or partitions),

@@ -41,7 +41,7 @@ def test_from_recorded_files_to_answers_and_expiry(run, tmp_path, new_topic):
     assert new_topic("signals").read().count() == 1
 
     run("compact --store {0}/store")
-    assert run(f"read /ohlcv/1m {reading} --limit 1 --columns close,trade_count") == [{"close": 104.0, "trade_count": 1}]
+    assert run(f"read /ohlcv/1m {reading} --limit 1 --columns close,volume") == [{"close": 104.0, "volume": 3.0}]
 
     run("expire --store {0}/store --keep-days bars_1m=0")
     assert run(f"read /ohlcv/1m {reading}") == []

@@ -46,7 +46,7 @@ def test_only_runs_that_are_close_in_time_are_written_side_by_side(spark):
 def test_a_long_recording_is_published_a_bounded_stretch_at_a_time(spark):
     origin = "'a' AS file_name", "'AAA' AS key", "id DIV 2 AS line_no", "0 AS record_id", "id % 2 AS element_no"
     steps = steps_as_recorded(spark.range(50).selectExpr("id", *origin).repartition(3), lines_per_step=10)
-    assert [in_order(step, "id") for step in steps] == [list(range(start, min(start + 20, 50))) for start in (0, 20, 40)]
+    assert [in_order(step, "id") for step in steps] == [[*range(20)], [*range(20, 40)], [*range(40, 50)]]
 
 
 def test_kafka_streams_get_position_cap_and_security_options(spark):

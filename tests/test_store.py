@@ -253,7 +253,7 @@ def test_repair_restores_partial_and_lost_minutes_only(spark, store):
 
 
 def test_repair_withdraws_the_alert_of_a_partial_bar(spark, store):
-    seconds = [bar(minute + part, close) for minute in (0, 1) for part, close in ((0, 102.0), (0.3, 100.0), (0.5, 102.0))]
+    seconds = [bar(n + part, close) for n in (0, 1) for part, close in ((0, 102.0), (0.3, 100.0), (0.5, 102.0))]
     partial = [bar(minute, 102.0, open=100.0, trade_count=2, pct_change_1m=0.02) for minute in (0, 1)]
     store.upsert(BARS_1S, stored_bars(spark, seconds))
     store.upsert(BARS_1M, stored_bars(spark, partial))
