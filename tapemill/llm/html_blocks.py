@@ -20,13 +20,18 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """``parent`` numbers the element around the block's own, so that siblings can be recognised."""
+    """``parent`` numbers the element around the block's own, so that siblings can be recognised.
+
+    ``depth`` counts the elements around it, and ``shared_depth`` those that also hold the block before.
+    """
 
     text: str
     tag: str
     zone: Zone
     parent: int
     link_density: float
+    depth: int
+    shared_depth: int
 
 
 # HTML elements by how they are laid out and parsed.
@@ -118,6 +123,7 @@ class _BlockReader:
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._texts: list[tuple[str, _Element]] = []
         self._after_break = False
+        self._shared_depth = 0
 
     def add_text(self, text: str) -> None:
         if text and self._stack[-1].zone != Zone.UNSEEN:
@@ -154,6 +160,7 @@ class _BlockReader:
             return
         while len(self._stack) > depth:
             self._depths[self._stack.pop().tag].pop()
+        self._shared_depth = min(self._shared_depth, depth)
 
     def end_block(self) -> None:
         texts, self._texts = self._texts, []
@@ -161,8 +168,10 @@ class _BlockReader:
             linked = " ".join("".join(part for part, element in texts if element.in_link).split())
             zone = max(element.zone for part, element in texts if part.strip())
             depth = self._stack[-1].block
-            parent = self._stack[self._stack[max(depth - 1, 0)].block]
-            self.blocks.append(Block(text, self._stack[depth].tag, zone, parent.number, len(linked) / len(text)))
+            outer = self._stack[max(depth - 1, 0)].block
+            tag, parent = self._stack[depth].tag, self._stack[outer].number
+            self.blocks.append(Block(text, tag, zone, parent, len(linked) / len(text), outer + 1, self._shared_depth))
+            self._shared_depth = len(self._stack)
 
     def _break_line(self) -> None:
         """One line break is white space, and two in a row end the block."""

@@ -29,6 +29,7 @@ MAX_LINK_DENSITY_IN_CONTENT = 0.6
 # The share of a page's text that a zone must hold to be believed, so that teasers do not displace the story.
 # An article or main element that holds the headline is believed in any case.
 _CONTENT_SHARES = {Zone.ARTICLE: 0.2, Zone.MAIN: 0.2, Zone.HINTED: 0.4}
+_HEADLINE_SHARE = 0.3
 
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _PUNCTUATION = ".,;:!?¡¿()\"'«»“”„"
@@ -73,7 +74,7 @@ def main_text(page: str, stop_words: Set[str] = STOP_WORDS) -> str:
 
 def _marked_content(blocks: list[Block]) -> list[Block]:
     """The blocks that the markup credibly marks as content, with a headline that stands just before them."""
-    readable = [block for block in blocks if block.zone >= Zone.PAGE and block.link_density <= MAX_LINK_DENSITY]
+    readable = list(filter(_is_readable, blocks))
     total = sum(len(block.text) for block in readable)
     for zone, share in _CONTENT_SHARES.items():
         content = [block for block in blocks if block.zone >= zone]
@@ -83,10 +84,32 @@ def _marked_content(blocks: list[Block]) -> list[Block]:
             return content
         if is_large:
             ahead = blocks[: blocks.index(content[0])][-1:]
-            return [block for block in ahead if block.tag == "h1" and block in readable] + content
+            return [block for block in ahead if block.tag == "h1" and _is_readable(block)] + content
+    return [block for block in _under_headline(blocks, _HEADLINE_SHARE * total) if block.zone >= Zone.PAGE]
+
+
+def _under_headline(blocks: list[Block], enough: float) -> list[Block]:
+    """From the headline to the end of the closest element around it that holds enough text, if the page goes on."""
+    start, depth, size = None, 0, 0
+    for at, block in enumerate(blocks):
+        if start is not None and block.shared_depth < depth:
+            if size > enough:
+                return blocks[start:at]
+            depth = block.shared_depth
+        if not _is_readable(block):
+            # A heading that a menu follows at once is the name of the site.
+            start = start if size >= SHORT_CHARS else None
+        elif start is None and block.tag == "h1":
+            start, depth, size = at, block.depth, 0
+        else:
+            size += len(block.text)
     return []
 
 
+def _is_readable(block: Block) -> bool:
+    return block.zone >= Zone.PAGE and block.link_density <= MAX_LINK_DENSITY
+
+
 def _first_label(block: Block, stop_words: Set[str], in_content: bool) -> _Label:
     if block.zone < Zone.PAGE:
         return _Label.BAD

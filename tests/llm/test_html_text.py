@@ -65,6 +65,9 @@ def test_a_short_block_follows_its_decided_neighbours(before, after, stays):
         (f"<h1>Flood</h1><div class=entry-content><p>{PROSE}</p></div><div>Imprint</div>", f"Flood\n{PROSE}"),
         (f"<body class=sidebar><form><div class='has-sidebar'><article><p>{PROSE}", PROSE),
         (f"<div><p>{PROSE}<p>{MORE}</div>{LINKS}<article><p>A teaser.</article>", f"{PROSE}\n{MORE}"),
+        (f"<div><h1>Flood</h1><p>{PROSE}<p>{KEYWORDS}</div><div><p>{NOISE}</div>", f"Flood\n{PROSE}\n{KEYWORDS}"),
+        (f"<h1>Site</h1>{LINKS}<td><div><h1>Flood</h1></div><p>{PROSE}<td>{NOISE}", f"Flood\n{PROSE}"),
+        (f"<div><h1>Flood</h1><p>By us</div><div><p>{PROSE}</div><div><p>{MORE}</div>", f"Flood\n{PROSE}\n{MORE}"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table><ul><li class=ad>x<li>y</ul>", "a\nb\nc\ny"),
         ("<article>big &#" + "9" * 5_000 + "; cut <a hre", "big � cut"),
         (f"<title>Only a menu</title>{LINKS}<div>© Someone</div>", ""),
