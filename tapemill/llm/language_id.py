@@ -26,8 +26,9 @@ CENTROIDS_PER_LANGUAGE = 4
 # Every task holds the profiles, so their size must be bounded.
 MAX_LANGUAGES = 256
 
-# A text is rejected below this fraction of the median cosine for its language and size.
-REJECT_BELOW = 0.4
+# A text is rejected below this fraction of the median cosine for its language and size. Odd texts of a
+# known language stay above it, and unrelated languages well below. Close relatives need a higher one.
+REJECT_BELOW = 0.25
 
 _LONGEST_GRAM = 3
 _FEATURE_BITS = 17

@@ -13,6 +13,8 @@ from tests.llm.corpora import bag, documents, odd_rows, stored_rows
 FOREIGN_TEXTS = [
     "Это совсем другой язык, которого нет в корпусе. " * 5,
     "これは学習していない言語の文章です。" * 5,
+    "Tämä on suomenkielinen teksti, jota malli ei ole koskaan nähnyt, ja se on kaukana kaikista kielistä.",
+    "To jest tekst w języku polskim, którego model nigdy nie widział i który powinien zostać odrzucony.",
     "zzxq kkjw vvzx qqwk xxzj " * 20,
 ]
 
