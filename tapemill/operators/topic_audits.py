@@ -11,7 +11,7 @@ from tapemill.operators.messages import decode_trades
 from tapemill.operators.skew import Salt
 from tapemill.operators.timeline import peaks_before
 from tapemill.operators.trades import IDENTITY, is_usable
-from tapemill.sources.scratch import materialize
+from tapemill.sources.scratch import materialize, staged
 
 OFFSETS_PER_BLOCK = 2**20
 
@@ -56,12 +56,12 @@ def lateness_sweep(messages: DataFrame, allowances: Sequence[int]) -> DataFrame:
     A trade is at risk if one that is newer by the allowance, of any symbol, arrived strictly before it.
     """
     arrivals = decode_trades(messages).where(is_usable()).groupBy(*IDENTITY).agg(F.min("appended_at").alias("arrival"))
-    trades = materialize(
-        arrivals.select(
-            "symbol", F.unix_micros("arrival").alias("position"), F.floor(F.col("event_ts") / 1_000).alias("second")
-        ),
-        "arrivals",
-    )
+    position, second = F.unix_micros("arrival"), F.floor(F.col("event_ts") / 1_000)
+    with staged(arrivals.select("symbol", position.alias("position"), second.alias("second")), "arrivals") as trades:
+        return materialize(_at_risk(trades, allowances), "lateness-sweep")
+
+
+def _at_risk(trades: DataFrame, allowances: Sequence[int]) -> DataFrame:
     newest_before = peaks_before(trades.withColumnRenamed("second", "value"), (_MICROS_PER_SECOND, DAY))
     behind = F.col("peak") - F.col("second")
     bars = (
