@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tapemill import schemas
 from tapemill.session import no_rows, run_together
 from tapemill.sources.files import Location
-from tapemill.sources.scratch import read_back
+from tapemill.sources.scratch import in_few_tasks, read_back
 from tapemill.sources.tables import TableSpec, slice_starts
 
 ROWS_PER_FILE = 1_000_000
@@ -133,9 +133,10 @@ class Table:
         written = {starts[place] for place in places}
         moves = {(self._layout.holder(place, covering), starts[place]) for place in held}
         if replaced := {old for old, new in moves if new in written or new != old}:
-            kept = self._read_slices(replaced).join(fresh, list(self.spec.key), "left_anti")
-            with self._swap(kept.unionByName(fresh)) as saved:
-                self._overwrite_slices(saved, starts.values())
+            among_stored = self._layout.place().between(min(replaced), max(held))
+            kept = self._read_slices(replaced).join(fresh.where(among_stored), list(self.spec.key), "left_anti")
+            with self._swap(kept.unionByName(fresh.where(among_stored))) as saved:
+                self._overwrite_slices(saved.unionByName(fresh.where(~among_stored)), starts.values())
         else:
             self._overwrite_slices(fresh, written)
 
@@ -164,7 +165,8 @@ class Table:
         return {place for (place,) in rows.select(self._layout.place()).distinct().collect()}
 
     def _read_slices(self, starts: Iterable[int]) -> DataFrame:
-        return self._scan(["{}/slice={}".format(*self._layout.locate(start)) for start in starts])
+        folders = ["{}/slice={}".format(*self._layout.locate(start)) for start in starts]
+        return in_few_tasks(self._scan(folders), sum((self.folder / name).size() for name in folders))
 
     def _slices_around(self, places: Iterable[int]) -> list[int]:
         """The starts of the slices in the folders of these places, in order."""

@@ -50,8 +50,13 @@ def staged_by(frame: DataFrame, column: str, purpose: str) -> Iterator[DataFrame
 
 
 def read_back(folder: Location, schema: StructType) -> DataFrame:
-    """A table that was just written, in no more tasks than its size is worth."""
-    return folder.spark.read.schema(schema).parquet(folder.path).coalesce(max(1, folder.size() // _BYTES_PER_TASK))
+    """A table that was just written."""
+    return in_few_tasks(folder.spark.read.schema(schema).parquet(folder.path), folder.size())
+
+
+def in_few_tasks(table: DataFrame, size: int) -> DataFrame:
+    """A table of ``size`` bytes in no more tasks than that is worth, however many files it has."""
+    return table.coalesce(max(1, size // _BYTES_PER_TASK))
 
 
 def _shared_root(spark: SparkSession) -> str:

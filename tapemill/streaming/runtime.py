@@ -169,6 +169,8 @@ def _query_conf(spark: SparkSession, settings: StreamSettings, checkpoint: Locat
         preferred["spark.sql.streaming.checkpointFileManagerClass"] = (
             f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
         )
+        # Hadoop already keeps a checksum beside every file here.
+        preferred["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
     return {
         **{name: value for name, value in preferred.items() if spark.conf.get(name, None) is None},
         "spark.sql.shuffle.partitions": str(settings.state_partitions or partitions),
