@@ -123,6 +123,7 @@ QUERIES = (
 
 
 def _fold(folds: int) -> Column:
+    """A document without an id is in no fold: nothing is learned from it, and ``held_out`` is null."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
