@@ -233,6 +233,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--frames", required=True, metavar="FOLDER", help="where Parquet files of frames arrive")
     options.add_argument("--runs", metavar="PATH", help="Parquet table of runs and their watchlists")
     options.add_argument("--symbols", default=DEFAULT_WATCHLIST, help="watchlist of runs without their own")
+    options.set_defaults(max_rows=0)
 
     options = command("market", market_job, _trade_topic, _store, _streaming, _market_rules)
     options.add_argument("--set-aside", metavar="TOPIC", help="keep late and future trades there; needs --accounts")

@@ -57,7 +57,11 @@ class Location:
         """The folder's entries in sorted order: those that Spark reads, or else those that it treats as hidden."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # Fetched as one text, since a call into the JVM for each entry would outweigh the listing.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = getattr(jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if name.startswith(("_", ".")) == hidden)
 
     def move_to(self, target: "Location") -> None:

@@ -21,7 +21,7 @@ from tapemill.streaming.runtime import Batch, Emit, start_query
 
 FUTURE, LATE, UNUSABLE, IN_TIME = "future", "late", "unusable", "in_time"
 
-_VERDICTS = (UNUSABLE, FUTURE, LATE, IN_TIME)
+_KINDS = (UNUSABLE, FUTURE, LATE, IN_TIME)
 _PLACE = ("topic_partition", "topic_offset")
 
 
@@ -38,9 +38,9 @@ def start_screened_job(
 
     def transform(messages: DataFrame) -> DataFrame:
         changed = outputs.bars_of(clean_trades(messages, settings)).select(F.struct("*").alias("bar"))
-        verdict = F.when(is_streamable(settings), IN_TIME).when(is_usable(), FUTURE).otherwise(UNUSABLE)
+        kind = F.when(is_streamable(settings), IN_TIME).when(is_usable(), FUTURE).otherwise(UNUSABLE)
         decoded = decode_trades(messages.withColumn("message", F.struct(*schemas.MESSAGE.names)))
-        received = decoded.select("message", *IDENTITY, verdict.alias("reason"))
+        received = decoded.select("message", *IDENTITY, kind.alias("reason"))
         return changed.unionByName(received, allowMissingColumns=True)
 
     def write(batch: Batch) -> None:
@@ -50,7 +50,7 @@ def start_screened_job(
         received = batch.rows.withColumn("reason", F.when(is_late, LATE).otherwise(reason))
         figures = received.agg(
             F.greatest(F.max(F.when(reason == IN_TIME, time_ms)), newest).alias("newest_ms"),
-            *[F.count_if(reason == verdict).alias(verdict) for verdict in _VERDICTS],
+            *[F.count_if(reason == kind).alias(kind) for kind in _KINDS],
         ).first()
         writes = [partial(outputs.write, replace(batch, rows=batch.rows.where("bar IS NOT NULL").select("bar.*")))]
         if figures[FUTURE] or figures[LATE]:
@@ -79,4 +79,4 @@ def read_screening(accounts: Topic) -> DataFrame:
 
 
 def _ledger(accounts: Topic) -> Ledger:
-    return Ledger(accounts, "newest_ms", *_VERDICTS)
+    return Ledger(accounts, "newest_ms", *_KINDS)

@@ -14,6 +14,7 @@ from tapemill.operators.messages import decode, decode_trades
 from tapemill.plans.common_sql import DECODED_MESSAGES
 from tapemill.plans.streams import stream_capped_catch_up
 from tapemill.sources import tables
+from tapemill.sources.parquet_table import Table
 from tapemill.sources.store import Store
 from tapemill.sources.topics import FileFeed, FolderTopic
 from tapemill.streaming import accounting, boards, captures, market, screening
@@ -22,7 +23,7 @@ from tapemill.streaming.cleaning import start_clean_trades
 from tapemill.streaming.live_ingest import start_live_ingest
 from tapemill.streaming.progress import follow
 from tapemill.streaming.runtime import StreamSettings, run_to_end, start_query
-from tests.builders import at, data_files, element, envelope, feed_frames, frame, messages, rows, trade
+from tests.builders import at, bar, data_files, element, envelope, feed_frames, frame, messages, rows, trade
 
 # Seconds after noon of the trades in six deliveries: repeats within and across deliveries, then late trades.
 DELIVERIES = [[1, 1, 20], [1, 100], [70, 71, 110], [5, 65, 95], [200], [400]]
@@ -140,6 +141,26 @@ def test_a_crash_between_upsert_and_commit_counts_nothing_twice(spark, topic, st
     assert update_minutes(topic, store, once) == [(at(0), 1.0, 2.0, 2)]
 
 
+def test_triggers_on_a_full_store_rewrite_only_open_minutes_and_survive_a_crash(spark, topic, store, once, monkeypatch):
+    def crash_with_the_old_slice_gone(table, _):
+        spark.range(0).write.parquet(f"{table.folder.path}/bucket_date=2025-03-06/slice=899", mode="overwrite")
+        raise RuntimeError("application killed")
+
+    hours = [bar(minute, symbol=name) for minute in range(180) for name in ("BBB", "CCC")]
+    store.upsert(tables.BARS_1M, frame(spark, schemas.MINUTE_BAR, hours))
+    before = data_files(store.root)
+    send(topic, trade(179 * 60))
+    update_minutes(topic, store, once)
+    assert set(rows(spark.read.parquet(*data_files(store.root) - before), "window_start")) == {at(178), at(179)}
+
+    send(topic, trade(179 * 60 + 1))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Table, "_overwrite", crash_with_the_old_slice_gone)
+        update_minutes(topic, store, once)
+    assert store.read(tables.BARS_1M).count() == 358
+    assert sorted(count for *_, count in update_minutes(topic, store, once)) == [1] * 360 + [2]
+
+
 def test_a_crash_between_publishing_and_commit_repeats_no_revision(spark, topic, new_topic, once):
     changes = new_topic("changes")
     send(topic, trade(1))
