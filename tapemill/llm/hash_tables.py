@@ -71,7 +71,7 @@ def write_table(
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, keys, sums in _gathered(batches, table.width):
             keys, sums = _sum_by_key(keys, sums)
-            sums = np.rint(sums).astype(np.int64)
+            sums = np.rint(sums).astype(np.int64, order="C")
             _write_shard(table.file(folder, shard), keys << table.shard_bits, sums)
             yield pa.record_batch({"shard": [shard], "summary": [summarize(sums)]})
 
@@ -101,18 +101,17 @@ class MappedTable:
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """A row of sums for each key, all zero for a missing one."""
-        found = np.zeros((len(keys), self._table.width), np.int64)
-        order = _rough_order(keys)
-        ordered = keys[order]
-        for shard, part in _ranges(ordered, self._table.shard_bits):
+        distinct, groups = _distinct(keys)
+        found = np.zeros((len(distinct), self._table.width), np.int64)
+        for shard, part in _ranges(distinct, self._table.shard_bits):
             if shard in self._table.shards:
                 entries, rows = self._shard(shard)
                 row_mask = _row_mask(len(rows))
-                wanted = ordered[part] << self._table.shard_bits & ~row_mask
-                met = entries.take(np.searchsorted(entries, wanted), mode="clip")
-                hits = np.flatnonzero(met & ~row_mask == wanted)
-                found[order[part][hits]] = rows.take((met[hits] & row_mask).astype(np.int64), axis=0)
-        return found
+                wanted = distinct[part] << self._table.shard_bits & ~row_mask
+                numbers = entries.take(np.searchsorted(entries, wanted), mode="clip") - wanted
+                rows.take(numbers.view(np.int64), axis=0, mode="clip", out=found[part])
+                found[part][numbers > row_mask] = 0
+        return found.take(groups, axis=0)
 
     def _shard(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         if shard not in self._open:
@@ -150,20 +149,25 @@ def _row_mask(rows: int) -> np.uint64:
 
 
 def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = _rough_order(keys)
-    order = order[np.argsort(keys[order], kind="stable")]
-    ordered = keys[order]
-    is_first = np.ones(len(keys), bool)
-    is_first[1:] = ordered[1:] != ordered[:-1]
-    groups = np.empty(len(keys), np.int64)
-    groups[order] = np.cumsum(is_first) - 1
-    return ordered[is_first], np.column_stack([np.bincount(groups, column) for column in values.T])
+    distinct, groups = _distinct(keys)
+    return distinct, np.array([np.bincount(groups, column) for column in values.T]).T
+
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and each key's number among them.
 
-def _rough_order(keys: np.ndarray) -> np.ndarray:
-    """The order of the keys' upper bits. Sorting with the place in the lower bits is far faster than argsort."""
+    Sorting with each key's place in its lowest bits is far faster than argsort, and leaves that little to do.
+    """
     place_mask = _row_mask(len(keys) + 1)
-    return (np.sort(keys & ~place_mask | np.arange(len(keys), dtype=np.uint64)) & place_mask).astype(np.int64)
+    order = (np.sort(keys & ~place_mask | np.arange(len(keys), dtype=np.uint64)) & place_mask).view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys.take(order)
+    is_first = np.append(True, ordered[1:] != ordered[:-1])
+    groups = np.empty(len(keys), np.int64)
+    groups[order] = np.cumsum(is_first) - 1
+    return ordered[is_first], groups
 
 
 def _compress(array: np.ndarray) -> bytes:

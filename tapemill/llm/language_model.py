@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tapemill.llm.batches import PerWorker, bounds_of, map_texts, places_in_runs, sized, whole_text
+from tapemill.llm.batches import PerWorker, bounds_of, map_texts, places_in_runs, sized, text_bytes, whole_text
 from tapemill.llm.hash_tables import PARTIAL_SUMS, HashTable, MappedTable, partial_sums, write_table
 from tapemill.llm.task_files import new_folder, read_bytes, writing
 from tapemill.sources.files import Location
@@ -45,6 +45,10 @@ _COUNT, _ADJUSTED, _FOLLOWING, _FOLLOWERS = 0, 1, 2, slice(3, 6)
 # No word holds a space, so none can be taken for a mark.
 _START, _END = xxh64_intdigest(b" start"), xxh64_intdigest(b" end")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
+# Added to each text, this ends its last word and lets that be read eight bytes at a time.
+_PADDING = " " * 24
 
 
 @dataclass(frozen=True)
@@ -155,19 +159,33 @@ class _Tokens(NamedTuple):
 
 
 def _tokens(texts: pa.StringArray) -> _Tokens:
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
-    owners = split.value_parent_indices().to_numpy()[is_word]
-    words = split.flatten().dictionary_encode()
-    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))
-    bounds = bounds_of(np.bincount(owners, minlength=len(texts)) + 2)
-    hashes = np.full(bounds[-1], _END, np.uint64)
+    data, text_bounds = text_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts), _PADDING, ""))
+    is_space = (data == ord(" ")) | (data - ord("\t") < 5)
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
+    bounds = bounds_of(np.diff(np.searchsorted(starts, text_bounds)) + 2)
+    hashes, is_word = np.full(bounds[-1], _END, np.uint64), np.ones(bounds[-1], bool)
     hashes[bounds[:-1]] = _START
-    hashes[np.arange(len(owners)) + 2 * owners + 1] = word_hashes[words.indices.to_numpy()[is_word]]
+    is_word[bounds[:-1]] = is_word[bounds[1:] - 1] = False
+    hashes[is_word] = _word_hashes(data, starts, ends - starts)
     return _Tokens(hashes, places_in_runs(bounds), bounds)
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Words are hashed all at once, eight bytes at a time. Only the rare long ones are taken one by one."""
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes = lengths.astype(np.uint64) * _MULTIPLIER
+    for skip in range(0, len(_PADDING), 8):
+        some = np.flatnonzero(lengths > skip) if skip else slice(None)
+        mixed = hashes[some] ^ eight_bytes[starts[some] + skip] & _BYTE_MASKS.take(lengths[some] - skip, mode="clip")
+        for _ in range(2):
+            mixed ^= mixed >> 32
+            mixed *= _MULTIPLIER
+        hashes[some] = mixed
+    for word in np.flatnonzero(lengths > len(_PADDING)):
+        hashes[word] = xxh64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes ^ hashes >> 29
+
+
 def _count(
     batches: Iterable[pa.RecordBatch], n: int, table: HashTable, longer: PerWorker[list[MappedTable]]
 ) -> Iterator[pa.RecordBatch]:
@@ -175,17 +193,16 @@ def _count(
     for batch in sized(batches):
         tokens = _tokens(batch["text"])
         values = np.zeros((len(tokens.hashes), table.width), order="F")
-        # The start mark is only ever a context.
-        values[:, _COUNT] = values[:, _ADJUSTED] = tokens.places > 0
+        # The start mark alone is only ever a context, and before place n - 1 there is no n-gram to count.
+        values[:, _COUNT] = values[:, _ADJUSTED] = tokens.places >= max(1, n - 1)
         for above in longer.get():
             found, extends = above.look_up(tokens.keys(n + 1)), tokens.places >= n
             share = extends / np.maximum(found[:, _COUNT], 1)
-            values[extends, _ADJUSTED] = share[extends]
+            np.copyto(values[:, _ADJUSTED], share, where=extends)
             share, adjusted = np.roll(share, -1), np.roll(found[:, _ADJUSTED], -1)
             values[:, _FOLLOWING] = share * adjusted
             values[:, _FOLLOWERS] = (share * (np.minimum(adjusted, 3) == [[1], [2], [3]])).T
-        complete = tokens.places >= n - 1
-        yield partial_sums(table, tokens.keys(n)[complete], values.T.compress(complete, axis=1).T)
+        yield partial_sums(table, tokens.keys(n), values)
 
 
 def _summarize(sums: np.ndarray) -> list[int]:
