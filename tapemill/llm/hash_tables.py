@@ -3,7 +3,8 @@
 The leading bits of a hash name its shard, so shards are even however skewed the keys are. A shard's
 file has one sorted 64-bit entry per key: the remaining bits of the hash, with the lowest ones
 replaced by a row number in the shard's list of distinct sums. Counts repeat so much that this list is
-short, and a key costs little more than eight bytes and one binary search.
+short, and a key costs little more than eight bytes and one binary search. At any table size, a look-up
+mistakes one key for another about once in a billion times or less.
 
 Sums are shuffled as compressed blocks. A task cuts its keys into at most ``2 ** FAN_OUT_BITS`` ranges, so
 that blocks stay large. A table with more shards than that takes a further shuffle for each such factor.

@@ -119,4 +119,5 @@ def test_the_corpus_is_scored_by_its_training_part(spark, data_dir):
     scored = queries.language_model_scores(spark, data_dir)
     assert "Exchange" not in plan_of(scored)
     assert_scores(scored, plain, [row["text"] for row in rows], [row["doc_id"] for row in rows])
+    assert scored.where("held_out").selectExpr("sum(score) > sum(base_score)").first()[0]
     assert set(bag(scored.where("held_out"), "doc_id", "train_tokens")) == {(i, plain.size) for i in held_out}
