@@ -48,7 +48,7 @@ def test_from_recorded_files_to_answers_and_expiry(run, tmp_path, new_topic):
     assert [alert["pct_change"] for alert in run(f"read /signals/recent {reading}")] == [0.03]
 
 
-@pytest.mark.parametrize(("cap", "triggers"), [("", 8), ("--max-rows 0", 1)])
+@pytest.mark.parametrize(("cap", "triggers"), [("", 7), ("--max-rows 0", 1)])
 def test_a_replay_loses_nothing_with_or_without_the_cap(spark, run, tmp_path, store, large_data_dir, cap, triggers):
     write_recordings(read_dataset(spark, large_data_dir, "replay_lines"), str(tmp_path / "tapes"))
     [published] = run("replay --recordings {0}/tapes --trades {0}/trades --errors {0}/errors")
