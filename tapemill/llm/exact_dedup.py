@@ -11,7 +11,7 @@ null id loses against every other, and of repeated rows exactly one stays.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.sources.scratch import materialize
+from tapemill.sources.scratch import materialize, staged
 
 # The summary has 1 / share counters, which bounds the broadcast at 10,000 rows.
 HEAVY_SHARE = 0.0001
@@ -19,44 +19,42 @@ HEAVY_SHARE = 0.0001
 
 def mark_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row. The texts are read once."""
-    digests = materialize(docs.select("doc_id", _digest()), "digests")
-    settled, undecided = _split(digests, heavy_groups(digests, heavy_share))
-    group = Window.partitionBy("text_sha256")
-    decided = undecided.withColumns(
-        {
-            "keep_id": F.max("doc_id").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(group)),
-            "kept": _rank() == 1,
-        }
+    # Once written, a serial number tells repeated rows apart, so a flood of one row is settled in place too.
+    digests = materialize(docs.select("doc_id", _digest(), F.monotonically_increasing_id().alias("serial")), "digests")
+    keep_serial = F.max(F.struct("doc_id", "serial"))["serial"].alias("keep_serial")
+    joined = digests.join(F.broadcast(heavy_groups(digests, heavy_share, keep_serial)), "text_sha256", "left")
+    is_heavy, group = F.col("group_size").isNotNull(), Window.partitionBy("text_sha256")
+    settled = joined.where(is_heavy).withColumn("kept", F.col("serial") == F.col("keep_serial"))
+    shuffled = joined.where(~is_heavy).withColumns(
+        {"keep_id": F.max("doc_id").over(group), "group_size": F.count("*").over(group), "kept": _rank() == 1}
     )
-    marked = decided.unionByName(settled.withColumn("kept", F.lit(False)))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return shuffled.unionByName(settled).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """The rows that stay, one for each text, with all their columns."""
-    heavy = heavy_groups(materialize(docs.select("doc_id", _digest()), "digests"), heavy_share)
-    _, undecided = _split(docs.select("doc_id", _digest(), F.struct("*").alias("row")), heavy)
-    return undecided.withColumn("rank", _rank()).where("rank = 1").select("row.*")
+    with staged(docs.select("doc_id", _digest()), "digests") as digests:
+        heavy = heavy_groups(digests, heavy_share)
+    rows = docs.select("doc_id", _digest(), F.struct("*").alias("row"))
+    joined = rows.join(F.broadcast(heavy), "text_sha256", "left")
+    unbeaten = joined.where(F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    # Spark applies this limit before the shuffle as well, so a task sends on one row of a repeated winner.
+    return unbeaten.withColumn("rank", _rank()).where("rank = 1").select("row.*")
+
 
+def heavy_groups(digests: DataFrame, share: float, *aggregates: Column) -> DataFrame:
+    """``text_sha256, keep_id, group_size`` of the repeated digests that have more than ``share`` of the rows.
 
-def heavy_groups(digests: DataFrame, share: float) -> DataFrame:
-    """``text_sha256, keep_id, group_size`` of the repeated digests that have more than ``share`` of the rows."""
+    Any further ``aggregates`` over a digest's rows follow these columns.
+    """
     # freqItems is Spark's Misra-Gries summary, built in each task and then merged. It misses no such digest.
     summary = digests.stat.freqItems(["text_sha256"], share)
     candidates = summary.select(F.explode(summary.columns[0]).alias("text_sha256"))
-    suspects = digests.join(F.broadcast(candidates), "text_sha256", "left_semi")
-    groups = suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    suspects = digests.join(F.broadcast(candidates), "text_sha256", "left_semi").groupBy("text_sha256")
+    groups = suspects.agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), *aggregates)
     return materialize(groups.where(F.col("group_size") > max(1, share * digests.count())), "heavy-digests")
 
 
-def _split(rows: DataFrame, heavy: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that a heavy group's winner beats, and all others, those winners among them."""
-    joined = rows.join(F.broadcast(heavy), "text_sha256", "left")
-    beaten = F.col("group_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return joined.where(beaten), joined.where(~beaten)
-
-
 def _digest() -> Column:
     return F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
 

@@ -1,6 +1,7 @@
 """Small corpora. All texts here are made up for the tests, the broken and very long ones on purpose."""
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -69,3 +70,9 @@ def bag(frame, *columns):
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(frame):
+    """The rows that went through the shuffles of a frame that has been collected."""
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan)))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapemill.llm.exact_dedup import drop_copies, heavy_groups, mark_copies
-from tests.llm.corpora import bag, documents, odd_rows, plan_of
+from tests.llm.corpora import bag, documents, odd_rows, plan_of, shuffled_rows
 
 # Shares at which every repeated text, only a flood, and no text at all is heavy.
 SHARES = [0.0001, 0.2, 1.0]
@@ -48,6 +48,17 @@ def test_only_verified_floods_are_heavy(spark):
     assert bag(heavy_groups(digests, 0.05)) == {("flood", 2_997, 1_000): 1}
 
 
+@pytest.mark.parametrize("doc_id", ["7", "NULL"])
+@pytest.mark.parametrize("operator", [mark_copies, drop_copies])
+def test_a_flood_of_one_repeated_row_is_not_shuffled(spark, operator, doc_id):
+    docs = spark.range(3_000, numPartitions=4).selectExpr(
+        f"if(id < 20, id + 100, {doc_id}) AS doc_id", "if(id < 20, hex(id), 'flood') AS text"
+    )
+    result = operator(docs)
+    assert sum(row.asDict().get("kept", True) for row in result.collect()) == 21
+    assert 20 <= shuffled_rows(result) <= 24
+
+
 def test_the_plan_has_one_shuffle_and_no_python(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for plan in map(plan_of, (mark_copies(docs), drop_copies(docs))):
