@@ -9,6 +9,7 @@ Only a file's last sequence is padded. The files' columns are:
 - ``doc_ids`` and ``doc_ends``: the documents that end in the sequence, and after how many of its ids.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -24,17 +25,25 @@ from tapemill.llm.token_ids import ID_TYPE, DocumentEncoder, id_column, shared_e
 from tapemill.sources.files import Location
 
 SEQUENCE_LENGTH = 2_048
+TEXT_BYTES_PER_FILE = 64 * 1024 * 1024
 
+_TEXT_BYTES_WORTH_A_TASK = 1024 * 1024
 _FILE_COLUMNS = "part long, file string, n_documents long, n_sequences long, n_tokens long"
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, sequence_length: int = SEQUENCE_LENGTH
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    sequence_length: int = SEQUENCE_LENGTH,
+    text_bytes_per_file: int = TEXT_BYTES_PER_FILE,
 ) -> DataFrame:
     """Tokenise all rows into a new folder, each closed by ``end_id``, and return the manifest.
 
     An empty text is the end id alone. Null ids come first, and rows that share an id are all written, in
-    order of their texts. There is a file per shuffle partition. A repeated task writes the same file again.
+    order of the hashes of their texts. On average a file holds at most ``text_bytes_per_file`` of text. A
+    repeated task writes the same file again.
     """
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer_file, end_id)
@@ -45,8 +54,7 @@ def write_token_files(
         if (first := next(sequences, None)) is not None:
             yield _write_file(folder, TaskContext.get().partitionId(), first.schema, chain([first], sequences))
 
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text())
-    files = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write, _FILE_COLUMNS)
+    files = _in_file_order(docs, text_bytes_per_file).mapInArrow(write, _FILE_COLUMNS)
     # This window has a row per file.
     up_to_here = F.sum("n_tokens").over(Window.orderBy("part"))
     files.withColumn("first_token", up_to_here - F.col("n_tokens")).write.parquet(f"{path}/manifest")
@@ -85,6 +93,18 @@ class MappedSequences:
         return self._table["input_ids"][index].values, self._table["attention_mask"][index].values
 
 
+def _in_file_order(docs: DataFrame, text_bytes_per_file: int) -> DataFrame:
+    """``doc_id, text`` in a sorted partition per file: as many as the texts need, or more to use every core."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    busy_cores = min(docs.sparkSession.sparkContext.defaultParallelism, 1 + size // _TEXT_BYTES_WORTH_A_TASK)
+    files = max(busy_cores, math.ceil(size / text_bytes_per_file))
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text())
+    # With these in the key, a flood of one id, or even of one row, is spread over many files.
+    keyed = rows.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ranges = keyed.repartitionByRange(files, "doc_id", "text_hash", "origin")
+    return ranges.sortWithinPartitions("doc_id", "text_hash", "text").select("doc_id", "text")
+
+
 def _sequences(batches: Iterable[pa.RecordBatch], encoder: DocumentEncoder, length: int) -> Iterator[pa.RecordBatch]:
     """Batches of full sequences. What does not fill one waits for the next documents."""
     ids = np.empty(0, np.uint16 if encoder.largest_id < 1 << 16 else np.uint32)

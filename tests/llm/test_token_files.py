@@ -13,10 +13,7 @@ from tapemill.llm.token_files import MappedSequences, read_token_files, write_to
 from tapemill.session import overridden
 from tests.llm.corpora import bag, documents, odd_rows, random_texts, stored_rows
 
-MANY_SMALL_PARTS = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
-}
+TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
 
 
 @pytest.fixture(scope="module")
@@ -35,12 +32,24 @@ def plain_documents(tokenizer_file, texts, ids, end_id=2):
 @pytest.mark.parametrize(("length", "end_id"), [(1, 2), (8, 2), (2_048, 70_000)])
 def test_odd_rows_come_back_in_order(spark, tmp_path, tokenizer_file, length, end_id):
     texts, ids = odd_rows()
-    with overridden(spark, MANY_SMALL_PARTS):
-        manifest = write_token_files(documents(spark, texts, ids), str(tmp_path), tokenizer_file, end_id, length)
+    docs = documents(spark, texts, ids)
+    with overridden(spark, TINY_BATCHES):
+        manifest = write_token_files(docs, str(tmp_path), tokenizer_file, end_id, length, text_bytes_per_file=80_000)
     assert manifest.count() > 1
     assert bag(read_token_files(spark, str(tmp_path))) == Counter(plain_documents(tokenizer_file, texts, ids, end_id))
 
 
+@pytest.mark.parametrize("texts", [["one and the same row"] * 600, random_texts(600)], ids=["one row", "one id"])
+def test_a_flood_of_one_id_is_spread_over_files(spark, tmp_path, tokenizer_file, texts):
+    ids, per_file = [7] * len(texts), sum(map(len, texts)) // 6
+    docs = documents(spark, texts, ids, partitions=12)
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_file, 2, text_bytes_per_file=per_file)
+    assert max(file.n_documents for file in manifest.collect()) <= len(texts) / 3
+    rows = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.start for row in rows] == list(accumulate((row.n_tokens for row in rows[:-1]), initial=0))
+    assert Counter(row.ids for row in rows) == Counter(row[-1] for row in plain_documents(tokenizer_file, texts, ids))
+
+
 def test_sequences_are_mapped_without_a_copy(spark, tmp_path, tokenizer_file):
     texts = random_texts(500)
     [file] = write_token_files(documents(spark, texts), str(tmp_path), tokenizer_file, 2, 100).collect()
