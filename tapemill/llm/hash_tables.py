@@ -26,6 +26,9 @@ from tapemill.session import overridden
 FAN_OUT_BITS = 8
 PARTIAL_SUMS = "prefix long, size long, keys binary, kind string, sums binary"
 
+# By default Linux allows a process about 65,000 mappings, which all open tables have to share.
+MAX_MAPPED_SHARDS = 8_192
+
 
 @dataclass(frozen=True)
 class HashTable:
@@ -93,11 +96,16 @@ def write_table(
 
 
 class MappedTable:
-    """A written table, opened for look-ups. A shard is mapped when it is first needed."""
+    """A written table, opened for look-ups. A shard is mapped when it is first needed.
+
+    The first ``max_mapped`` shards stay mapped, and any other only for a look-up. Look-ups go through the
+    shards in turn, so dropping the oldest instead would leave none that is used again.
+    """
 
-    def __init__(self, table: HashTable, folder: str):
+    def __init__(self, table: HashTable, folder: str, max_mapped: int = MAX_MAPPED_SHARDS):
         self._table = table
         self._folder = folder
+        self._max_mapped = max_mapped
         self._open: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
@@ -115,11 +123,14 @@ class MappedTable:
         return found.take(groups, axis=0)
 
     def _shard(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        if shard not in self._open:
-            content = np.frombuffer(mapped(self._table.file(self._folder, shard)), "<u8")
-            end = 1 + int(content[0])
-            self._open[shard] = content[1:end], content[end:].view("<i8").reshape(-1, self._table.width)
-        return self._open[shard]
+        if shard in self._open:
+            return self._open[shard]
+        content = np.frombuffer(mapped(self._table.file(self._folder, shard)), "<u8")
+        end = 1 + int(content[0])
+        arrays = content[1:end], content[end:].view("<i8").reshape(-1, self._table.width)
+        if len(self._open) < self._max_mapped:
+            self._open[shard] = arrays
+        return arrays
 
 
 def _ranges(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:

@@ -2,11 +2,14 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tapemill.llm import queries
+from tapemill.llm.hash_tables import PARTIAL_SUMS, HashTable, MappedTable, partial_sums, write_table
 from tapemill.llm.language_model import FALLBACK_DISCOUNTS, load_model, score_texts, train_model
 from tapemill.sources.files import Location
 from tests.llm.corpora import bag, documents, odd_rows, plan_of, random_texts, stored_rows
@@ -104,6 +107,18 @@ def test_a_stored_model_can_be_loaded_but_not_overwritten(spark, tmp_path):
         train_model(docs, path)
 
 
+@pytest.mark.skipif(not Path("/proc/self/maps").exists(), reason="counts the process's mappings as Linux lists them")
+def test_a_table_may_have_more_shards_than_stay_mapped(spark, tmp_path):
+    keys, sums = np.random.default_rng(1).integers(0, 1 << 64, 500, np.uint64), np.arange(1_000).reshape(-1, 2)
+    table = HashTable("sums", shard_bits=3, width=2)
+    (tmp_path / table.name).mkdir()
+    partials = spark.createDataFrame(pa.table(partial_sums(table, keys, sums)), PARTIAL_SUMS)
+    table, _ = write_table(partials, table, str(tmp_path), lambda sums: [len(sums)])
+    opened = MappedTable(table, str(tmp_path), max_mapped=3)
+    assert all(np.array_equal(opened.look_up(keys), sums) for _ in range(2))
+    assert len(table.shards) == 8 and Path("/proc/self/maps").read_text().count(str(tmp_path)) == 3
+
+
 def test_a_model_in_remote_storage_is_copied_to_the_executors(spark, tmp_path, monkeypatch):
     docs = documents(spark, random_texts(50))
     model = train_model(docs, str(tmp_path), order=2)
