@@ -3,6 +3,8 @@
 import html
 import re
 from collections import defaultdict
+from collections.abc import Container, Iterator
+from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -19,10 +21,25 @@ class Zone(IntEnum):
     ARTICLE = 6
 
 
+@dataclass(frozen=True, eq=False, slots=True)
+class Region:
+    """An element that names a zone, by its number, and the next such element around it."""
+
+    number: int
+    outer: "Region | None" = None
+
+    def numbers(self) -> Iterator[int]:
+        region = self
+        while region:
+            yield region.number
+            region = region.outer
+
+
 class Block(NamedTuple):
     """``parent`` numbers the element around the block's own, so that siblings can be recognised.
 
     ``depth`` counts the elements around it, and ``shared_depth`` those that also hold the block before.
+    ``article`` numbers the outermost article element around it, if there is one.
     """
 
     text: str
@@ -32,6 +49,8 @@ class Block(NamedTuple):
     link_density: float
     depth: int
     shared_depth: int
+    region: Region
+    article: int
 
 
 # HTML elements by how they are laid out and parsed.
@@ -89,9 +108,12 @@ _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IG
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-def read_blocks(page: str) -> list[Block]:
-    """The page's visible blocks in order, with references decoded and white space turned into single spaces."""
-    reader, at = _BlockReader(), 0
+def read_blocks(page: str, wrappers: Container[int] = ()) -> list[Block]:
+    """The page's visible blocks in order, with references decoded and white space turned into single spaces.
+
+    ``wrappers`` numbers elements that are no furniture, whatever their markup says.
+    """
+    reader, at = _BlockReader(wrappers), 0
     while found := _MARKUP.search(page, at):
         reader.add_text(page[at : found.start()])
         at, tag = found.end(), (found["tag"] or "").lower()
@@ -114,12 +136,15 @@ class _Element(NamedTuple):
     zone: Zone
     block: int
     in_link: bool
+    region: Region
+    article: int
 
 
 class _BlockReader:
-    def __init__(self):
+    def __init__(self, wrappers: Container[int]):
         self.blocks: list[Block] = []
-        self._stack = [_Element("", 0, Zone.PAGE, 0, False)]
+        self._wrappers = wrappers
+        self._stack = [_Element("", 0, Zone.PAGE, 0, False, Region(0), 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._texts: list[tuple[str, _Element]] = []
         self._after_break = False
@@ -146,7 +171,13 @@ class _BlockReader:
         outer, depth = self._stack[-1], len(self._stack)
         block = depth if tag in _BLOCK_TAGS else outer.block
         in_link = outer.in_link or (tag == "a" and "href" in attributes.lower())
-        self._stack.append(_Element(tag, number, _zone_within(outer.zone, tag, attributes), block, in_link))
+        own = _zone_named(tag, attributes, in_article=outer.zone == Zone.ARTICLE)
+        if own < Zone.PAGE and number in self._wrappers:
+            own = max(Zone.PAGE, _TAG_ZONES.get(tag, Zone.PAGE))
+        zone = _zone_within(outer.zone, own)
+        region = outer.region if own == Zone.PAGE else Region(number, outer.region)
+        article = outer.article or (number if zone == Zone.ARTICLE else 0)
+        self._stack.append(_Element(tag, number, zone, block, in_link, region, article))
         self._depths[tag].append(depth)
 
     def close(self, tag: str) -> None:
@@ -169,8 +200,10 @@ class _BlockReader:
             zone = max(element.zone for part, element in texts if part.strip())
             depth = self._stack[-1].block
             outer = self._stack[max(depth - 1, 0)].block
-            tag, parent = self._stack[depth].tag, self._stack[outer].number
-            self.blocks.append(Block(text, tag, zone, parent, len(linked) / len(text), outer + 1, self._shared_depth))
+            own, parent, density = self._stack[depth], self._stack[outer].number, len(linked) / len(text)
+            self.blocks.append(
+                Block(text, own.tag, zone, parent, density, outer + 1, self._shared_depth, own.region, own.article)
+            )
             self._shared_depth = len(self._stack)
 
     def _break_line(self) -> None:
@@ -181,9 +214,8 @@ class _BlockReader:
         self._after_break = True
 
 
-def _zone_within(outer: Zone, tag: str, attributes: str) -> Zone:
+def _zone_within(outer: Zone, own: Zone) -> Zone:
     """Furniture stays furniture all the way down, except for wrappers that hold the whole content."""
-    own = _zone_named(tag, attributes, in_article=outer == Zone.ARTICLE)
     if own == Zone.PAGE or outer == Zone.UNSEEN:
         return outer
     if own == Zone.FORM and outer > Zone.PAGE:

@@ -3,12 +3,14 @@
 The first pass judges each block by its length, link density and stop-word density. Blocks that are
 too short to tell take their label from the nearest decided neighbours in the second.
 
-Markup sets the scene for both. What it declares to be a menu, advert, comment or the like is never
-text. Where it marks out the content, the rest of the page is dropped and doubt inside is resolved in
-favour of keeping, so that short articles, tables and languages without a stop-word list survive.
+Markup sets the scene for both. What it declares to be a menu, advert, comment or the like is not
+text, unless it wraps the headline and most of the prose. Where it marks out the content, the rest of the
+page is dropped and doubt inside is resolved in favour of keeping, so that short articles, tables and
+languages without a stop-word list survive.
 """
 
-from collections.abc import Iterable, Set
+import re
+from collections.abc import Iterable, Iterator, Set
 from enum import Enum, auto
 
 import pyarrow as pa
@@ -34,6 +36,13 @@ _HEADLINE_SHARE = 0.3
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _PUNCTUATION = ".,;:!?¡¿()\"'«»“”„"
 
+# How pages head their readers' comments, in the languages of the stop words.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? |user )?(comments?|replies|responses|commentaires?|kommentare?|comentarios?)( ?\(\d+\))?:?"
+    r"|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 
 class _Label(Enum):
     GOOD = auto()
@@ -56,7 +65,20 @@ def extract_text(pages: DataFrame, stop_words: Set[str] = STOP_WORDS) -> DataFra
 
 
 def main_text(page: str, stop_words: Set[str] = STOP_WORDS) -> str:
+    """A page that gives little is read again, in case its story lies in a misnamed or unclosed element."""
     blocks = read_blocks(page)
+    text = _kept_text(blocks, stop_words)
+    headlines = [block for block in blocks if block.tag == "h1"]
+    is_marked = any(block.zone >= Zone.MAIN for block in blocks)
+    has_story = is_marked or (len(text) > SHORT_CHARS and any(map(_is_readable, headlines)))
+    if has_story or not headlines or headlines[-1].zone >= Zone.PAGE:
+        return text
+    unwrapped = _kept_text(read_blocks(page, set(headlines[-1].region.numbers())), stop_words)
+    return unwrapped if len(unwrapped) > max(2 * len(text), LONG_CHARS) else text
+
+
+def _kept_text(blocks: list[Block], stop_words: Set[str]) -> str:
+    blocks = list(_with_comments_marked(blocks))
     content = _marked_content(blocks)
     blocks = content or blocks
     labels = [_first_label(block, stop_words, bool(content)) for block in blocks]
@@ -72,6 +94,23 @@ def main_text(page: str, stop_words: Set[str] = STOP_WORDS) -> str:
     )
 
 
+def _with_comments_marked(blocks: list[Block]) -> Iterator[Block]:
+    """Turn a section that is headed as comments into furniture, unless it runs on in the story's own element."""
+    heading = None
+    for at, block in enumerate(blocks):
+        if heading and (block.shared_depth < heading.depth or _is_next_heading(block, heading)):
+            heading = None
+        if not heading and at and block.tag in _HEADINGS[1:] and _COMMENTS_HEADING.fullmatch(block.text):
+            runs_on = any(following.parent == blocks[at - 1].parent for following in blocks[at + 1 : at + 2])
+            heading = None if runs_on else block
+        yield block._replace(zone=Zone.FURNITURE) if heading else block
+
+
+def _is_next_heading(block: Block, heading: Block) -> bool:
+    is_peer = block.tag in _HEADINGS and block.tag <= heading.tag and block.parent == heading.parent
+    return is_peer or block.tag == "h1"
+
+
 def _marked_content(blocks: list[Block]) -> list[Block]:
     """The blocks that the markup credibly marks as content, with a headline that stands just before them."""
     readable = list(filter(_is_readable, blocks))
@@ -81,13 +120,21 @@ def _marked_content(blocks: list[Block]) -> list[Block]:
         has_headline = any(block.tag == "h1" for block in content)
         is_large = sum(len(block.text) for block in readable if block.zone >= zone) > share * total
         if has_headline and (is_large or zone >= Zone.MAIN):
-            return content
+            return _without_teasers(content) if zone == Zone.ARTICLE else content
         if is_large:
             ahead = blocks[: blocks.index(content[0])][-1:]
             return [block for block in ahead if block.tag == "h1" and _is_readable(block)] + content
     return [block for block in _under_headline(blocks, _HEADLINE_SHARE * total) if block.zone >= Zone.PAGE]
 
 
+def _without_teasers(content: list[Block]) -> list[Block]:
+    """Of several article elements, those with a headline, if they hold a fair share of the text."""
+    headed = {block.article for block in content if block.tag == "h1"}
+    story = [block for block in content if block.article in headed]
+    size, total = (sum(len(block.text) for block in blocks) for blocks in (story, content))
+    return story if size > _HEADLINE_SHARE * total else content
+
+
 def _under_headline(blocks: list[Block], enough: float) -> list[Block]:
     """From the headline to the end of the closest element around it that holds enough text, if the page goes on."""
     start, depth, size = None, 0, 0

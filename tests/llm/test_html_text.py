@@ -78,13 +78,44 @@ def test_pages(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=content-sidebar-wrap><article>{story}</article><aside>{noise}</aside></div>",
+        "<div class='layout right-sidebar'><div class=post>{story}</div><div class=widget>{noise}</div></div>",
+        "<article class='post comments-open'>{story}</article><div id=comments>{noise}</div>",
+        "<form><div id=content>{story}</div><div id=footer>{noise}</div></form>",
+        "<nav>{links}<article>{story}</article><footer>{noise}</footer>",
+        "<div class=ad>Buy now<article>{story}</article><footer>{noise}</footer>",
+        "<article>{story}<section><h2>3 Comments</h2><article><p>{noise}</article></section></article>",
+        "<div>{story}<div><h3>Kommentare (1)</h3><div><b>sam</b><p>{noise}</div></div></div><div>Imprint</div>",
+        "<article>{story}</article><div><article><h2>Another story</h2><p>{noise}</article></div>",
+        "<div class=post>{story}</div><aside><h1>More</h1><p>{noise}<p>{noise}<p>{noise}<p>{noise}<p>{noise}</aside>",
+    ],
+)
+def test_misleading_markup_neither_loses_nor_pads_the_story(layout):
+    page = layout.format(story=f"<h1>Flood</h1><p>{PROSE}</p><p>{MORE}</p>", noise=NOISE, links=LINKS)
+    assert main_text(f"<header><h1>Site</h1></header>{LINKS}{page}") == f"Flood\n{PROSE}\n{MORE}"
+
+
+def test_a_story_may_have_a_section_about_comments():
+    page = f"<article><h1>Style</h1><p>{PROSE}<h2>Comments</h2><p>{MORE}</article>"
+    assert main_text(page) == f"Style\n{PROSE}\nComments\n{MORE}"
+
+
+def test_the_name_of_the_site_is_no_story():
+    assert main_text(f"<header><h1>Site</h1><p>All of the news</p></header><footer>{NOISE}</footer>") == ""
+
+
 @given(st.lists(st.sampled_from([*'<>/=" xp', "!--", "a href", "article", "svg", "li", "&#"])))
 def test_any_markup_gives_trimmed_lines(parts):
     lines = main_text("<main>" + "".join(parts)).splitlines()
     assert all(line and line == " ".join(line.split()) for line in lines)
 
 
-@pytest.mark.parametrize("part", ["<div>", "<b>x</i>", "<a ", '<p a="', "<!--", "<script>", "<p>word</p>", "<li>"])
+@pytest.mark.parametrize(
+    "part", ["<div>", "<b>x</i>", "<a ", '<p a="', "<!--", "<script>", "<p>word</p>", "<li>", "<nav><h1>x</h1>"]
+)
 def test_hostile_pages_take_linear_time(part):
     started = time.process_time()
     main_text(part * 50_000)
