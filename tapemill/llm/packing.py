@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapemill.llm.batches import bounds_of, places_in_runs, sized, whole_text
@@ -21,6 +21,9 @@ from tapemill.sources.scratch import materialize
 # Ranking splits the pieces into about this many equal groups, however common one length is.
 RANK_LANES = 16_384
 
+# A lane is split again if it has this many rows more than twice its share, which chance alone does not cause.
+LANE_SLACK = 1_000
+
 
 class Slots(NamedTuple):
     """A run of ``count`` pieces of one length, dealt ``per_sequence`` each to consecutive sequences."""
@@ -67,15 +70,17 @@ def pack_pieces(pieces: DataFrame, capacity: int, lanes: int = RANK_LANES) -> Da
     Sequences are numbered from 0 and filled without gaps. Columns that already have these two names are
     replaced. A repeated row gets a slot of its own. A length outside 1 to ``capacity`` is refused.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length")).cast("long").alias("length")
-    histogram = dict(pieces.groupBy(length).count().collect())
+    # Once written, the serial number tells pieces of one id apart, and in the same way when a task is repeated.
+    keys = length, F.xxhash64("doc_id", "piece").alias("order"), F.monotonically_increasing_id().alias("serial")
+    rows = materialize(pieces.drop("sequence_id", "offset").select(*keys, F.struct("*").alias("row")), "pieces")
+    histogram = dict(rows.groupBy("length").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    rows = pieces.select(length, F.xxhash64("doc_id", "piece").alias("order"), F.struct("*").alias("row"))
     plan = _small_table(pieces.sparkSession, Slots._fields, plan_slots(histogram, capacity))
     place = F.col("rank") - F.col("first_rank")
-    placed = _ranked(rows, histogram, lanes).join(plan, "length").where((place >= 0) & (place < F.col("count")))
+    ranked = rank_within_lengths(rows, histogram, lanes)
+    placed = ranked.join(plan, "length").where((place >= 0) & (place < F.col("count")))
     return placed.withColumn("place", place).selectExpr(
         "row.*",
         "first_sequence + place DIV per_sequence AS sequence_id",
@@ -119,20 +124,39 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def _ranked(rows: DataFrame, histogram: Mapping[int, int], lanes: int) -> DataFrame:
-    """Add each row's ``rank`` within its length, from 0. A length has lanes in proportion to its rows."""
-    total = max(1, sum(histogram.values()))
-    shares = [math.ceil(lanes * histogram.get(length, 1) / total) for length in range(max(histogram, default=0) + 1)]
-    rows = rows.withColumn("lane", F.pmod("order", F.expr(f"array({', '.join(map(str, shares))})[length]")))
+def rank_within_lengths(rows: DataFrame, histogram: Mapping[int, int], lanes: int) -> DataFrame:
+    """Add to a table of ``length, order, serial`` each row's ``rank`` within its length, from 0.
+
+    Only the rows of one ``lane`` are sorted together. Its ranks go on from the lanes before it.
+    """
+    rows, sizes = _dealt_into_lanes(rows, histogram, lanes)
     seen, lane_starts = dict.fromkeys(histogram, 0), []
-    for length, lane, count in sorted(rows.groupBy("length", "lane").count().collect()):
+    for length, lane, count in sorted(sizes):
         lane_starts.append((length, lane, seen[length]))
         seen[length] += count
-    rows = rows.withColumn("in_lane", F.row_number().over(Window.partitionBy("length", "lane").orderBy("order")))
-    rows = rows.join(_small_table(rows.sparkSession, ("length", "lane", "before"), lane_starts), ["length", "lane"])
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("order", "serial"))
+    starts = _small_table(rows.sparkSession, ("length", "lane", "before"), lane_starts)
+    rows = rows.withColumn("in_lane", in_lane).join(starts, ["length", "lane"])
     return rows.withColumn("rank", F.col("before") + F.col("in_lane") - 1)
 
 
+def _dealt_into_lanes(rows: DataFrame, histogram: Mapping[int, int], lanes: int) -> tuple[DataFrame, list[Row]]:
+    """The rows with their ``lane``, and the size of each. A length has lanes in proportion to its rows.
+
+    Pieces of one id fall into one lane, so a crowded lane is dealt again, which adds at most ``lanes / 2``.
+    """
+    total = max(1, sum(histogram.values()))
+    shares = [math.ceil(lanes * histogram.get(length, 1) / total) for length in range(max(histogram, default=0) + 1)]
+    rows = rows.withColumn("lane", F.pmod("order", F.expr(f"array({', '.join(map(str, shares))})[length]")))
+    sizes, most = rows.groupBy("length", "lane").count().collect(), 2 * total / lanes + LANE_SLACK
+    if crowded := [(length, lane, math.ceil(count / most)) for length, lane, count in sizes if count > most]:
+        parts = _small_table(rows.sparkSession, ("length", "lane", "parts"), crowded)
+        part = F.pmod(F.xxhash64("serial"), F.coalesce("parts", F.lit(1)))
+        rows = rows.join(parts, ["length", "lane"], "left").withColumn("lane", F.col("lane") + lanes * part)
+        sizes = rows.groupBy("length", "lane").count().collect()
+    return rows, sizes
+
+
 def _small_table(spark: SparkSession, names: tuple[str, ...], rows: list[tuple[int, ...]]) -> DataFrame:
     """A table of integers to broadcast. The capacity and the number of lanes bound its size."""
     columns = np.array(rows, np.int64).reshape(-1, len(names)).T

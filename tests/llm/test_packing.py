@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tapemill.llm import queries
-from tapemill.llm.packing import assemble_sequences, cut_documents, pack_pieces, plan_slots
+from tapemill.llm.packing import assemble_sequences, cut_documents, pack_pieces, plan_slots, rank_within_lengths
 from tests.llm.corpora import bag, documents, odd_rows, stored_rows
 
 
@@ -97,6 +97,20 @@ def test_a_flood_of_one_length_with_clashing_columns(spark, lanes):
     assert_best_fit(packed, 10)
 
 
+def test_a_flood_of_one_id_is_ranked_in_many_lanes(spark):
+    rows = spark.range(30_000).selectExpr("5L AS length", "if(id % 3 = 0, 7, xxhash64(id)) AS order", "id AS serial")
+    ranked = rank_within_lengths(rows, {5: 30_000}, lanes=100).select("lane", "rank").collect()
+    assert sorted(row.rank for row in ranked) == list(range(30_000))
+    assert max(Counter(row.lane for row in ranked).values()) < 2_000
+
+
+def test_a_flood_without_ids_is_packed_without_gaps(spark):
+    pieces = spark.range(3_000).selectExpr("CAST(NULL AS LONG) AS doc_id", "0 AS piece", "5 AS length", "id AS mark")
+    packed = pack_pieces(pieces, 10).collect()
+    assert sorted(row.mark for row in packed) == list(range(3_000))
+    assert fills_of((row.sequence_id, row.offset, row.length) for row in packed) == [10] * 1_500
+
+
 @pytest.mark.parametrize("length", ["0", "11", "CAST(NULL AS INT)"])
 def test_pieces_that_cannot_fit_are_refused(spark, length):
     with pytest.raises(ValueError, match="1 pieces"):
