@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and, but for the
 last, returns rows of ``documents`` unchanged, extra columns included. Null and empty texts go in the
-first stage, repeated rows in the second, and rows without an id or with a repeated one in the third.
-A null language or source does no harm, and no documents give no sequences.
+first stage and repeated rows in the second. No row goes just because its id is null or shared with another
+text. A null language or source does no harm, and no documents give no sequences.
 """
 
 import sys

@@ -55,15 +55,18 @@ def near_copy_groups(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The row with the smallest ``doc_id`` of each group, with all its columns.
+    """Exactly one row of each group, the one with the smallest ``doc_id``, with all its columns.
 
-    Rows that share an id are one document, of which one row stays. Rows without an id cannot lead a
-    group and go.
+    A null id loses against every other. Rows that share an id, or have none, are each grouped by their own
+    text, whose hash breaks a tie. Of repeated rows one stays.
     """
-    groups = near_copy_groups(docs, shingle_words, max_distance)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).withColumn("rank", rank).where("rank = 1")
+    parts = F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64("text").alias("text_hash")
+    identity = F.struct(*parts).alias("doc_id")
+    groups = near_copy_groups(docs.select(identity, "text"), shingle_words, max_distance)
+    leaders = groups.select(F.col("component_id").alias("doc_id")).distinct()
+    # Spark applies this limit before the shuffle as well, so a task sends on one row of a flood.
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id.text_hash"))
+    rows = docs.select(identity, F.struct("*").alias("row")).withColumn("rank", rank).where("rank = 1")
     return rows.join(leaders, "doc_id", "left_semi").select("row.*")
 
 

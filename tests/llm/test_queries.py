@@ -90,4 +90,4 @@ def test_the_pipeline_takes_odd_rows(spark, tmp_path):
     texts, ids = odd_rows()
     documents(spark, texts, ids, lang=[None] * len(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
-    assert bag(first_pieces, "doc_id") == {(doc_id,): 1 for doc_id in set(ids) - {None, 0, 1, 2, 3, 5}}
+    assert bag(first_pieces, "doc_id") == {(doc_id,): 1 for doc_id in set(ids) - {0, 1, 2, 3, 5}}

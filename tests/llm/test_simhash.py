@@ -11,7 +11,7 @@ import xxhash
 from tapemill.llm import queries
 from tapemill.llm.simhash import covering_masks, drop_near_copies, group_fingerprints, near_copy_groups
 from tapemill.session import overridden
-from tests.llm.corpora import bag, documents, odd_rows, random_texts, stored_rows
+from tests.llm.corpora import bag, documents, odd_rows, plan_of, random_texts, stored_rows
 
 
 def plain_fingerprint(text):
@@ -83,7 +83,17 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     docs = documents(spark, texts, [7, 3, 9, 5, 5, 11, 10, None])
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes and bag(kept) <= bag(docs)
-    assert bag(kept, "doc_id") == {(3,): 1, (5,): 1, (10,): 1}
+    assert bag(kept, "doc_id") == {(3,): 1, (5,): 1, (10,): 1, (None,): 1}
+
+
+def test_null_and_shared_ids_cost_no_group_its_document(spark):
+    rows = [(1, "first"), (4, "FIRST"), (None, "First"), (4, "second"), (4, "third"), (None, "fourth")]
+    rows += [(None, "fifth"), (None, "FIFTH"), *[(9, "flood")] * 6_000]
+    ids, texts = zip(*rows)
+    kept = drop_near_copies(documents(spark, texts, ids))
+    expected = [(1, "first"), (4, "second"), (4, "third"), (None, "fourth"), (None, "fifth"), (9, "flood")]
+    assert Counter((row.doc_id, row.text.lower()) for row in kept.collect()) == Counter(expected)
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(kept))
 
 
 def test_the_corpus_has_the_groups_of_all_pairs(spark, data_dir):
