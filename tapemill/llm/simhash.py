@@ -60,8 +60,9 @@ def drop_near_copies(
     A null id loses against every other. Rows that share an id, or have none, are each grouped by their own
     text, whose hash breaks a tie. Of repeated rows one stays.
     """
-    parts = F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64("text").alias("text_hash")
-    identity = F.struct(*parts).alias("doc_id")
+    # Nullable fields, as a table returns them. A cast in the join would shuffle the texts a second time.
+    fields = f"has_no_id boolean, doc_id {docs.select('doc_id').dtypes[0][1]}, text_hash long"
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(f"struct<{fields}>").alias("doc_id")
     groups = near_copy_groups(docs.select(identity, "text"), shingle_words, max_distance)
     leaders = groups.select(F.col("component_id").alias("doc_id")).distinct()
     # Spark applies this limit before the shuffle as well, so a task sends on one row of a flood.

@@ -93,7 +93,10 @@ def test_null_and_shared_ids_cost_no_group_its_document(spark):
     kept = drop_near_copies(documents(spark, texts, ids))
     expected = [(1, "first"), (4, "second"), (4, "third"), (None, "fourth"), (None, "fifth"), (9, "flood")]
     assert Counter((row.doc_id, row.text.lower()) for row in kept.collect()) == Counter(expected)
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(kept))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(kept.select("text"))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+    assert "Exchange" not in plan[plan.index("LeftSemi") : plan.index("WindowGroupLimit")]
 
 
 def test_the_corpus_has_the_groups_of_all_pairs(spark, data_dir):
