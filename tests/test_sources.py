@@ -114,6 +114,15 @@ def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
     assert tmp_path.exists()
 
 
+def test_a_folder_lists_names_of_any_spelling(spark, tmp_path):
+    folder, names = Location(spark, str(tmp_path)), ["a b", "c,d", "e\nf", "g=%20", "ü"]
+    assert folder.names() == []
+    for name in (*names, "_mark"):
+        (tmp_path / name).mkdir()
+    assert (folder.names(), folder.names(hidden=True)) == (names, ["_mark"])
+    assert all((folder / name).exists() for name in names)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = MagicMock()
     session.conf.get.return_value = None

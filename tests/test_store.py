@@ -77,6 +77,17 @@ def test_an_upsert_rewrites_only_the_minutes_near_its_rows(spark, store):
     assert store.read(BARS_1M).count() == 401
 
 
+def test_an_upsert_notices_what_another_writer_did_to_its_newest_slice(spark, store):
+    store.upsert(BARS_1M, stored_bars(spark, [bar(0)]))
+    replace(store).upsert(BARS_1M, stored_bars(spark, [bar(0, 11.0), bar(1, 11.0), bar(1, 11.0, "BBB")]))
+    store.upsert(BARS_1M, stored_bars(spark, [bar(1, 12.0)]))
+    assert rows(store.read(BARS_1M), "symbol", "window_start", "close") == [
+        ("AAA", at(0), 11.0),
+        ("AAA", at(1), 12.0),
+        ("BBB", at(1), 11.0),
+    ]
+
+
 @given(st.lists(st.sets(st.integers(DAY - 40, DAY + 40), min_size=1, max_size=6), max_size=8))
 def test_slices_always_tell_where_a_minute_is_and_none_is_left_empty(writes):
     layout, homes = ByTime("window_start", 30), {}

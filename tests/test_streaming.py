@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tapemill import schemas
@@ -18,12 +20,12 @@ from tapemill.sources.parquet_table import Table
 from tapemill.sources.store import Store
 from tapemill.sources.topics import FileFeed, FolderTopic
 from tapemill.streaming import accounting, boards, captures, market, screening
-from tapemill.streaming.catch_up import catch_up
+from tapemill.streaming.catch_up import catch_up, replay_into_market
 from tapemill.streaming.cleaning import start_clean_trades
 from tapemill.streaming.live_ingest import start_live_ingest
 from tapemill.streaming.progress import follow
-from tapemill.streaming.runtime import StreamSettings, run_to_end, start_query
-from tests.builders import at, bar, data_files, element, envelope, feed_frames, frame, messages, rows, trade
+from tapemill.streaming.runtime import StreamSettings, run_to_end, running, start_query
+from tests.builders import at, bar, data_files, element, envelope, feed_frames, frame, messages, plan_text, rows, trade
 
 # Seconds after noon of the trades in six deliveries: repeats within and across deliveries, then late trades.
 DELIVERIES = [[1, 1, 20], [1, 100], [70, 71, 110], [5, 65, 95], [200], [400]]
@@ -180,6 +182,56 @@ def test_state_is_updated_once_however_many_tables_read_the_batch(topic, store,
     assert sorted(operator.numRowsUpdated for operator in second_batch.stateOperators) == [1, 1, 2]
 
 
+def test_a_small_trigger_writes_all_five_outputs_without_a_shuffle_of_its_own(
+    spark, topic, store, new_topic, on_arrival
+):
+    alerts, tracker = new_topic("signals"), spark.sparkContext.statusTracker()
+    query = market.start_market_job(topic, store, alerts, on_arrival)
+
+    def jobs_so_far(*records):
+        send(topic, *records)
+        query.processAllAvailable()
+        return set(tracker.getJobIdsForGroup(query.runId))
+
+    with running([query]):
+        earlier = jobs_so_far(trade(1, 100.0), trade(40, 105.0), trade(100, 100.0))
+        jobs = jobs_so_far(trade(110, 90.0), trade(200)) - earlier
+    assert len(jobs) <= 15
+    assert sum(len(tracker.getJobInfo(job).stageIds) > 1 for job in jobs) == 1
+    assert rows(store.read(tables.BARS_1M), "window_start", "trade_count") == [(at(0), 2), (at(1), 2), (at(3), 1)]
+    assert rows(store.read(tables.INDICATORS_1M), "vwap_1m") == [10.0, 95.0, 102.5]
+    assert store.read(tables.BARS_1S).count() == 5
+    assert rows(store.read(tables.SIGNALS), "pct_change") == [-0.1, 0.05]
+    assert rows(decode(alerts.read(), schemas.SIGNAL_MESSAGE), "pct_change") == [-0.1, 0.05]
+
+
+@pytest.mark.parametrize("limit", ["streaming.runtime._FEW_ROWS", "sources.parquet_table._SMALL_BYTES"])
+def test_a_large_batch_or_a_large_stored_slice_is_spread_over_tasks(topic, store, once, monkeypatch, capsys, limit):
+    overwrite, plans = Table._overwrite, []
+
+    def watched(table, written):
+        plans.append(plan_text(written, capsys))
+        overwrite(table, written)
+
+    send(topic, trade(1, 1.0), trade(1, 5.0, symbol="BBB"))
+    update_minutes(topic, store, once)
+    monkeypatch.setattr(f"tapemill.{limit}", 0)
+    monkeypatch.setattr(Table, "_overwrite", watched)
+    send(topic, trade(2, 2.0), trade(600, 3.0))
+    assert update_minutes(topic, store, once) == [(at(0), 1.0, 2.0, 2), (at(0), 5.0, 5.0, 1), (at(10), 3.0, 3.0, 1)]
+    assert "AdaptiveSparkPlan" in plans[0] and "REBALANCE" in plans[0]
+
+
+@pytest.mark.parametrize("few_rows", [0, 100])
+def test_models_still_work_in_a_session_that_ran_the_market_job(spark, topic, store, once, monkeypatch, few_rows):
+    monkeypatch.setattr("tapemill.streaming.runtime._FEW_ROWS", few_rows)
+    send(topic, trade(1, 100.0), trade(40, 105.0), trade(100))
+    run_to_end(market.start_market_job(topic, store, None, once, specs=[tables.BARS_1M]))
+    assert rows(store.read(tables.SIGNALS), "pct_change") == [0.05]
+    examples = spark.range(2).select(F.col("id").alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert rows(LogisticRegression(maxIter=2).fit(examples).transform(examples), "prediction") == [0.0, 1.0]
+
+
 def test_the_first_second_of_1970_and_negative_zero_are_ordinary(topic, store, once):
     send(topic, trade(volume=0.0, event_ts=0), trade(volume=-0.0, event_ts=0), trade(event_ts=999))
     assert [count for *_, count in update_minutes(topic, store, once)] == [2]
@@ -377,6 +429,24 @@ def test_the_capped_catch_up_accounts_for_the_whole_capture(spark, data_dir, sql
     assert max(row.messages for row in progress) <= 5_000 and min(row.backlog for row in progress) == 0
 
 
+@pytest.mark.parametrize(("asked", "expected"), [(None, 2), (3, 3)])
+def test_a_capped_replay_splits_its_state_as_suits_the_cap(new_topic, store, once, tmp_path, asked, expected):
+    (tmp_path / "tapes").mkdir()
+    (tmp_path / "tapes" / "day.jsonl").write_text(envelope(element()))
+    topics = [new_topic(name) for name in ("trades", "errors", "progress", "signals")]
+    settings = replace(once, max_rows=5_000, state_partitions=asked)
+    assert rows(replay_into_market(str(tmp_path / "tapes"), *topics, store, settings), "accepted") == [1]
+    assert len(list(Path(once.checkpoint_root).glob("*/state/0/[0-9]*"))) == expected
+
+
+def test_a_long_catch_up_cleans_up_on_the_way(spark, new_topic, store, once, monkeypatch):
+    topic, clean_ups = new_topic("trades", rows_per_file=1), []
+    monkeypatch.setattr("tapemill.streaming.catch_up.release_finished_jobs", clean_ups.append)
+    captures.restore_backlog(messages(spark, map(trade, range(6))), topic)
+    catch_up(topic, store, new_topic("progress"), replace(once, max_rows=1))
+    assert clean_ups == [spark] and rows(store.read(tables.BARS_1M), "trade_count") == [6]
+
+
 def test_positions_count_the_messages_that_a_topic_has_expired(spark, new_topic, store, once):
     topic = new_topic("trades", rows_per_file=2)
     captures.restore_backlog(messages(spark, map(trade, range(10))).where("topic_offset >= 7"), topic)
