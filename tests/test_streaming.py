@@ -429,6 +429,14 @@ def test_the_capped_catch_up_accounts_for_the_whole_capture(spark, data_dir, sql
     assert max(row.messages for row in progress) <= 5_000 and min(row.backlog for row in progress) == 0
 
 
+def test_the_capped_catch_up_splits_its_state_as_suits_the_cap(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tapemill.plans.sandbox.workspace", lambda *_: str(tmp_path / "run"))
+    monkeypatch.setattr("tapemill.streaming.runtime.is_local", lambda _: False)
+    messages(spark, [trade(1), trade(1), trade(61)]).write.parquet(str(tmp_path / "trade_messages.parquet"))
+    assert rows(stream_capped_catch_up(spark, str(tmp_path)), *PROGRESS) == [(0, 3, 2, 3, 0)]
+    assert len(list(tmp_path.glob("run/checkpoints/*/state/0/[0-9]*"))) == 2
+
+
 @pytest.mark.parametrize(("asked", "expected"), [(None, 2), (3, 3)])
 def test_a_capped_replay_splits_its_state_as_suits_the_cap(new_topic, store, once, tmp_path, asked, expected):
     (tmp_path / "tapes").mkdir()
